@@ -74,24 +74,33 @@ class KMeansResult:
     sizes: list[int] = field(default_factory=list)
 
 
+def _num(x: float) -> str:
+    """A double as exact SQL text (shortest round-trip form)."""
+    return f"CAST('{float(x)!r}' AS DOUBLE)"
+
+
+def _sq_distance_sql(zcols: list[str], c: list[float]) -> str:
+    return " + ".join(f"(`{n}` - {_num(v)}) * (`{n}` - {_num(v)})" for n, v in zip(zcols, c))
+
+
 def _sq_distance(zcols: list[str], c: list[float]) -> Column:
-    total = None
-    for name, v in zip(zcols, c):
-        term = (F.col(name) - F.lit(float(v))) * (F.col(name) - F.lit(float(v)))
-        total = term if total is None else total + term
-    return total
+    """Squared Euclidean distance to a centroid."""
+    return F.expr(_sq_distance_sql(zcols, c))
+
+
+def _nearest_sql(zcols: list[str], centroids: list[list[float]]) -> str:
+    """Nearest-centroid index as SQL text."""
+    arr = "array(" + ", ".join(_sq_distance_sql(zcols, c) for c in centroids) + ")"
+    return f"CAST(array_position({arr}, array_min({arr})) - 1 AS INT)"
 
 
 def nearest_centroid(zcols: list[str], centroids: list[list[float]]) -> Column:
-    """Index of the nearest centroid; an exact tie goes to the lower index."""
-    best_d = _sq_distance(zcols, centroids[0])
-    best_i = F.lit(0)
-    for i in range(1, len(centroids)):
-        d = _sq_distance(zcols, centroids[i])
-        closer = d < best_d
-        best_i = F.when(closer, F.lit(i)).otherwise(best_i)
-        best_d = F.when(closer, d).otherwise(best_d)
-    return best_i.cast("int")
+    """Index of the nearest centroid; an exact tie goes to the lower index.
+
+    The expression is built as one SQL text, so its size stays linear in
+    the number of centroids; common subexpressions are evaluated once.
+    """
+    return F.expr(_nearest_sql(zcols, centroids))
 
 
 def distance_to_assigned(zcols: list[str], centroids: list[list[float]], cluster: Column) -> Column:
@@ -115,13 +124,32 @@ def lloyd_rounds(z: DataFrame, zcols: list[str], start: list[list[float]], round
 
     A cluster that receives no rows keeps its centroid.
     """
-    centroids = [list(c) for c in start]
+    return lloyd_rounds_many(z, zcols, {len(start): start}, rounds, digits)[len(start)]
+
+
+def lloyd_rounds_many(
+    z: DataFrame, zcols: list[str], starts: dict[int, list[list[float]]], rounds: int, digits: int = 9
+) -> dict[int, list[list[float]]]:
+    """Lloyd rounds for several cluster counts at once: one job per round.
+
+    Every row is assigned under each segmentation in the same pass and the
+    means of all segmentations come from one grouped aggregation keyed by
+    ``(k, cluster)``.  A cluster that receives no rows keeps its centroid.
+    """
+    cents = {k: [list(c) for c in v] for k, v in starts.items()}
     for _ in range(rounds):
-        assigned = z.select(nearest_centroid(zcols, centroids).alias("_c"), *zcols)
-        means = assigned.groupBy("_c").agg(*[round_half_even(F.avg(c), digits).alias(c) for c in zcols]).collect()
+        tags = "array(" + ", ".join(
+            f"named_struct('_k', {k}, '_c', {_nearest_sql(zcols, c)})" for k, c in cents.items()
+        ) + ")"
+        tagged = z.select(F.inline(F.expr(tags)), *zcols)
+        means = (
+            tagged.groupBy("_k", "_c")
+            .agg(*[round_half_even(F.avg(c), digits).alias(c) for c in zcols])
+            .collect()
+        )
         for r in means:
-            centroids[r["_c"]] = [float(r[c]) for c in zcols]
-    return centroids
+            cents[r["_k"]][r["_c"]] = [float(r[c]) for c in zcols]
+    return cents
 
 
 def renumber(centroids: list[list[float]]) -> tuple[list[list[float]], list[int]]:

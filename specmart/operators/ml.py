@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specmart.functions.numeric import round_half_even
-from specmart.session import checkpoint_root
+from specmart.session import materialize
 
 
 def z_name(feature: str) -> str:
@@ -163,8 +163,7 @@ def renumber(centroids: list[list[float]]) -> tuple[list[list[float]], list[int]
 
 def cache_table(df: DataFrame) -> DataFrame:
     """Cut the lineage of a table that many jobs re-read."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def kmeans_repeatable(

@@ -64,14 +64,7 @@ def brand_mentions(questions: DataFrame, brands: DataFrame, id_col: str = "quest
         starts = F.when(
             F.length("q") >= g, F.sequence(F.lit(1), F.length("q") - F.lit(g - 1))
         ).otherwise(F.array().cast("array<int>"))
-        per_len.append(
-            F.transform(
-                starts,
-                lambda p, g=g: F.struct(
-                    p.alias("_pos"), F.lit(g).alias("_glen"), F.substr(F.col("q"), p, F.lit(g)).alias("_gram")
-                ),
-            )
-        )
+        per_len.append(F.transform(starts, _gram_at(g)))
     gram_arrays = per_len[0] if len(per_len) == 1 else F.concat(*per_len)
     grams = q.select("_qid", F.inline(gram_arrays))
     candidates = grams.join(keyed, ["_glen", "_gram"]).select("_qid", "_pos", "brand_key", "_len", "first_row_id")
@@ -89,6 +82,15 @@ def brand_mentions(questions: DataFrame, brands: DataFrame, id_col: str = "quest
     )
 
 
+def _gram_at(g: int):
+    """Element function of ``transform``: the gram of length ``g`` at a position."""
+
+    def at(p: Column) -> Column:
+        return F.struct(p.alias("_pos"), F.lit(g).alias("_glen"), F.substr(F.col("q"), p, F.lit(g)).alias("_gram"))
+
+    return at
+
+
 def _has(q: Column, *words: str) -> Column:
     out = F.lit(False)
     for w in words:
@@ -96,51 +98,76 @@ def _has(q: Column, *words: str) -> Column:
     return out
 
 
-def intent_rule(text: Column, n_mentions: Column) -> tuple[Column, Column]:
-    """The first matching rule's intent, and whether the question is 'inferior'.
-
-    Rules, in order (substring tests on the lower-cased text):
-    help (blank), compare_brands (2+ mentions), brand_profile (1 mention),
-    brands_by_range, max_range, min_range, brands_by_speed,
-    brands_by_battery, max_speed, min_acceleration, max_battery,
-    min_battery, least_efficient, most_efficient, range_battery_corr,
-    top_brands, segments, charging, snapshot.
-    """
+def intent_flags(text: Column) -> dict[str, Column]:
+    """The keyword tests of the rules, each evaluated once per question."""
     q = F.lower(text)
-    sup = _has(q, *SUPERLATIVE_WORDS)
-    inf = _has(q, *INFERIOR_WORDS)
-    brand, rng, battery = q.contains("brand"), q.contains("range"), q.contains("battery")
-    speed = q.contains("speed")
-    efficiency = _has(q, "efficien", "consumption")
-    intent = (
-        F.when(is_blank(text), "help")
+    return {
+        "_blank": is_blank(text),
+        "_sup": _has(q, *SUPERLATIVE_WORDS),
+        "_inf": _has(q, *INFERIOR_WORDS),
+        "_brand": q.contains("brand"),
+        "_range": q.contains("range"),
+        "_battery": q.contains("battery"),
+        "_speed": q.contains("speed"),
+        "_fastest": q.contains("fastest"),
+        "_quickest": q.contains("quickest"),
+        "_range_top": _has(q, "longest", "highest", "best", "most", "max"),
+        "_accel": _has(q, "acceleration", "0-100", "0 to 100"),
+        "_eff": _has(q, "efficien", "consumption"),
+        "_rank": _has(q, "compare", "top", "best", "rank"),
+        "_segment": q.contains("segment"),
+        "_charge": _has(q, "charging", "charge"),
+    }
+
+
+def intent_from_flags(n_mentions: Column) -> Column:
+    """The first matching rule, over the flag columns of ``intent_flags``.
+
+    Rules, in order: help (blank), compare_brands (2+ mentions),
+    brand_profile (1 mention), brands_by_range, max_range, min_range,
+    brands_by_speed, brands_by_battery, max_speed, min_acceleration,
+    max_battery, min_battery, least_efficient, most_efficient,
+    range_battery_corr, top_brands, segments, charging, snapshot.
+    """
+    c = F.col
+    polar = c("_sup") | c("_inf")
+    return (
+        F.when(c("_blank"), "help")
         .when(n_mentions >= 2, "compare_brands")
         .when(n_mentions == 1, "brand_profile")
-        .when(brand & rng & (sup | inf), "brands_by_range")
-        .when(rng & _has(q, "longest", "highest", "best", "most", "max"), "max_range")
-        .when(rng & inf, "min_range")
-        .when(brand & (speed | q.contains("fastest")) & (sup | inf), "brands_by_speed")
-        .when(brand & battery & (sup | inf), "brands_by_battery")
-        .when(_has(q, "speed", "fastest", "quickest") & (sup | speed), "max_speed")
-        .when(_has(q, "acceleration", "0-100", "0 to 100"), "min_acceleration")
-        .when(battery & sup, "max_battery")
-        .when(battery & inf, "min_battery")
-        .when(efficiency & inf, "least_efficient")
-        .when(efficiency, "most_efficient")
-        .when(rng & battery, "range_battery_corr")
-        .when(brand & _has(q, "compare", "top", "best", "rank"), "top_brands")
-        .when(q.contains("segment"), "segments")
-        .when(_has(q, "charging", "charge"), "charging")
+        .when(c("_brand") & c("_range") & polar, "brands_by_range")
+        .when(c("_range") & c("_range_top"), "max_range")
+        .when(c("_range") & c("_inf"), "min_range")
+        .when(c("_brand") & (c("_speed") | c("_fastest")) & polar, "brands_by_speed")
+        .when(c("_brand") & c("_battery") & polar, "brands_by_battery")
+        .when((c("_speed") | c("_fastest") | c("_quickest")) & (c("_sup") | c("_speed")), "max_speed")
+        .when(c("_accel"), "min_acceleration")
+        .when(c("_battery") & c("_sup"), "max_battery")
+        .when(c("_battery") & c("_inf"), "min_battery")
+        .when(c("_eff") & c("_inf"), "least_efficient")
+        .when(c("_eff"), "most_efficient")
+        .when(c("_range") & c("_battery"), "range_battery_corr")
+        .when(c("_brand") & c("_rank"), "top_brands")
+        .when(c("_segment"), "segments")
+        .when(c("_charge"), "charging")
         .otherwise("snapshot")
     )
-    return intent, F.coalesce(inf, F.lit(False))
 
 
 def question_intents(questions: DataFrame, mentions: DataFrame, id_col: str = "question_id") -> DataFrame:
-    """``(question_id, intent, n_mentions, inferior, <other question columns>)``."""
+    """``(question_id, intent, n_mentions, inferior, <other question columns>)``.
+
+    ``inferior`` marks questions asking for the low end (shortest, slowest,
+    ...), which turns brand rankings ascending.
+    """
     counts = mentions.groupBy(id_col).agg(F.count(F.lit(1)).cast("int").alias("n_mentions"))
     tagged = questions.join(counts, id_col, "left").withColumn(
         "n_mentions", F.coalesce(F.col("n_mentions"), F.lit(0))
     )
-    intent, inferior = intent_rule(F.col("text"), F.col("n_mentions"))
-    return tagged.withColumn("intent", intent).withColumn("inferior", inferior)
+    flags = intent_flags(F.col("text"))
+    with_flags = tagged.withColumns(flags)
+    return (
+        with_flags.withColumn("intent", intent_from_flags(F.col("n_mentions")))
+        .withColumn("inferior", F.coalesce(F.col("_inf"), F.lit(False)))
+        .drop(*flags.keys())
+    )

@@ -411,20 +411,25 @@ def brand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return brand_profile_of(load_vehicles(spark, data_dir))
 
 
-BRAND_PROFILE_SQL = with_vehicles("""
-, b AS (SELECT lower(brand) AS brand_key, * FROM vehicles WHERE brand IS NOT NULL),
-best AS (
+# Common table expression ``prof``: the brand profiles (to continue a WITH).
+BRAND_PROFILE_CTE = """
+, bp_b AS (SELECT lower(brand) AS brand_key, * FROM vehicles WHERE brand IS NOT NULL),
+bp_best AS (
   SELECT brand_key, model AS best_model, range_km AS best_range_km FROM (
     SELECT brand_key, model, range_km,
            row_number() OVER (PARTITION BY brand_key ORDER BY range_km DESC, row_id) AS rn
-    FROM b WHERE range_km IS NOT NULL) WHERE rn = 1
+    FROM bp_b WHERE range_km IS NOT NULL) WHERE rn = 1
+),
+prof AS (
+  SELECT bp_b.brand_key, arg_min(brand, row_id) AS display_brand, count(*) AS n_models,
+         avg(range_km) AS avg_range_km, avg(top_speed_kmh) AS avg_top_speed_kmh,
+         avg(battery_capacity_kWh) AS avg_battery_kwh, avg(efficiency_wh_per_km) AS avg_efficiency_wh_per_km,
+         any_value(bp_best.best_model) AS best_model, any_value(bp_best.best_range_km) AS best_range_km
+  FROM bp_b LEFT JOIN bp_best USING (brand_key) GROUP BY bp_b.brand_key
 )
-SELECT b.brand_key, arg_min(brand, row_id) AS display_brand, count(*) AS n_models,
-       avg(range_km) AS avg_range_km, avg(top_speed_kmh) AS avg_top_speed_kmh,
-       avg(battery_capacity_kWh) AS avg_battery_kwh, avg(efficiency_wh_per_km) AS avg_efficiency_wh_per_km,
-       any_value(best.best_model) AS best_model, any_value(best.best_range_km) AS best_range_km
-FROM b LEFT JOIN best USING (brand_key) GROUP BY b.brand_key
-""")
+"""
+
+BRAND_PROFILE_SQL = with_vehicles(BRAND_PROFILE_CTE + "SELECT * FROM prof")
 
 RADAR_METRICS = [RANGE, SPEED, BATTERY, ACCELERATION, EFFICIENCY]
 

@@ -76,3 +76,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Checkpoint a table that several jobs read, cutting its lineage.
+
+    The rows are written under ``spark.checkpoint.dir`` (shared storage on a
+    cluster), so later jobs read them instead of recomputing the plan, and a
+    lost executor does not send the work back to the source files.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

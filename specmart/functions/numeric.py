@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from specmart.functions.text import col_of, strip_space
-from specmart.schema import NUMBER_PATTERN
+from specmart.schema import NUMBER_CHARS, NUMBER_PATTERN
 
 
 def is_number_text(c: Column | str) -> Column:
@@ -17,13 +17,18 @@ def is_number_text(c: Column | str) -> Column:
 def parse_number(c: Column | str) -> Column:
     """Text to double, or null when the text is not a plain decimal number.
 
-    A guard pattern decides what parses, so forms that Spark's cast alone
-    would accept (``12d``, ``inf``, ``NaN``) stay missing, and an exponent
-    beyond the double range gives null rather than infinity.
+    Plain decimal means ``NUMBER_PATTERN`` after removing outer white space.
+    The test is done without a regular expression: the text may hold only
+    digits, signs, points and exponent letters, and the double cast must
+    accept it.  Over that alphabet the cast accepts exactly the pattern's
+    strings, so forms the cast alone would take (``12d``, ``inf``, ``NaN``,
+    hexadecimal) stay missing; an exponent beyond the double range gives
+    null rather than infinity.
     """
     stripped = strip_space(c)
-    value = F.when(stripped.rlike(NUMBER_PATTERN), stripped.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+    plain = F.translate(stripped, NUMBER_CHARS, "") == F.lit("")
+    value = F.when(plain, stripped.try_cast("double"))
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def finite_or_null(c: Column | str) -> Column:

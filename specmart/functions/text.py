@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from specmart.schema import NA_TOKENS, SEGMENT_SEPARATOR, WHITESPACE_CLASS
+from specmart.schema import NA_TOKENS, SEGMENT_SEPARATOR, WHITESPACE_CHARS
 
 
 def col_of(c: Column | str) -> Column:
@@ -21,16 +21,17 @@ def na_to_null(c: Column | str) -> Column:
 def strip_space(c: Column | str) -> Column:
     """Remove outer Unicode white space (tabs and no-break spaces included).
 
-    ``trim`` only removes the ASCII space, so a pattern is used instead.
+    ``trim`` alone only removes the ASCII space; trimming the listed white
+    space characters does the same as a pattern, without a regular
+    expression per value.
     """
-    pattern = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
-    return F.regexp_replace(col_of(c), pattern, "")
+    return F.btrim(col_of(c), F.lit(WHITESPACE_CHARS))
 
 
 def is_blank(c: Column | str) -> Column:
     """True for null text or text made only of white space."""
     c = col_of(c)
-    return c.isNull() | c.rlike(f"^{WHITESPACE_CLASS}*$")
+    return c.isNull() | (strip_space(c) == F.lit(""))
 
 
 def segment_category(c: Column | str) -> Column:

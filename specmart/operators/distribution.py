@@ -23,31 +23,43 @@ def unpivot_numeric(df: DataFrame, cols: list[str], name: str = "column_name", v
     return df.select(F.inline(pairs)).where(F.col(value).isNotNull())
 
 
-def value_positions(counts: DataFrame, group: str, value: str) -> DataFrame:
-    """For ``(group, value, n)`` counts, add ``start``: values before it in its group.
+def _keys(group: str | list[str]) -> list[str]:
+    return [group] if isinstance(group, str) else list(group)
+
+
+def _not_null(cols: list[str]):
+    pred = F.lit(True)
+    for c in cols:
+        pred = pred & F.col(c).isNotNull()
+    return pred
+
+
+def value_positions(counts: DataFrame, group: str | list[str], value: str) -> DataFrame:
+    """For ``(group..., value, n)`` counts, add ``start``: values before it in its group.
 
     The copies of a value occupy 0-based sorted positions ``start`` to
     ``start + n - 1`` of its group.  Also adds the group's total ``n_group``.
     """
+    keys = _keys(group)
     checkpoint_root(counts.sparkSession)
     parts = (
-        counts.repartitionByRange(group, value)
+        counts.repartitionByRange(*keys, value)
         .withColumn("_pid", F.spark_partition_id())
         .checkpoint(eager=True)
     )
-    local_w = Window.partitionBy("_pid", group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    local_w = Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     local = parts.withColumn("_local", F.sum("n").over(local_w))
-    part_tot = parts.groupBy("_pid", group).agg(F.sum("n").alias("_ptot"))
-    before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    part_tot = parts.groupBy("_pid", *keys).agg(F.sum("n").alias("_ptot"))
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = part_tot.select(
         "_pid",
-        group,
+        *keys,
         F.coalesce(F.sum("_ptot").over(before), F.lit(0)).alias("_off"),
-        F.sum("_ptot").over(Window.partitionBy(group)).alias("n_group"),
+        F.sum("_ptot").over(Window.partitionBy(*keys)).alias("n_group"),
     )
-    placed = local.join(offsets, ["_pid", group])
+    placed = local.join(offsets, ["_pid", *keys])
     return placed.select(
-        group,
+        *keys,
         value,
         "n",
         (F.col("_off") + F.col("_local") - F.col("n")).alias("start"),
@@ -56,25 +68,26 @@ def value_positions(counts: DataFrame, group: str, value: str) -> DataFrame:
 
 
 def exact_quantiles(
-    df: DataFrame, group: str, value: str, probs: list[float], method: str = "linear"
+    df: DataFrame, group: str | list[str], value: str, probs: list[float], method: str = "linear"
 ) -> DataFrame:
     """Exact quantiles per group over non-null values.
 
     ``linear``: 0-based position ``p * (n - 1)`` of the sorted values,
     interpolated (pandas and NumPy default).  ``hazen``: position
     ``p * n - 0.5`` clamped to ``[0, n - 1]`` (the midpoint rule of box-plot
-    libraries).  Returns ``(group, n, p, q)``.
+    libraries).  Returns ``(group..., n, p, q)``.
     """
+    keys = _keys(group)
     counts = (
-        df.where(F.col(group).isNotNull() & F.col(value).isNotNull())
-        .groupBy(group, value)
+        df.where(_not_null(keys) & F.col(value).isNotNull())
+        .groupBy(*keys, value)
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    pos = value_positions(counts, group, value)
-    groups = pos.select(group, "n_group").distinct()
+    pos = value_positions(counts, keys, value)
+    groups = pos.select(*keys, "n_group").distinct()
     n = F.col("n_group").cast("double")
     targets = groups.select(
-        group, "n_group", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p")
+        *keys, "n_group", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p")
     )
     if method == "linear":
         h = F.col("p") * (n - 1)
@@ -83,7 +96,7 @@ def exact_quantiles(
     else:
         raise ValueError(f"unknown quantile method: {method}")
     targets = targets.select(
-        group,
+        *keys,
         "n_group",
         "p",
         h.alias("h"),
@@ -93,32 +106,32 @@ def exact_quantiles(
     # A few target positions per group.  Adaptive execution broadcasts this
     # side when its measured size is small and otherwise joins by group,
     # splitting a skewed group's partition of value runs.
-    wanted = targets.select(
-        F.col(group).alias("_g"), F.explode(F.array("lo", "hi")).alias("at")
-    ).distinct()
-    found = pos.join(
-        wanted,
-        (F.col(group) == F.col("_g")) & (F.col("at") >= F.col("start")) & (F.col("at") < F.col("start") + F.col("n")),
-    ).select(F.col(group), F.col("at"), F.col(value).alias("_v"))
-    lo_v = found.select(F.col(group), F.col("at").alias("lo"), F.col("_v").alias("v_lo"))
-    hi_v = found.select(F.col(group), F.col("at").alias("hi"), F.col("_v").alias("v_hi"))
-    out = targets.join(lo_v, [group, "lo"]).join(hi_v, [group, "hi"])
+    renamed = [F.col(k).alias(f"_g{i}") for i, k in enumerate(keys)]
+    wanted = targets.select(*renamed, F.explode(F.array("lo", "hi")).alias("at")).distinct()
+    cond = (F.col("at") >= F.col("start")) & (F.col("at") < F.col("start") + F.col("n"))
+    for i, k in enumerate(keys):
+        cond = cond & (F.col(k) == F.col(f"_g{i}"))
+    found = pos.join(wanted, cond).select(*keys, F.col("at"), F.col(value).alias("_v"))
+    lo_v = found.select(*keys, F.col("at").alias("lo"), F.col("_v").alias("v_lo"))
+    hi_v = found.select(*keys, F.col("at").alias("hi"), F.col("_v").alias("v_hi"))
+    out = targets.join(lo_v, [*keys, "lo"]).join(hi_v, [*keys, "hi"])
     t = F.col("h") - F.col("lo")
     diff = F.col("v_hi") - F.col("v_lo")
     # NumPy's two-sided interpolation, exact at both ends.
     q = F.when(t >= 0.5, F.col("v_hi") - diff * (1 - t)).otherwise(F.col("v_lo") + diff * t)
-    return out.select(group, F.col("n_group").alias("n"), "p", q.alias("q"))
+    return out.select(*keys, F.col("n_group").alias("n"), "p", q.alias("q"))
 
 
-def box_stats(df: DataFrame, group: str, value: str, method: str = "linear") -> DataFrame:
+def box_stats(df: DataFrame, group: str | list[str], value: str, method: str = "linear") -> DataFrame:
     """Quartiles, IQR fences and whiskers of ``value`` per group.
 
     Whiskers are the farthest values inside the fences ``q1 - 1.5 iqr`` and
-    ``q3 + 1.5 iqr``.  Returns ``(group, n, q1, median, q3, lower_whisker,
-    upper_whisker, low_fence, high_fence)``.
+    ``q3 + 1.5 iqr``.  Returns ``(group..., n, q1, median, q3,
+    lower_whisker, upper_whisker, low_fence, high_fence)``.
     """
-    qs = exact_quantiles(df, group, value, [0.25, 0.5, 0.75], method)
-    wide = qs.groupBy(group).agg(
+    keys = _keys(group)
+    qs = exact_quantiles(df, keys, value, [0.25, 0.5, 0.75], method)
+    wide = qs.groupBy(*keys).agg(
         F.first("n").alias("n"),
         F.max(F.when(F.col("p") == 0.25, F.col("q"))).alias("q1"),
         F.max(F.when(F.col("p") == 0.5, F.col("q"))).alias("median"),
@@ -129,20 +142,20 @@ def box_stats(df: DataFrame, group: str, value: str, method: str = "linear") ->
         {"low_fence": F.col("q1") - 1.5 * iqr, "high_fence": F.col("q3") + 1.5 * iqr}
     )
     vals = (
-        df.where(F.col(group).isNotNull() & F.col(value).isNotNull())
-        .groupBy(group, value)
+        df.where(_not_null(keys) & F.col(value).isNotNull())
+        .groupBy(*keys, value)
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     whiskers = (
-        vals.join(fences.select(group, "low_fence", "high_fence"), group)
-        .groupBy(group)
+        vals.join(fences.select(*keys, "low_fence", "high_fence"), keys)
+        .groupBy(*keys)
         .agg(
             F.min(F.when(F.col(value) >= F.col("low_fence"), F.col(value))).alias("lower_whisker"),
             F.max(F.when(F.col(value) <= F.col("high_fence"), F.col(value))).alias("upper_whisker"),
         )
     )
-    return fences.join(whiskers, group).select(
-        group, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "low_fence", "high_fence"
+    return fences.join(whiskers, keys).select(
+        *keys, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "low_fence", "high_fence"
     )
 
 
@@ -312,8 +325,9 @@ def _pearson(x: str, y: str) -> Column:
     """
     sxx, syy, sxy = F.regr_sxx(y, x), F.regr_syy(y, x), F.regr_sxy(y, x)
     r = safe_divide(sxy, F.sqrt(sxx * syy))
-    r = F.when((sxx > 0) & (syy > 0) & (F.regr_count(y, x) >= 2), r)
-    return F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+    defined = (sxx > 0) & (syy > 0) & (F.regr_count(y, x) >= 2)
+    # Rounding can carry |r| a hair past 1; clamp, keeping undefined as null.
+    return F.when(defined, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
 
 
 def corr_pair(df: DataFrame, x: str, y: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from specmart.functions.numeric import is_number_text, parse_number, safe_divide
+from specmart.functions.numeric import parse_number, safe_divide
 from specmart.functions.text import segment_category, strip_space
 from specmart.schema import FIGURE_COLUMNS
 
@@ -104,7 +104,3 @@ def table_profile(df: DataFrame) -> DataFrame:
         .select("column_name", "position", "data_type", "n_rows", "n_columns")
     )
 
-
-def figure_is_parsable(c: str):
-    """Exposed for validation reports: does the text parse as a figure."""
-    return is_number_text(c)

@@ -132,23 +132,27 @@ HAZEN_PRESETS = [(RANGE, "segment_category"), ("range_per_kwh", "segment_categor
 
 
 def box_stats_hazen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Midpoint-rule box statistics: range and km/kWh by segment, charging by brand."""
+    """Midpoint-rule box statistics: range and km/kWh by segment, charging by brand.
+
+    The three presets are stacked into one long table keyed by (value
+    column, group column, group value), so a single distributed quantile
+    pass serves all of them.
+    """
     v = load_vehicles(spark, data_dir)
-    parts = []
-    for value, group in HAZEN_PRESETS:
-        stats = dist.box_stats(v.select(group, value), group, value, "hazen")
-        parts.append(
-            stats.select(
-                F.lit(value).alias("value_column"),
-                F.lit(group).alias("group_column"),
-                F.col(group).alias("group_value"),
-                *BOX_COLUMNS,
-            )
+    parts = [
+        v.select(
+            F.lit(value).alias("value_column"),
+            F.lit(group).alias("group_column"),
+            F.col(group).cast("string").alias("group_value"),
+            F.col(value).cast("double").alias("x"),
         )
-    out = parts[0]
+        for value, group in HAZEN_PRESETS
+    ]
+    long = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        long = long.unionByName(p)
+    keys = ["value_column", "group_column", "group_value"]
+    return dist.box_stats(long, keys, "x", "hazen").select(*keys, *BOX_COLUMNS)
 
 
 def _hazen_sql(value: str, group: str) -> str:

@@ -369,12 +369,6 @@ REQUEST_LISTS = [("brands", "brand"), ("segments", "segment_category"), ("body_t
 RANGE_BINS = 64
 
 
-def _list_ok(lst: str, col: str):
-    """A list that is null or empty is no filter; otherwise the value must be in it."""
-    empty = F.col(lst).isNull() | (F.size(lst) == 0)
-    return empty | F.coalesce(F.array_contains(F.col(lst), F.col(col)), F.lit(False))
-
-
 def _bounds_ok():
     pred = F.lit(True)
     for bound, col, op in REQUEST_BOUNDS:
@@ -386,13 +380,15 @@ def _bounds_ok():
 def answer_explorer_requests(vehicles: DataFrame, requests: DataFrame) -> DataFrame:
     """Match count and mean figures of every saved explorer request, in one job.
 
-    Each request is joined to candidate vehicles by equality on its most
-    selective chosen facet (brands, else segments, else body types), one
-    row per distinct chosen value, so a request only meets vehicles that
-    can match it.  Requests with no facet are keyed by range bins covering
-    their range bounds instead.  The remaining facets and bounds are
-    checked on the candidate pairs, which are aggregated per request with
-    partial aggregation.  Requests without matches get a count of 0.
+    A request's chosen lists are exact equality conditions, so each request
+    is exploded into the combinations of its chosen values (its lists are
+    short and de-duplicated) and joined to the vehicles on exactly the
+    columns it restricts: brand, segment, body type, or any combination.  A
+    candidate pair then already satisfies every list, and only the numeric
+    bounds remain to check.  Requests that choose no facet are joined on
+    range bins covering their range bounds instead.  Matching pairs are
+    aggregated per request with partial aggregation; requests without
+    matches get a count of 0.
     """
     v_cols = ["brand", "segment_category", "car_body_type", RANGE, SPEED, BATTERY, EFFICIENCY, ACCELERATION, CHARGING, TORQUE]
     v = vehicles.select(*v_cols)
@@ -402,17 +398,23 @@ def answer_explorer_requests(vehicles: DataFrame, requests: DataFrame) -> DataFr
         *[F.array_distinct(F.col(lst)).alias(lst) for lst, _ in REQUEST_LISTS],
         *[F.col(b).cast("double").alias(b) for b in bound_cols],
     )
-    has = {lst: F.col(lst).isNotNull() & (F.size(lst) > 0) for lst, _ in REQUEST_LISTS}
-    key_dim = (
-        F.when(has["brands"], F.lit("brand"))
-        .when(has["segments"], F.lit("segment_category"))
-        .when(has["body_types"], F.lit("car_body_type"))
-    )
-    r = r.withColumn("_dim", key_dim)
+    has = {lst: F.coalesce(F.size(lst) > 0, F.lit(False)) for lst, _ in REQUEST_LISTS}
+    measure_cols = [RANGE, SPEED, BATTERY, EFFICIENCY, ACCELERATION, CHARGING, TORQUE]
+    pair_cols = ["request_id", *bound_cols, *measure_cols]
     matched = None
-    for lst, col in REQUEST_LISTS:
-        keyed = r.where(F.col("_dim") == col).withColumn("_key", F.explode(lst))
-        pairs = keyed.join(v, F.col("_key") == F.col(col))
+    for mask in range(1, 1 << len(REQUEST_LISTS)):
+        chosen = [REQUEST_LISTS[i] for i in range(len(REQUEST_LISTS)) if mask >> i & 1]
+        pred = F.lit(True)
+        for i, (lst, _) in enumerate(REQUEST_LISTS):
+            pred = pred & (has[lst] if mask >> i & 1 else ~has[lst])
+        keyed = r.where(pred)
+        for lst, col in chosen:
+            keyed = keyed.withColumn(f"_k_{col}", F.explode(lst))
+        cond = None
+        for _, col in chosen:
+            c = F.col(col) == F.col(f"_k_{col}")
+            cond = c if cond is None else cond & c
+        pairs = keyed.join(v, cond).select(*pair_cols)
         matched = pairs if matched is None else matched.unionByName(pairs)
     # Requests without facets: equi-join on range bins covering their bounds.
     span = v.agg(F.min(RANGE).alias("_lo"), F.max(RANGE).alias("_hi")).first()
@@ -431,14 +433,12 @@ def answer_explorer_requests(vehicles: DataFrame, requests: DataFrame) -> DataFr
             F.array().cast("array<int>")
         )
     )
-    free = r.where(F.col("_dim").isNull()).withColumn("_bin", F.explode(bins)).withColumn("_key", F.lit(None).cast("string"))
-    free_pairs = free.join(v.withColumn("_bin", vbin), "_bin").drop("_bin")
+    no_lists = ~has["brands"] & ~has["segments"] & ~has["body_types"]
+    free = r.where(no_lists).withColumn("_bin", F.explode(bins))
+    free_pairs = free.join(v.withColumn("_bin", vbin), "_bin").select(*pair_cols)
     matched = matched.unionByName(free_pairs)
-    ok = _bounds_ok()
-    for lst, col in REQUEST_LISTS:
-        ok = ok & _list_ok(lst, col)
     stats = (
-        matched.where(ok)
+        matched.where(_bounds_ok())
         .groupBy("request_id")
         .agg(agg.count_all().alias("n_matches"), *[F.avg(c).alias(a) for a, c in SUMMARY_MEANS.items()])
     )

@@ -94,6 +94,17 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 
+# The same white space as a plain list of characters, for trimming without a
+# regular expression.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\f\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+# Characters a plain decimal number can contain.
+NUMBER_CHARS = "0123456789+-.eE"
+
 # Separator between a segment's code and its label, as in "JC - Medium".
 SEGMENT_SEPARATOR = " - "
 

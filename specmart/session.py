@@ -52,7 +52,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     of its own; a cluster session without it is an error, since a folder on
     one machine would not survive the loss of that machine.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if root and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if root:
@@ -64,7 +66,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             "before running stateful specmart jobs on a cluster"
         )
     root = tempfile.mkdtemp(prefix="specmart-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 

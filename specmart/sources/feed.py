@@ -53,6 +53,18 @@ def conform_feed(raw: DataFrame) -> DataFrame:
     return raw.select(*cols)
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A feed delivered as one unsplittable file (a single Parquet row group)
+    would otherwise be cleaned by one task; a round-robin repartition lets
+    every core share the per-row parsing.  Inputs already split into enough
+    partitions are left as they are.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
+
 def spec_sheet_scan(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read the raw specification feed with every field as text.
 
@@ -76,17 +88,17 @@ def spec_sheet_scan(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
 
 
 def read_spec_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed table of a data folder, scanned as text."""
-    return spec_sheet_scan(spark, table_path(data_dir, "spec_sheets"))
+    """The feed table of a data folder, scanned as text and spread over the cores."""
+    return spread(spec_sheet_scan(spark, table_path(data_dir, "spec_sheets")))
 
 
 def read_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "questions")
+    return spread(read_table(spark, data_dir, "questions"))
 
 
 def read_range_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "range_requests")
+    return spread(read_table(spark, data_dir, "range_requests"))
 
 
 def read_explorer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "explorer_requests")
+    return spread(read_table(spark, data_dir, "explorer_requests"))

@@ -68,3 +68,8 @@ def assert_same(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, rel: float = 1e
             if not _close(u, v, rel, abs_tol):
                 bad.append((c, u, v, x))
     assert not bad, f"{len(bad)} differing cells, first: {bad[:5]}"
+
+
+def canon(rows) -> list:
+    """Rows in a fixed order, whatever their nulls (for equality checks)."""
+    return sorted((tuple(r) for r in rows), key=lambda r: tuple((v is None, str(v)) for v in r))

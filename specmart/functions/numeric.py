@@ -56,3 +56,37 @@ def round_half_even(c: Column | str, digits: int) -> Column:
 def format_fixed(c: Column | str, digits: int) -> Column:
     """Fixed-point text with ``digits`` decimals, ties to even, no grouping."""
     return F.regexp_replace(F.format_number(col_of(c), digits), ",", "")
+
+
+# Decimal places kept when figures are summed exactly.
+EXACT_SCALE = 6
+
+
+def rounded_quotient(total: Column, n: Column, digits: int, scale: int = EXACT_SCALE) -> Column:
+    """``total / n`` rounded half to even to ``digits`` places, exactly.
+
+    ``total`` is a decimal with ``scale`` places; integer arithmetic on the
+    scaled numerator and denominator decides the rounding, so a quotient on
+    an exact half never depends on floating-point summation order.
+    """
+    whole = (F.abs(total) * F.lit(10**scale)).cast("decimal(38,0)")
+    num = whole * F.lit(10**digits).cast("decimal(38,0)")
+    den = (n * F.lit(10**scale)).cast("decimal(38,0)")
+    rem = num % den
+    quo = ((num - rem) / den).cast("decimal(38,0)")
+    up = (rem * 2 > den) | ((rem * 2 == den) & (quo % 2 == 1))
+    rounded = (F.when(up, quo + 1).otherwise(quo)).cast("double") / F.lit(float(10**digits))
+    return F.when(n > 0, F.when(total < 0, -rounded).otherwise(rounded))
+
+
+def exact_rounded_mean(c: str, digits: int, scale: int = EXACT_SCALE) -> Column:
+    """Aggregate: mean of a column rounded half to even, independent of row order.
+
+    Values are summed as decimals (``scale`` places), so the sum is exact and
+    does not depend on partitioning.  A group whose values do not fit the
+    decimal type falls back to the double mean rounded with ``rint``.
+    """
+    dec = F.col(c).try_cast(f"decimal(38,{scale})")
+    overflow = F.count_if(F.col(c).isNotNull() & dec.isNull()) > 0
+    fallback = round_half_even(F.avg(c), digits)
+    return F.when(overflow, fallback).otherwise(rounded_quotient(F.sum(dec), F.count(c), digits, scale))

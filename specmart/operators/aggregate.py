@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from specmart.functions.numeric import round_half_even
+from specmart.functions.numeric import exact_rounded_mean, round_half_even
 
 
 def count_all() -> Column:
@@ -32,14 +32,16 @@ def grouped_stats(
     """Per non-null key, aggregates ``(alias, function, column)``.
 
     ``function`` is ``avg``, ``count`` (non-null values), ``min``, ``max`` or
-    ``sum``.  Averages are rounded half to even when ``digits`` is given.
+    ``sum``.  With ``digits``, averages are rounded half to even from exact
+    decimal sums, so the rounding never depends on summation order.
     """
     fns = {"avg": F.avg, "count": F.count, "min": F.min, "max": F.max, "sum": F.sum}
     aggs = []
     for alias, fn, col in measures:
-        expr = fns[fn](col)
         if fn == "avg" and digits is not None:
-            expr = round_half_even(expr, digits)
+            expr = exact_rounded_mean(col, digits)
+        else:
+            expr = fns[fn](col)
         aggs.append(expr.alias(alias))
     return df.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
 
@@ -55,7 +57,11 @@ def group_mean_leaders(
     stats = (
         df.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.avg(value).alias("_mean"), F.count(value).alias("n_models"))
+        .agg(
+            F.avg(value).alias("_mean"),
+            exact_rounded_mean(value, digits).alias("_rounded"),
+            F.count(value).alias("n_models"),
+        )
         .where(F.col("n_models") >= min_count)
     )
     top = stats.orderBy(F.desc("_mean"), F.asc(key)).limit(n)
@@ -63,7 +69,7 @@ def group_mean_leaders(
     return top.select(
         F.row_number().over(w).cast("int").alias("rank"),
         key,
-        round_half_even("_mean", digits).alias(f"avg_{value}"),
+        F.col("_rounded").alias(f"avg_{value}"),
         "n_models",
     )
 

@@ -69,3 +69,24 @@ VEHICLES_SQL = "WITH " + VEHICLES_CTE + "SELECT * FROM vehicles"
 def with_vehicles(select: str) -> str:
     """A statement over the prepared vehicles: ``WITH <vehicles> <select>``."""
     return "WITH " + VEHICLES_CTE + select
+
+
+def exact_mean_sql(col: str, digits: int, scale: int = 6) -> str:
+    """SQL of a mean rounded half to even from exact decimal sums.
+
+    States the same computation as ``functions.numeric.exact_rounded_mean``.
+    """
+    dec = f"TRY_CAST({col} AS DECIMAL(38,{scale}))"
+    whole = f"CAST(abs(sum({dec})) * {10 ** scale} AS HUGEINT)"
+    num = f"({whole} * {10 ** digits})"
+    den = f"(CAST(count({col}) AS HUGEINT) * {10 ** scale})"
+    rem = f"({num} % {den})"
+    quo = f"(({num} - {rem}) // {den})"
+    up = f"(CASE WHEN 2 * {rem} > {den} OR (2 * {rem} = {den} AND {quo} % 2 = 1) THEN 1 ELSE 0 END)"
+    val = f"(CAST({quo} + {up} AS DOUBLE) / {float(10 ** digits)})"
+    return (
+        f"(CASE WHEN count({col}) = 0 THEN NULL "
+        f"WHEN count_if({col} IS NOT NULL AND {dec} IS NULL) > 0 "
+        f"THEN round_even(avg({col}) * {10 ** digits}, 0) / {10 ** digits} "
+        f"WHEN sum({dec}) < 0 THEN -{val} ELSE {val} END)"
+    )

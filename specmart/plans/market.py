@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specmart.operators import aggregate as agg
-from specmart.plans.common import load_vehicles, with_vehicles
+from specmart.plans.common import exact_mean_sql, load_vehicles, with_vehicles
 from specmart.schema import ACCELERATION, BATTERY, CHARGING, EFFICIENCY, RANGE, SPEED, TORQUE
 
 # --- headline indicators ----------------------------------------------------
@@ -25,11 +25,11 @@ def flagship_brand_range_leaders(spark: SparkSession, data_dir: str) -> DataFram
 
 FLAGSHIP_BRAND_RANGE_LEADERS_SQL = with_vehicles("""
 , g AS (
-  SELECT brand, avg(range_km) AS m, count(range_km) AS n_models
+  SELECT brand, avg(range_km) AS m, """ + exact_mean_sql("range_km", 2) + """ AS r, count(range_km) AS n_models
   FROM vehicles WHERE brand IS NOT NULL GROUP BY brand HAVING count(range_km) >= 2
 )
 SELECT CAST(row_number() OVER (ORDER BY m DESC, brand) AS INTEGER) AS rank,
-       brand, round_even(m * 100, 0) / 100 AS avg_range_km, n_models
+       brand, r AS avg_range_km, n_models
 FROM g ORDER BY m DESC, brand LIMIT 15
 """)
 
@@ -249,10 +249,10 @@ def brand_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BRAND_STATS_SQL = with_vehicles("""
-SELECT brand, round_even(avg(range_km) * 100, 0) / 100 AS avg_range_km, count(range_km) AS n_range,
-       round_even(avg(battery_capacity_kWh) * 100, 0) / 100 AS avg_battery_kwh,
-       round_even(avg(top_speed_kmh) * 100, 0) / 100 AS avg_top_speed_kmh,
-       round_even(avg(efficiency_wh_per_km) * 100, 0) / 100 AS avg_efficiency_wh_per_km
+SELECT brand, """ + exact_mean_sql("range_km", 2) + """ AS avg_range_km, count(range_km) AS n_range,
+       """ + exact_mean_sql("battery_capacity_kWh", 2) + """ AS avg_battery_kwh,
+       """ + exact_mean_sql("top_speed_kmh", 2) + """ AS avg_top_speed_kmh,
+       """ + exact_mean_sql("efficiency_wh_per_km", 2) + """ AS avg_efficiency_wh_per_km
 FROM vehicles WHERE brand IS NOT NULL GROUP BY brand
 """)
 
@@ -274,10 +274,10 @@ def segment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SEGMENT_STATS_SQL = with_vehicles("""
-SELECT segment_category, round_even(avg(range_km) * 100, 0) / 100 AS avg_range_km, count(range_km) AS n_range,
-       round_even(avg(battery_capacity_kWh) * 100, 0) / 100 AS avg_battery_kwh,
-       round_even(avg(top_speed_kmh) * 100, 0) / 100 AS avg_top_speed_kmh,
-       round_even(avg(fast_charging_power_kw_dc) * 100, 0) / 100 AS avg_charging_kw
+SELECT segment_category, """ + exact_mean_sql("range_km", 2) + """ AS avg_range_km, count(range_km) AS n_range,
+       """ + exact_mean_sql("battery_capacity_kWh", 2) + """ AS avg_battery_kwh,
+       """ + exact_mean_sql("top_speed_kmh", 2) + """ AS avg_top_speed_kmh,
+       """ + exact_mean_sql("fast_charging_power_kw_dc", 2) + """ AS avg_charging_kw
 FROM vehicles WHERE segment_category IS NOT NULL GROUP BY segment_category
 """)
 
@@ -313,11 +313,11 @@ def brand_comparison(spark: SparkSession, data_dir: str, brands: list[str] | Non
 
 BRAND_COMPARISON_SQL = with_vehicles("""
 , top AS (SELECT brand FROM vehicles WHERE brand IS NOT NULL GROUP BY brand ORDER BY count(*) DESC, brand LIMIT 5)
-SELECT brand, round_even(avg(range_km) * 10, 0) / 10 AS avg_range_km,
-       round_even(avg(top_speed_kmh) * 10, 0) / 10 AS avg_top_speed_kmh,
-       round_even(avg(battery_capacity_kWh) * 10, 0) / 10 AS avg_battery_kwh,
-       round_even(avg(acceleration_0_100_s) * 10, 0) / 10 AS avg_acceleration_s,
-       round_even(avg(efficiency_wh_per_km) * 10, 0) / 10 AS avg_efficiency_wh_per_km
+SELECT brand, """ + exact_mean_sql("range_km", 1) + """ AS avg_range_km,
+       """ + exact_mean_sql("top_speed_kmh", 1) + """ AS avg_top_speed_kmh,
+       """ + exact_mean_sql("battery_capacity_kWh", 1) + """ AS avg_battery_kwh,
+       """ + exact_mean_sql("acceleration_0_100_s", 1) + """ AS avg_acceleration_s,
+       """ + exact_mean_sql("efficiency_wh_per_km", 1) + """ AS avg_efficiency_wh_per_km
 FROM vehicles WHERE brand IN (SELECT brand FROM top) GROUP BY brand
 """)
 
@@ -338,10 +338,10 @@ def segment_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SEGMENT_PERFORMANCE_SQL = with_vehicles("""
-SELECT segment_category, round_even(avg(top_speed_kmh) * 10, 0) / 10 AS avg_top_speed_kmh,
-       round_even(avg(range_km) * 10, 0) / 10 AS avg_range_km,
-       round_even(avg(battery_capacity_kWh) * 10, 0) / 10 AS avg_battery_kwh,
-       round_even(avg(acceleration_0_100_s) * 10, 0) / 10 AS avg_acceleration_s
+SELECT segment_category, """ + exact_mean_sql("top_speed_kmh", 1) + """ AS avg_top_speed_kmh,
+       """ + exact_mean_sql("range_km", 1) + """ AS avg_range_km,
+       """ + exact_mean_sql("battery_capacity_kWh", 1) + """ AS avg_battery_kwh,
+       """ + exact_mean_sql("acceleration_0_100_s", 1) + """ AS avg_acceleration_s
 FROM vehicles WHERE segment_category IS NOT NULL GROUP BY segment_category
 """)
 
@@ -367,9 +367,9 @@ def segment_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SEGMENT_RANKING_SQL = with_vehicles("""
 , s AS (
-  SELECT segment_category, round_even(avg(range_km) * 10, 0) / 10 AS avg_range_km,
-         round_even(avg(battery_capacity_kWh) * 10, 0) / 10 AS avg_battery_kwh,
-         round_even(avg(top_speed_kmh) * 10, 0) / 10 AS avg_top_speed_kmh
+  SELECT segment_category, """ + exact_mean_sql("range_km", 1) + """ AS avg_range_km,
+         """ + exact_mean_sql("battery_capacity_kWh", 1) + """ AS avg_battery_kwh,
+         """ + exact_mean_sql("top_speed_kmh", 1) + """ AS avg_top_speed_kmh
   FROM vehicles WHERE segment_category IS NOT NULL GROUP BY segment_category
 )
 SELECT CAST(row_number() OVER (ORDER BY avg_range_km DESC NULLS LAST, segment_category) AS INTEGER) AS rank, *

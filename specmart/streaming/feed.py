@@ -23,13 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from specmart.functions.numeric import round_half_even
+from specmart.functions.numeric import EXACT_SCALE, rounded_quotient
 from specmart.operators import aggregate as agg
 from specmart.operators import questions as qa
 from specmart.operators.prepare import prepare_vehicles
-from specmart.plans.assistant import QUESTION_INTENTS_SQL
-from specmart.plans.feed import PREPARE_VEHICLES_SQL
-from specmart.plans.market import BRAND_STATS_SQL
+from specmart.plans import assistant as assistant_jobs
+from specmart.plans import feed as feed_jobs
+from specmart.plans import market as market_jobs
 from specmart.schema import BATTERY, EFFICIENCY, RANGE, SPEED
 from specmart.session import materialize, run_folder
 from specmart.sources.feed import conform_feed, feed_schema, read_spec_sheets
@@ -91,9 +91,16 @@ def _latest_before(spark: SparkSession, root: str, batch_id: int) -> int | None:
 
 
 def _partial_sums(df: DataFrame) -> DataFrame:
+    """Per brand and measure: exact decimal sum, count, overflow count, double sum."""
     aggs = []
     for name, col in SUM_MEASURES.items():
-        aggs += [F.sum(col).alias(f"sum_{name}"), F.count(col).alias(f"n_{name}")]
+        dec = F.col(col).try_cast(f"decimal(38,{EXACT_SCALE})")
+        aggs += [
+            F.sum(dec).alias(f"sum_{name}"),
+            F.count(col).alias(f"n_{name}"),
+            F.count_if(F.col(col).isNotNull() & dec.isNull()).alias(f"bad_{name}"),
+            F.sum(col).alias(f"dsum_{name}"),
+        ]
     return df.where(F.col("brand").isNotNull()).groupBy("brand").agg(*aggs)
 
 
@@ -122,7 +129,10 @@ def read_running_brand_stats(spark: SparkSession, root: str) -> DataFrame:
     sums = spark.read.parquet(f"{root}/running/v{latest}")
 
     def mean(name: str):
-        return round_half_even(F.when(F.col(f"n_{name}") > 0, F.col(f"sum_{name}") / F.col(f"n_{name}")), 2)
+        n = F.col(f"n_{name}")
+        double_mean = F.rint(F.col(f"dsum_{name}") / n * 100.0) / 100.0
+        exact = rounded_quotient(F.col(f"sum_{name}"), n, 2)
+        return F.when(n > 0, F.when(F.col(f"bad_{name}") > 0, double_mean).otherwise(exact))
 
     return sums.select(
         "brand",
@@ -221,6 +231,6 @@ def batch_brand_stats(vehicles: DataFrame) -> DataFrame:
 
 
 # The streamed tables equal their batch counterparts; the same SQL states them.
-SPEC_FEED_STREAM_PREPARE_SQL = PREPARE_VEHICLES_SQL
-BRAND_STATS_STREAM_SQL = BRAND_STATS_SQL
-QUESTION_STREAM_INTENTS_SQL = QUESTION_INTENTS_SQL
+SPEC_FEED_STREAM_PREPARE_SQL = feed_jobs.PREPARE_VEHICLES_SQL
+BRAND_STATS_STREAM_SQL = market_jobs.BRAND_STATS_SQL
+QUESTION_STREAM_INTENTS_SQL = assistant_jobs.QUESTION_INTENTS_SQL

@@ -65,18 +65,14 @@ def test_kmeans_fit_laws(spark, small_dir):
 def test_kmeans_separates_blobs(spark):
     rng = np.random.default_rng(7)
     centres = [(0, 0, 0, 0), (50, 50, 50, 50), (-50, 50, 0, 0), (0, -50, 50, -50)]
-    rows = []
-    for c in centres:
-        for _ in range(40):
-            rows.append(tuple(float(x) for x in (np.array(c) + rng.normal(0, 1, 4))))
+    # Row i belongs to blob i % 4, so the first four rows start one centroid per blob.
+    rows = [tuple(float(x) for x in (np.array(centres[i % 4]) + rng.normal(0, 1, 4))) for i in range(160)]
     df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "row_id long, a double, b double, c double, d double")
-    assigned, _ = ml.kmeans_repeatable(df, ["a", "b", "c", "d"], 4, 10)
-    sizes = sorted(r["count"] for r in assigned.groupBy("cluster").count().collect())
-    assert sizes == [40, 40, 40, 40]
-    fitted, _ = ml.kmeans_mllib(df, ["a", "b", "c", "d"], 4)
-    labels = {r["row_id"]: r["cluster"] for r in fitted.collect()}
-    for b in range(4):
-        assert len({labels[i] for i in range(b * 40, (b + 1) * 40)}) == 1
+    for assigned, _ in (ml.kmeans_repeatable(df, ["a", "b", "c", "d"], 4, 10), ml.kmeans_mllib(df, ["a", "b", "c", "d"], 4)):
+        labels = {r["row_id"]: r["cluster"] for r in assigned.collect()}
+        assert len(set(labels.values())) == 4
+        for b in range(4):
+            assert len({labels[i] for i in range(b, 160, 4)}) == 1
 
 
 def test_no_python_udfs_in_plans(spark, small_dir):

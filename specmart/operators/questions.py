@@ -2,10 +2,10 @@
 
 Brand mentions are found with an equi-join instead of testing every
 question against every brand: each brand is keyed by its first few
-characters, each question contributes the same-length gram at every text
-position, and only the (rare) gram matches are verified against the full
-text.  The work grows with total text length plus true candidates, never
-with questions x brands, and no text is ever copied per position.
+characters, each question contributes its distinct grams of that length,
+and only the (rare) gram matches are verified against the full text.  The
+work grows with total text length plus true candidates, never with
+questions x brands, and no text is ever copied per position.
 """
 
 from __future__ import annotations
@@ -56,23 +56,15 @@ def brand_mentions(questions: DataFrame, brands: DataFrame, id_col: str = "quest
     gram_lens = sorted({r["_glen"] for r in keyed.select("_glen").distinct().collect()})
     if not gram_lens:
         return questions.sparkSession.createDataFrame([], f"{id_col} bigint, brand_key string, mention_rank int")
-    # Every text position's gram, for each gram length in use (at most
-    # GRAM); built as an array per question so the text is not copied per
-    # position, then exploded into small (question, position, gram) rows.
-    per_len = []
-    for g in gram_lens:
-        starts = F.when(
-            F.length("q") >= g, F.sequence(F.lit(1), F.length("q") - F.lit(g - 1))
-        ).otherwise(F.array().cast("array<int>"))
-        per_len.append(F.transform(starts, _gram_at(g)))
-    gram_arrays = per_len[0] if len(per_len) == 1 else F.concat(*per_len)
-    grams = q.select("_qid", F.inline(gram_arrays))
-    candidates = grams.join(keyed, ["_glen", "_gram"]).select("_qid", "_pos", "brand_key", "_len", "first_row_id")
-    verified = (
-        candidates.join(q, "_qid")
-        .where(F.substring("q", F.col("_pos"), F.col("_len")) == F.col("brand_key"))
-        .select("_qid", "brand_key", "_len", "first_row_id")
-        .dropDuplicates(["_qid", "brand_key"])
+    # The distinct grams of each question, one array per gram length in use
+    # (at most GRAM): a zero-width look-ahead match at every position yields
+    # every window in one linear pass, with no per-position substring.
+    arrays = [F.regexp_extract_all("q", F.lit(f"(?s)(?=(.{{{g}}}))"), 1) for g in gram_lens]
+    grams = q.select("_qid", F.explode(F.array_distinct(F.concat(*arrays) if len(arrays) > 1 else arrays[0])).alias("_gram"))
+    candidates = grams.join(keyed, "_gram").select("_qid", "brand_key", "_len", "first_row_id").distinct()
+    # Candidates share a brand's first characters; the full text decides.
+    verified = candidates.join(q, "_qid").where(F.col("q").contains(F.col("brand_key"))).select(
+        "_qid", "brand_key", "_len", "first_row_id"
     )
     w = Window.partitionBy("_qid").orderBy(F.desc("_len"), F.asc("first_row_id"), F.asc("brand_key"))
     return verified.select(
@@ -82,15 +74,6 @@ def brand_mentions(questions: DataFrame, brands: DataFrame, id_col: str = "quest
     )
 
 
-def _gram_at(g: int):
-    """Element function of ``transform``: the gram of length ``g`` at a position."""
-
-    def at(p: Column) -> Column:
-        return F.struct(p.alias("_pos"), F.lit(g).alias("_glen"), F.substr(F.col("q"), p, F.lit(g)).alias("_gram"))
-
-    return at
-
-
 def _has(q: Column, *words: str) -> Column:
     out = F.lit(False)
     for w in words:

@@ -15,6 +15,7 @@ from specmart.operators import filters as flt
 from specmart.operators import rank
 from specmart.plans.common import load_vehicles, with_vehicles
 from specmart.schema import ACCELERATION, BATTERY, CHARGING, EFFICIENCY, RANGE, SPEED, TORQUE
+from specmart.session import materialize
 
 
 def first_brands(v: DataFrame, n: int = 5) -> DataFrame:
@@ -391,12 +392,16 @@ def answer_explorer_requests(vehicles: DataFrame, requests: DataFrame) -> DataFr
     matches get a count of 0.
     """
     v_cols = ["brand", "segment_category", "car_body_type", RANGE, SPEED, BATTERY, EFFICIENCY, ACCELERATION, CHARGING, TORQUE]
-    v = vehicles.select(*v_cols)
+    # Both inputs feed eight join branches: materialize them once so the
+    # feed is parsed once, not once per branch.
+    v = materialize(vehicles.select(*v_cols))
     bound_cols = [b for b, _, _ in REQUEST_BOUNDS]
-    r = requests.select(
-        "request_id",
-        *[F.array_distinct(F.col(lst)).alias(lst) for lst, _ in REQUEST_LISTS],
-        *[F.col(b).cast("double").alias(b) for b in bound_cols],
+    r = materialize(
+        requests.select(
+            "request_id",
+            *[F.array_distinct(F.col(lst)).alias(lst) for lst, _ in REQUEST_LISTS],
+            *[F.col(b).cast("double").alias(b) for b in bound_cols],
+        )
     )
     has = {lst: F.coalesce(F.size(lst) > 0, F.lit(False)) for lst, _ in REQUEST_LISTS}
     measure_cols = [RANGE, SPEED, BATTERY, EFFICIENCY, ACCELERATION, CHARGING, TORQUE]

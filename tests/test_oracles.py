@@ -16,6 +16,7 @@ MODULES = [
     "specmart.plans.models",
     "specmart.plans.assistant",
     "specmart.plans.exports",
+    "specmart.plans.quality",
     "specmart.streaming.feed",
 ]
 

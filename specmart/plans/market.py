@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specmart.operators import aggregate as agg
+from specmart.operators import rank
 from specmart.plans.common import exact_mean_sql, load_vehicles, with_vehicles
 from specmart.schema import ACCELERATION, BATTERY, CHARGING, EFFICIENCY, RANGE, SPEED, TORQUE
 
@@ -353,11 +354,9 @@ def segment_ranking_of(v: DataFrame) -> DataFrame:
         [("avg_range_km", "avg", RANGE), ("avg_battery_kwh", "avg", BATTERY), ("avg_top_speed_kmh", "avg", SPEED)],
         digits=1,
     )
-    from pyspark.sql import Window
-
-    w = Window.orderBy(F.desc_nulls_last("avg_range_km"), F.asc("segment_category"))
-    # One row per segment category: a small table, ranked in one task.
-    return stats.select(F.row_number().over(w).cast("int").alias("rank"), *stats.columns)
+    # Gap-free ranks over the per-category rows without an unpartitioned window.
+    ranked = rank.global_positions(stats, [F.desc_nulls_last("avg_range_km"), F.asc("segment_category")], "rank")
+    return ranked.select(F.col("rank").cast("int").alias("rank"), *stats.columns)
 
 
 def segment_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

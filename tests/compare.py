@@ -15,7 +15,7 @@ def duckdb_frame(data_dir: str, sql: str) -> pd.DataFrame:
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    return con.execute(sql).to_arrow_table().to_pandas(date_as_object=True)
+    return con.sql(sql).to_arrow_table().to_pandas(date_as_object=True)
 
 
 def _norm(v):

@@ -102,3 +102,17 @@ def test_quantiles_match_numpy(spark):
             assert got[(g, p)] == pytest.approx(np.quantile(sub, p), abs=1e-9)
         for p in (0.25, 0.5, 0.75):
             assert hz[(g, p)] == pytest.approx(np.quantile(sub, p, method="hazen"), abs=1e-9)
+
+
+def test_scoring_current_sheets_uses_nearest_stored_centroid(spark, small_dir):
+    from specmart.plans import exports
+
+    scored = exports.kmeans_score_latest(spark, small_dir).toPandas()
+    assert not scored.duplicated(["brand_key", "model_key"]).any()
+    v = load_vehicles(spark, small_dir)
+    _, model = ml.kmeans_repeatable(v, ["range_km", "top_speed_kmh", "battery_capacity_kWh", "efficiency_wh_per_km"], 4, 10)
+    feats = v.select("row_id", "range_km", "top_speed_kmh", "battery_capacity_kWh", "efficiency_wh_per_km").toPandas().set_index("row_id")
+    x = feats.loc[scored["row_id"]].to_numpy()
+    z = (x - np.array(model.scaler.means)) / np.array(model.scaler.scales)
+    d = ((z[:, None, :] - np.array(model.centroids)[None, :, :]) ** 2).sum(axis=2)
+    assert (np.argmin(d, axis=1) == scored["cluster"].to_numpy()).all()

@@ -58,10 +58,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
     A feed delivered as one unsplittable file (a single Parquet row group)
     would otherwise be cleaned by one task; a round-robin repartition lets
-    every core share the per-row parsing.  Inputs already split into enough
-    partitions are left as they are.
+    every core share the per-row parsing.  The target is the smaller of the
+    core count and the shuffle partition count (which is sized to the data),
+    and inputs already split into that many partitions are left as they are.
     """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    want = min_partitions or min(spark.sparkContext.defaultParallelism, shuffle)
     return df.repartition(want) if df.rdd.getNumPartitions() < want else df
 
 

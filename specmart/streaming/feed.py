@@ -42,7 +42,11 @@ def feed_stream(spark: SparkSession, source_dir: str, glob: str | None = None, f
     reader = spark.readStream.schema(feed_schema()).option("maxFilesPerTrigger", files_per_batch)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return conform_feed(reader.parquet(source_dir))
+    # A micro-batch of few large files would be parsed by few tasks; spread
+    # each batch over the cores before the per-row cleaning.
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    width = min(spark.sparkContext.defaultParallelism, shuffle)
+    return conform_feed(reader.parquet(source_dir)).repartition(width)
 
 
 def _run(query: StreamingQuery) -> None:

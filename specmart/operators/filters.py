@@ -83,3 +83,8 @@ def equals(col: str, value: str, ignore_case: bool = False) -> Column:
     if ignore_case:
         return F.lower(F.col(col)) == F.lower(F.lit(value))
     return F.col(col) == F.lit(value)
+
+
+def filter_equals(df: DataFrame, col: str, value: str, ignore_case: bool = False) -> DataFrame:
+    """Rows whose column equals a value (optionally ignoring Unicode case)."""
+    return keep(df, equals(col, value, ignore_case))

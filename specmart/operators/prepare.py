@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from specmart.functions.numeric import parse_number, safe_divide
+from specmart.functions.numeric import parse_number, round_half_even, safe_divide
 from specmart.functions.text import segment_category, strip_space
 from specmart.schema import FIGURE_COLUMNS
 
@@ -104,3 +104,17 @@ def table_profile(df: DataFrame) -> DataFrame:
         .select("column_name", "position", "data_type", "n_rows", "n_columns")
     )
 
+
+
+# Columns the explorer shows when the caller picks none.
+DEFAULT_VIEW = ["brand", "model", "range_km", "top_speed_kmh", "battery_capacity_kWh", "segment_category"]
+
+
+def select_columns(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Caller-chosen projection (default: the explorer's view)."""
+    return df.select(*(cols or DEFAULT_VIEW))
+
+
+def round_columns(df: DataFrame, cols: list[str], digits: int) -> DataFrame:
+    """Round result columns half to even to ``digits`` places."""
+    return df.withColumns({c: round_half_even(c, digits) for c in cols})

@@ -116,3 +116,13 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position")
     placed = sorted_rows.join(F.broadcast(offsets), "_pid")
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
     return placed.withColumn(name, F.col("_off") + local + 1).drop("_pid", "_mid", "_off")
+
+
+def sort_rows(df: DataFrame, by: str, descending: bool = True, tie: str = "row_id") -> DataFrame:
+    """Full sort by one column (nulls last), ties by the earlier row."""
+    return df.orderBy(*(order_desc(by, tie) if descending else order_asc(by, tie)))
+
+
+def bottom_k(df: DataFrame, by: str, k: int, cols: list[str], tie: str = "row_id") -> DataFrame:
+    """The ``k`` rows with the smallest values of ``by``, with a 1-based rank."""
+    return top_k(df, by, k, cols, ascending=True, tie=tie)

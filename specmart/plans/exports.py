@@ -17,7 +17,7 @@ from specmart.plans.common import load_vehicles, with_vehicles
 from specmart.plans.explore import faceted_matches
 from specmart.schema import CLUSTER_FEATURES, SUMMARY_COLUMNS, WHITESPACE_CLASS
 from specmart.session import run_folder
-from specmart.sources.sinks import write_csv
+from specmart.sources.sinks import export_summary, write_csv
 
 
 def export_enriched_to(vehicles: DataFrame, path: str) -> DataFrame:
@@ -84,7 +84,7 @@ def notebook_analysis_export(spark: SparkSession, data_dir: str) -> DataFrame:
     v = load_vehicles(spark, data_dir)
     export_enriched_to(v, f"{root}/enriched")
     summary = summary_table(v)
-    write_csv(summary, f"{root}/summary", single_file=True)
+    export_summary(summary, f"{root}/summary")
     return summary
 
 

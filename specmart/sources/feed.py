@@ -105,3 +105,8 @@ def read_range_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_explorer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "explorer_requests"))
+
+
+def csv_scan(spark: SparkSession, path: str) -> DataFrame:
+    """A headed, comma-separated feed, every field as text, NA tokens as null."""
+    return spec_sheet_scan(spark, path, fmt="csv")

@@ -35,3 +35,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an export back with its schema (quoted newlines allowed)."""
     return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
+
+
+def export_summary(summary: DataFrame, path: str) -> None:
+    """Write a statistics summary (a few rows) as one headed CSV file."""
+    write_csv(summary, path, single_file=True)

@@ -262,3 +262,16 @@ def test_global_positions_are_gap_free(spark):
     assert [r["position"] for r in placed] == list(range(1, 1001))
     keys = [(-r["v"], r["row_id"]) for r in placed]
     assert keys == sorted(keys)
+
+
+def test_sort_rows_orders_by_range_then_row(vehicles):
+    order = [r["row_id"] for r in rank.sort_rows(vehicles, "range_km").collect()]
+    assert order == [1, 2, 5, 7, 4, 9, 8, 0, 3, 6]
+    low = rank.bottom_k(vehicles, "acceleration_0_100_s", 2, ["row_id"]).orderBy("rank").collect()
+    assert [r["row_id"] for r in low] == [2, 5]
+
+
+def test_filter_equals_ignoring_case(vehicles):
+    assert flt.filter_equals(vehicles, "brand", "VOLTA", ignore_case=True).count() == 3
+    assert flt.filter_equals(vehicles, "brand", "VOLTA").count() == 0
+    assert prep.select_columns(vehicles).columns[0] == "brand"

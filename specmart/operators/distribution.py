@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from specmart.functions.numeric import safe_divide
-from specmart.session import checkpoint_root
+from specmart.session import checkpoint_root, materialize
 
 def unpivot_numeric(df: DataFrame, cols: list[str], name: str = "column_name", value: str = "x") -> DataFrame:
     """``(name, value)`` rows for several numeric columns, nulls dropped."""
@@ -67,6 +67,16 @@ def value_positions(counts: DataFrame, group: str | list[str], value: str) -> Da
     )
 
 
+def value_counts_by(df: DataFrame, group: str | list[str], value: str) -> DataFrame:
+    """``(group..., value, n)``: rows per non-null value of each non-null group."""
+    keys = _keys(group)
+    return (
+        df.where(_not_null(keys) & F.col(value).isNotNull())
+        .groupBy(*keys, value)
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
 def exact_quantiles(
     df: DataFrame, group: str | list[str], value: str, probs: list[float], method: str = "linear"
 ) -> DataFrame:
@@ -77,12 +87,14 @@ def exact_quantiles(
     ``p * n - 0.5`` clamped to ``[0, n - 1]`` (the midpoint rule of box-plot
     libraries).  Returns ``(group..., n, p, q)``.
     """
+    return quantiles_from_counts(value_counts_by(df, group, value), group, value, probs, method)
+
+
+def quantiles_from_counts(
+    counts: DataFrame, group: str | list[str], value: str, probs: list[float], method: str = "linear"
+) -> DataFrame:
+    """Exact quantiles from ``(group..., value, n)`` value counts."""
     keys = _keys(group)
-    counts = (
-        df.where(_not_null(keys) & F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
     pos = value_positions(counts, keys, value)
     groups = pos.select(*keys, "n_group").distinct()
     n = F.col("n_group").cast("double")
@@ -130,7 +142,10 @@ def box_stats(df: DataFrame, group: str | list[str], value: str, method: str = "
     lower_whisker, upper_whisker, low_fence, high_fence)``.
     """
     keys = _keys(group)
-    qs = exact_quantiles(df, keys, value, [0.25, 0.5, 0.75], method)
+    # The value counts feed both the quartiles and the whiskers: computed
+    # (and the input parsed) once, then read from the checkpoint.
+    vals = materialize(value_counts_by(df, keys, value))
+    qs = quantiles_from_counts(vals, keys, value, [0.25, 0.5, 0.75], method)
     wide = qs.groupBy(*keys).agg(
         F.first("n").alias("n"),
         F.max(F.when(F.col("p") == 0.25, F.col("q"))).alias("q1"),
@@ -141,11 +156,6 @@ def box_stats(df: DataFrame, group: str | list[str], value: str, method: str = "
     fences = wide.withColumns(
         {"low_fence": F.col("q1") - 1.5 * iqr, "high_fence": F.col("q3") + 1.5 * iqr}
     )
-    vals = (
-        df.where(_not_null(keys) & F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
     whiskers = (
         vals.join(fences.select(*keys, "low_fence", "high_fence"), keys)
         .groupBy(*keys)

@@ -177,9 +177,11 @@ def kmeans_repeatable(
 
     Returns the assignment ``(row_id, cluster, z...)`` and the model.
     """
-    scaler = fit_scaler(df, features)
+    # The complete cases are parsed once; the scaler and the z table read them.
+    cc = cache_table(complete_cases(df, features).select(id_col, *features))
+    scaler = fit_scaler(cc, features)
     zcols = [z_name(f) for f in features]
-    z = cache_table(standardize(df, scaler, keep=[id_col]))
+    z = cache_table(standardize(cc, scaler, keep=[id_col]))
     start = first_distinct_vectors(z, zcols, k, id_col)
     final = lloyd_rounds(z, zcols, start, rounds)
     # Final assignment uses the working ids (ties to the lower one), then
@@ -217,9 +219,10 @@ def kmeans_mllib(
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    scaler = fit_scaler(df, features)
+    cc = cache_table(complete_cases(df, features).select(id_col, *features))
+    scaler = fit_scaler(cc, features)
     zcols = [z_name(f) for f in features]
-    z = cache_table(standardize(df, scaler, keep=[id_col]))
+    z = cache_table(standardize(cc, scaler, keep=[id_col]))
     vec = VectorAssembler(inputCols=zcols, outputCol="features").transform(z)
     model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features").fit(vec)
     centroids = [[float(v) for v in c] for c in model.clusterCenters()]

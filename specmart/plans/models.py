@@ -138,9 +138,9 @@ def cluster_profile(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame
 
 def kmeans_k_sweep(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = (2, 3, 4, 5, 6)) -> DataFrame:
     """Repeatable segmentations for k = 2..6: cluster sizes and spread (WCSS)."""
-    v = load_vehicles(spark, data_dir)
-    scaler = ml.fit_scaler(v, CLUSTER_FEATURES)
-    z = ml.cache_table(ml.standardize(v, scaler))
+    cc = ml.cache_table(ml.complete_cases(load_vehicles(spark, data_dir), CLUSTER_FEATURES).select("row_id", *CLUSTER_FEATURES))
+    scaler = ml.fit_scaler(cc, CLUSTER_FEATURES)
+    z = ml.cache_table(ml.standardize(cc, scaler))
     starts = {k: ml.first_distinct_vectors(z, Z_COLUMNS, k) for k in ks}
     finals = ml.lloyd_rounds_many(z, Z_COLUMNS, starts, 10)
     parts = []

@@ -309,13 +309,18 @@ def explore_top(
     m = floor_matches(load_vehicles(spark, data_dir), brands, segments, min_range, min_speed)
     top = rank.top_k(m, RANGE, 5, ["row_id", "brand", "model", RANGE, SPEED, BATTERY])
     summary = m.agg(
-        agg.count_all().alias("n_matches"),
-        F.avg(RANGE).alias("avg_range_km"),
-        F.avg(BATTERY).alias("avg_battery_kwh"),
-        F.avg(SPEED).alias("avg_top_speed_kmh"),
+        F.struct(
+            agg.count_all().alias("n_matches"),
+            F.avg(RANGE).alias("avg_range_km"),
+            F.avg(BATTERY).alias("avg_battery_kwh"),
+            F.avg(SPEED).alias("avg_top_speed_kmh"),
+        ).alias("_s")
+    )
+    # The summary of all matches is one scalar subquery attached to the top rows.
+    with_summary = top.withColumn("_s", summary.scalar())
+    return with_summary.select(
+        *top.columns, *[F.col(f"_s.{c}").alias(c) for c in ("n_matches", "avg_range_km", "avg_battery_kwh", "avg_top_speed_kmh")]
     )
-    # The summary is one row, joined to at most five on a constant key.
-    return top.withColumn("_one", F.lit(1)).join(F.broadcast(summary.withColumn("_one", F.lit(1))), "_one").drop("_one")
 
 
 EXPLORE_TOP_SQL = with_vehicles("""
@@ -342,7 +347,7 @@ def explore_preview(
     first = m.select("row_id", "brand", "model", RANGE, SPEED, BATTERY).orderBy("row_id").limit(n)
     ranked = first.select(F.row_number().over(Window.orderBy("row_id")).cast("int").alias("rank"), *first.columns)
     count = m.agg(agg.count_all().alias("n_matches"))
-    return ranked.withColumn("_one", F.lit(1)).join(F.broadcast(count.withColumn("_one", F.lit(1))), "_one").drop("_one")
+    return ranked.withColumn("n_matches", count.scalar())
 
 
 EXPLORE_PREVIEW_SQL = with_vehicles("""

@@ -518,13 +518,12 @@ def market_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(ACCELERATION).alias("max_acceleration_s"),
         F.count_if(F.col("fast_charge_port") == "CCS").alias("_n_ccs"),
     )
-    dom = agg.dominant_category(v, "segment_category").select(F.col("segment_category").alias("dominant_segment"))
-    # Both sides are single rows, joined on a constant key; the outer join
-    # keeps the report when no segment is known.
-    report = wide.withColumn("_one", F.lit(1)).join(dom.withColumn("_one", F.lit(1)), "_one", "left")
-    return report.select(
+    # The dominant segment is a one-value scalar subquery (null when no
+    # segment is known), so the report needs no join.
+    dom = agg.dominant_category(v, "segment_category").select("segment_category")
+    return wide.select(
         *[c for c in wide.columns if c != "_n_ccs"],
-        "dominant_segment",
+        dom.scalar().alias("dominant_segment"),
         F.when(F.col("n_models") > 0, F.col("_n_ccs") * 100.0 / F.col("n_models")).alias("ccs_pct"),
     )
 

@@ -116,3 +116,19 @@ def test_scoring_current_sheets_uses_nearest_stored_centroid(spark, small_dir):
     z = (x - np.array(model.scaler.means)) / np.array(model.scaler.scales)
     d = ((z[:, None, :] - np.array(model.centroids)[None, :, :]) ** 2).sum(axis=2)
     assert (np.argmin(d, axis=1) == scored["cluster"].to_numpy()).all()
+
+
+def test_no_pairwise_joins_in_plans(spark, small_dir):
+    from specmart.plans import assistant, explore
+
+    jobs = [
+        market.market_report,
+        explore.explore_top,
+        explore.explore_preview,
+        explore.explorer_requests_batch,
+        assistant.question_brand_mentions,
+        distributions.box_stats_hazen,
+    ]
+    for job in jobs:
+        plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, job.__name__

@@ -491,3 +491,43 @@ SELECT r.request_id, count(m.request_id) AS n_matches, avg(m.range_km) AS avg_ra
        avg(m.efficiency_wh_per_km) AS avg_efficiency_wh_per_km
 FROM r LEFT JOIN m USING (request_id) GROUP BY r.request_id
 """)
+
+
+def explorer_request_hot_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each brand is chosen in saved explorer requests, against the catalogue.
+
+    Per brand as typed in the requests (exact text, a request counted once
+    even if it repeats the brand): the requests choosing it and their share
+    of requests that choose any brand, beside the brand's vehicles in the
+    catalogue (exact match, 0 when none) and their share of all vehicles.
+    """
+    from specmart.sources.feed import read_explorer_requests
+
+    req = read_explorer_requests(spark, data_dir)
+    chosen = req.select("request_id", F.explode(F.array_distinct("brands")).alias("brand")).where(
+        F.col("brand").isNotNull()
+    )
+    n_req = req.where(F.coalesce(F.size("brands") > 0, F.lit(False))).agg(agg.count_all().alias("n"))
+    picks = chosen.groupBy("brand").agg(F.count_distinct("request_id").alias("n_requests"))
+    v = load_vehicles(spark, data_dir)
+    fleet = v.where(F.col("brand").isNotNull()).groupBy("brand").agg(agg.count_all().alias("n_vehicles"))
+    n_all = v.agg(agg.count_all().alias("n"))
+    return picks.join(fleet, "brand", "left").select(
+        "brand",
+        "n_requests",
+        (F.col("n_requests") * 100.0 / n_req.scalar()).alias("request_pct"),
+        F.coalesce(F.col("n_vehicles"), F.lit(0)).alias("n_vehicles"),
+        (F.coalesce(F.col("n_vehicles"), F.lit(0)) * 100.0 / n_all.scalar()).alias("catalogue_pct"),
+    )
+
+
+EXPLORER_REQUEST_HOT_BRANDS_SQL = with_vehicles("""
+, c AS (SELECT DISTINCT request_id, unnest(brands) AS brand FROM explorer_requests),
+p AS (SELECT brand, count(DISTINCT request_id) AS n_requests FROM c WHERE brand IS NOT NULL GROUP BY brand),
+nr AS (SELECT count(*) AS n FROM explorer_requests WHERE coalesce(len(brands) > 0, false)),
+f AS (SELECT brand, count(*) AS n_vehicles FROM vehicles WHERE brand IS NOT NULL GROUP BY brand)
+SELECT p.brand, p.n_requests, p.n_requests * 100.0 / (SELECT n FROM nr) AS request_pct,
+       coalesce(f.n_vehicles, 0) AS n_vehicles,
+       coalesce(f.n_vehicles, 0) * 100.0 / (SELECT count(*) FROM vehicles) AS catalogue_pct
+FROM p LEFT JOIN f USING (brand)
+""")

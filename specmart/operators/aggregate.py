@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from specmart.functions.numeric import exact_rounded_mean, round_half_even
+from specmart.functions.numeric import exact_rounded_mean
 
 
 def count_all() -> Column:

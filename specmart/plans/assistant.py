@@ -148,9 +148,6 @@ FROM it GROUP BY ALL"""
 
 # --- answers ----------------------------------------------------------------
 
-_ANSWER_COLUMNS = ["answer_key", "rank", "subject", "metric", "value"]
-
-
 def _answer_rows(df: DataFrame, key: str, subject, metrics: dict[str, str], rank=None) -> DataFrame:
     """Long answer rows ``(answer_key, rank, subject, metric, value)``."""
     pairs = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(c).cast("double").alias("value")) for m, c in metrics.items()])

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import atexit
+import contextlib
 import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every specmart job relies on: UTC timestamps, adaptive execution
 # (coalesced partitions, split skewed joins) and no web UI.
@@ -79,12 +81,32 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return path
 
 
-def materialize(df):
-    """Checkpoint a table that several jobs read, cutting its lineage.
+def _remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process wrote once the process ends.
 
-    The rows are written under ``spark.checkpoint.dir`` (shared storage on a
-    cluster), so later jobs read them instead of recomputing the plan, and a
-    lost executor does not send the work back to the source files.
+    Results are lazy, so a written stage may be read long after the job
+    function returned; the end of the process is the first safe moment.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+
+    def remove() -> None:
+        with contextlib.suppress(Exception):  # the JVM may be gone by then
+            target = jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(conf).delete(target, True)
+
+    atexit.register(remove)
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write a table that several jobs read as Parquet and return it reread.
+
+    The files lie under ``spark.checkpoint.dir`` (shared storage on a
+    cluster): a lost executor does not send the work back to the source, each
+    later job reads only the columns it needs, and the planner knows the
+    table's real size.  The folder is removed when the process ends.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    _remove_at_exit(spark, path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -36,9 +36,10 @@ from specmart.session import materialize
 
 CAPACITY = 1024
 END_TOKEN = 2
-GROUPS = 256
-# Lengths up to this share of the capacity are short and fill gaps at the end.
-SHORT_SHARE = 1 / 16
+GROUPS = 4096
+# Lengths up to a share of the capacity are short and fill gaps at the end; which
+# share packs best depends on the lengths, so each is planned and the best kept.
+SHORT_SHARES = (1 / 16, 1 / 8, 1 / 4, 1 / 3)
 
 
 def _fullest(room: int, sizes: list[int], left: dict[int, int]) -> dict[int, int]:
@@ -87,7 +88,14 @@ def plan_sequences(
     lengths: dict[int, int], capacity: int = CAPACITY, groups: int = GROUPS
 ) -> list[tuple[tuple[int, ...], int]]:
     """(lengths in a sequence, number of such sequences), covering every count once."""
-    short = {s: n for s, n in lengths.items() if n and s <= capacity * SHORT_SHARE}
+    plans = [_plan(lengths, capacity, groups, share) for share in SHORT_SHARES]
+    return min(plans, key=lambda plan: sum(times for _, times in plan))
+
+
+def _plan(
+    lengths: dict[int, int], capacity: int, groups: int, short_share: float
+) -> list[tuple[tuple[int, ...], int]]:
+    short = {s: n for s, n in lengths.items() if n and s <= capacity * short_share}
     long = sorted(((s, n) for s, n in lengths.items() if n and s not in short), reverse=True)
     # Groups of equal cardinality, from the longest; each rounds up to its largest.
     per_group = max(1, -(-sum(n for _, n in long) // groups))

@@ -36,6 +36,9 @@ MARGIN = 40
 # Edited words in a row that an alignment steps over, and equal words needed after.
 LARGEST_EDIT = 6
 EQUAL_AFTER = 3
+# The smallest edit is stepped over; among equals, the one most alike in both texts.
+_STEPS = np.arange(LARGEST_EDIT + 1)
+EDIT_COST = 16 * (_STEPS[:, None] + _STEPS) + np.abs(_STEPS[:, None] - _STEPS)
 
 
 def seeds_of(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -140,20 +143,15 @@ def _extend(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
         i, j, equal = i + run, j + run, equal + run
         if run == n:
             return i, j, equal
-        for edit in range(1, 2 * LARGEST_EDIT + 1):
-            steps = [
-                (x, edit - x)
-                for x in range(max(0, edit - LARGEST_EDIT), min(edit, LARGEST_EDIT) + 1)
-                if len(a) >= i + x + EQUAL_AFTER
-                and len(b) >= j + edit - x + EQUAL_AFTER
-                and (a[i + x : i + x + EQUAL_AFTER] == b[j + edit - x : j + edit - x + EQUAL_AFTER]).all()
-            ]
-            if steps:
-                x, y = min(steps, key=lambda s: abs(s[0] - s[1]))
-                i, j = i + x, j + y
-                break
-        else:
+        # Where do the next equal words follow, x words on in `a` and y in `b`?
+        near = LARGEST_EDIT + EQUAL_AFTER
+        same = a[i : i + near, None] == b[None, j : j + near]
+        follow = same[:-2, :-2] & same[1:-1, 1:-1] & same[2:, 2:]
+        if not follow.any():
             return i, j, equal
+        cost = np.where(follow, EDIT_COST[: follow.shape[0], : follow.shape[1]], 999)
+        x, y = divmod(int(cost.argmin()), follow.shape[1])
+        i, j = i + x, j + y
 
 
 def aligned_passages(

@@ -24,8 +24,8 @@ and blank texts have no shingle and no link.  Sets are compared through 64-bit h
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -47,7 +47,7 @@ SMALL_ENTRY = 6
 TABLE_BITS = 23
 REMEMBERED_WORDS = 500_000
 MIX_1, MIX_2 = np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53)
-SKETCH = ["s0", "s1", "s2", "s3"]
+SKETCH_BITS = 1024
 
 
 class WordHashes(dict):
@@ -136,12 +136,13 @@ def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 new = len(shingles) > 1 and own not in seen
                 seen.add(own)
                 prefixes.append(shingles[: most_different(len(shingles), percent) + 1] if new else shingles[:0])
-                parity = np.bincount((shingles & np.uint64(255)).astype(np.int64), minlength=256) & 1
-                rows.append((doc_id, len(shingles), own, *np.packbits(parity).view(np.int64).tolist()))
+                place = (shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
+                parity = np.bincount(place, minlength=SKETCH_BITS) & 1
+                rows.append((doc_id, len(shingles), own, np.packbits(parity).tobytes()))
             flat = np.concatenate(prefixes) if prefixes else np.zeros(0, np.uint64)
             values, place, counts = np.unique(flat, return_inverse=True, return_counts=True)
             again, ends = counts[place] > 1, np.cumsum([0, *map(len, prefixes)])
-            out = pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_id", *SKETCH])
+            out = pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_id", "sketch"])
             out["set_id"] = pd.array([r[2] for r in rows], dtype="Int64")
             out["repeated"] = [
                 flat[a:b][again[a:b]].view(np.int64) for a, b in zip(ends[:-1], ends[1:])
@@ -149,7 +150,7 @@ def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
             yield out
 
     return docs.mapInPandas(
-        run, "doc_id long, n_shingles long, set_id long, s0 long, s1 long, s2 long, s3 long, repeated array<long>"
+        run, "doc_id long, n_shingles long, set_id long, sketch binary, repeated array<long>"
     )
 
 
@@ -193,7 +194,7 @@ def postings(docs: DataFrame, words: int, percent: int, frequent: np.ndarray) ->
 def _may_be_similar(a, b, percent: int) -> np.ndarray:
     """Sketches differ in no more bits than similar sets do in shingles."""
     (n_a, sketch_a), (n_b, sketch_b) = a, b
-    bits = np.bitwise_count((sketch_a ^ sketch_b).view(np.uint64)).sum(axis=-1, dtype=np.int64)
+    bits = np.bitwise_count(sketch_a ^ sketch_b).sum(axis=-1, dtype=np.int64)
     return np.maximum(bits, np.abs(n_a - n_b)) * (100 + percent) <= (100 - percent) * (n_a + n_b)
 
 
@@ -223,22 +224,25 @@ def _candidates(percent: int, spanning: bool) -> Callable:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found: set[tuple[int, int]] = set()
+            if batch.empty:
+                continue
+            ids, n, groups = (np.concatenate(batch[c].to_numpy()) for c in ("ids", "sizes", "groups"))
+            sketch = np.frombuffer(b"".join(chain.from_iterable(batch.sketch)), np.uint64)
+            sketch = sketch.reshape(len(ids), -1)
             sizes = batch.ids.str.len().to_numpy()
-            stack = lambda rows, column: np.stack(rows[column].to_numpy())
-            two = batch[sizes == 2]
-            if len(two):
-                ids, n = stack(two, "ids"), stack(two, "sizes")
-                sketch = np.stack([stack(two, s) for s in SKETCH], axis=-1)
-                fits = _may_be_similar((n[:, 0], sketch[:, 0]), (n[:, 1], sketch[:, 1]), percent)
-                fits &= stack(two, "groups")[:, 0] != stack(two, "groups")[:, 1]
-                found.update(map(tuple, np.sort(ids[fits], axis=1).tolist()))
-            for row in batch[sizes > 2].itertuples(index=False):
-                sketch, n = np.stack([getattr(row, s) for s in SKETCH], axis=-1), np.asarray(row.sizes)
-                near = np.stack([_may_be_similar((n[i], sketch[i]), (n, sketch), percent) for i in range(len(n))])
-                groups = np.asarray(row.groups)
-                near &= groups[:, None] != groups[None, :]
-                edges = _forest(near) if spanning and len(n) > SMALL_ENTRY else np.argwhere(np.triu(near, 1))
-                found.update((min(a, b), max(a, b)) for a, b in ((row.ids[i], row.ids[j]) for i, j in edges))
+            starts = np.cumsum(sizes) - sizes
+            x = starts[sizes == 2]
+            fits = _may_be_similar((n[x], sketch[x]), (n[x + 1], sketch[x + 1]), percent) & (groups[x] != groups[x + 1])
+            found.update(map(tuple, np.sort(np.stack([ids[x], ids[x + 1]], axis=1)[fits], axis=1).tolist()))
+            for at, size in zip(starts[sizes > 2].tolist(), sizes[sizes > 2].tolist()):
+                own = slice(at, at + size)
+                near = np.stack(
+                    [_may_be_similar((n[i], sketch[i]), (n[own], sketch[own]), percent) for i in range(at, at + size)]
+                )
+                near &= groups[own, None] != groups[None, own]
+                edges = _forest(near) if spanning and size > SMALL_ENTRY else np.argwhere(np.triu(near, 1))
+                pairs = ((int(ids[at + i]), int(ids[at + j])) for i, j in edges)
+                found.update((min(pair), max(pair)) for pair in pairs)
             yield pd.DataFrame(list(found), columns=["a", "b"], dtype="int64")
 
     return run
@@ -256,9 +260,9 @@ def _members(shared: DataFrame, nodes: DataFrame) -> DataFrame:
         .select("entry", "set_id", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
         .join(nodes, "set_id")
     )
-    member = F.struct(F.col("set_id").alias("ids"), F.col("n_shingles").alias("sizes"), *SKETCH, F.col("group").alias("groups"))
+    member = F.struct(F.col("set_id").alias("ids"), F.col("n_shingles").alias("sizes"), "sketch", F.col("group").alias("groups"))
     lists = rows.groupBy("entry", "x", "y").agg(F.collect_list(member).alias("m")).where("size(m) > 1")
-    return lists.select(*(F.col("m")[c].alias(c) for c in ("ids", "sizes", *SKETCH, "groups")))
+    return lists.select(*(F.col("m")[c].alias(c) for c in ("ids", "sizes", "sketch", "groups")))
 
 
 def _similar(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
@@ -298,7 +302,7 @@ def similar_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     nodes = materialize(
         sets.where("set_id is not null")
         .groupBy("set_id")
-        .agg(F.min("doc_id").alias("doc_id"), *(F.min(c).alias(c) for c in ("n_shingles", *SKETCH))),
+        .agg(F.min("doc_id").alias("doc_id"), *(F.min(c).alias(c) for c in ("n_shingles", "sketch"))),
         "distinct-sets",
     )
     index = materialize(postings(docs, words, percent, frequent), "postings")

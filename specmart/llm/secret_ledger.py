@@ -110,7 +110,7 @@ def scan_into_ledger(versions: DataFrame, ledger_path: str, first_run: bool = Fa
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with each secret replaced by its kind in brackets."""
     found, _ = scan_versions(docs)
-    secret = found.where(F.size("findings") > 0).groupBy("doc_id").agg(F.max("findings").alias("findings"))
+    secret = found.where(F.size("findings") > 0).groupBy("doc_id").agg(F.max("findings").alias("_findings"))
     joined = docs.join(secret, "doc_id", "left")
 
     def step(state, f):
@@ -124,12 +124,12 @@ def redact(docs: DataFrame) -> DataFrame:
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     clean = F.aggregate(
-        "findings",
+        "_findings",
         start,
         step,
         lambda s: F.concat(s["out"], F.substring(F.col("text"), s["at"] + 1, F.length("text"))),
     )
-    text = F.when(F.col("findings").isNull(), F.col("text")).otherwise(clean)
+    text = F.when(F.col("_findings").isNull(), F.col("text")).otherwise(clean)
     return joined.withColumn("text", text).select(*docs.columns)
 
 

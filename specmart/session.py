@@ -7,6 +7,7 @@ import contextlib
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -81,20 +82,45 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return path
 
 
-def _remove_at_exit(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process wrote once the process ends.
+# Folders that `materialize` wrote in this process and that still exist.
+_written: dict[str, Callable[[], None]] = {}
 
-    Results are lazy, so a written stage may be read long after the job
-    function returned; the end of the process is the first safe moment.
-    """
+
+def _remover(spark: SparkSession, path: str) -> Callable[[], None]:
     jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
 
     def remove() -> None:
+        target = jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(conf).delete(target, True)
+
+    return remove
+
+
+@atexit.register
+def _remove_written() -> None:
+    # Results are lazy, so a stage without a scope may be read until the process ends.
+    for remove in _written.values():
         with contextlib.suppress(Exception):  # the JVM may be gone by then
-            target = jvm.org.apache.hadoop.fs.Path(path)
-            target.getFileSystem(conf).delete(target, True)
+            remove()
+
+
+@contextlib.contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the stages that are written inside this scope when it ends.
+
+    Yields a function that writes the scope's result, which stays.
+    """
+    before, kept = set(_written), set()
+
+    def keep(df: DataFrame) -> DataFrame:
+        known = set(_written)
+        result = materialize(df, "result")
+        kept.update(set(_written) - known)
+        return result
 
-    atexit.register(remove)
+    yield keep
+    for path in set(_written) - before - kept:
+        _written.pop(path)()
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
@@ -103,10 +129,11 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     The files lie under ``spark.checkpoint.dir`` (shared storage on a
     cluster): a lost executor does not send the work back to the source, each
     later job reads only the columns it needs, and the planner knows the
-    table's real size.  The folder is removed when the process ends.
+    table's real size.  The folder is removed with its `temporary_stages` scope,
+    or else when the process ends.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
-    _remove_at_exit(spark, path)
+    _written[path] = _remover(spark, path)
     return spark.read.schema(df.schema).parquet(path)

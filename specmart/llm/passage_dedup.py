@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from specmart.llm.common import read_documents, text_or_empty
 from specmart.llm.shingle_join import WordHashes, bit_table, in_table
-from specmart.session import materialize
+from specmart.session import materialize, temporary_stages
 
 SEED_WORDS = 8
 WINDOW = 20
@@ -177,6 +177,11 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     places count words from 0, the end exclusive; ``likeness`` is the share of equal words.
     """
     docs = docs.select("doc_id", text_or_empty("text").alias("text"))
+    with temporary_stages(docs.sparkSession) as keep:
+        return keep(_passages(docs, least_words))
+
+
+def _passages(docs: DataFrame, least_words: int) -> DataFrame:
     seeds = materialize(document_seeds(docs), "seeds")
     first = seeds.groupBy("seed").agg(
         F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last")

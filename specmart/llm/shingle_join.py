@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from specmart.llm.common import read_documents, text_or_empty
 from specmart.llm.components import connected_components
-from specmart.session import materialize
+from specmart.session import materialize, temporary_stages
 
 # A shingle is frequent when so many documents repeat it near another one's copy.
 FREQUENT = 40
@@ -258,11 +258,21 @@ def _members(shared: DataFrame, nodes: DataFrame) -> DataFrame:
         rows.where("blocks = 1").withColumn("other", F.lit(0))
         .unionByName(rows.where("blocks > 1").withColumn("other", other))
         .select("entry", "set_id", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
+    )
+    lists = rows.groupBy("entry", "x", "y").agg(F.sort_array(F.collect_list("set_id")).alias("ids"))
+    # Similar sets share many entries: their list is compared once, not for each entry.
+    lists = lists.where("size(ids) > 1").select("ids").distinct()
+    member = F.struct(
+        F.col("set_id").alias("ids"), F.col("n_shingles").alias("sizes"), "sketch", F.col("group").alias("groups")
+    )
+    members = (
+        lists.select(F.xxhash64("ids").alias("list"), F.explode("ids").alias("set_id"))
         .join(nodes, "set_id")
+        .groupBy("list")
+        # In order of ids, so that overlapping lists have the same spanning forests.
+        .agg(F.sort_array(F.collect_list(member)).alias("m"))
     )
-    member = F.struct(F.col("set_id").alias("ids"), F.col("n_shingles").alias("sizes"), "sketch", F.col("group").alias("groups"))
-    lists = rows.groupBy("entry", "x", "y").agg(F.collect_list(member).alias("m")).where("size(m) > 1")
-    return lists.select(*(F.col("m")[c].alias(c) for c in ("ids", "sizes", "sketch", "groups")))
+    return members.select(*(F.col("m")[c].alias(c) for c in ("ids", "sizes", "sketch", "groups")))
 
 
 def _similar(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
@@ -296,6 +306,11 @@ def similar_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     ``component_id`` is the smallest ``doc_id`` that links reach, the document's own included.
     """
     docs = docs.select("doc_id", text_or_empty("text").alias("text"))
+    with temporary_stages(docs.sparkSession) as keep:
+        return keep(_groups(docs, words, percent))
+
+
+def _groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     sets = materialize(shingle_sets(docs, words, percent), "shingle-sets")
     repeated = sets.select(F.explode("repeated").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"))
     frequent = bit_table(repeated.where(F.col("n") >= FREQUENT), "shingle")
@@ -306,10 +321,9 @@ def similar_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
         "distinct-sets",
     )
     index = materialize(postings(docs, words, percent, frequent), "postings")
-    counts = index.groupBy("entry").agg(
-        F.count("*").alias("n"), F.min("set_id").alias("low"), F.max("set_id").alias("high")
-    )
-    shared = index.join(counts.where("low <> high").select("entry", "n"), "entry").distinct()
+    counts = index.groupBy("entry").agg(F.count("*").alias("n")).where("n > 1")
+    # Tasks may have indexed the same set each for itself.
+    shared = index.join(counts, "entry").distinct()
     shared = materialize(shared, "shared-entries")
 
     alone = nodes.withColumn("group", F.col("set_id")).drop("doc_id")

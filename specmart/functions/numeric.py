@@ -60,6 +60,8 @@ def format_fixed(c: Column | str, digits: int) -> Column:
 
 # Decimal places kept when figures are summed exactly.
 EXACT_SCALE = 6
+# Larger figures are averaged as doubles: their exact sums might not fit a decimal.
+LARGEST_EXACT = 1e15
 
 
 def rounded_quotient(total: Column, n: Column, digits: int, scale: int = EXACT_SCALE) -> Column:
@@ -79,6 +81,11 @@ def rounded_quotient(total: Column, n: Column, digits: int, scale: int = EXACT_S
     return F.when(n > 0, F.when(total < 0, -rounded).otherwise(rounded))
 
 
+def exact_figure(c: str, scale: int = EXACT_SCALE) -> Column:
+    """A figure as a decimal for exact sums; null where sums could overflow."""
+    return F.when(F.abs(F.col(c)) < LARGEST_EXACT, F.col(c).try_cast(f"decimal(38,{scale})"))
+
+
 def exact_rounded_mean(c: str, digits: int, scale: int = EXACT_SCALE) -> Column:
     """Aggregate: mean of a column rounded half to even, independent of row order.
 
@@ -86,7 +93,7 @@ def exact_rounded_mean(c: str, digits: int, scale: int = EXACT_SCALE) -> Column:
     does not depend on partitioning.  A group whose values do not fit the
     decimal type falls back to the double mean rounded with ``rint``.
     """
-    dec = F.col(c).try_cast(f"decimal(38,{scale})")
+    dec = exact_figure(c, scale)
     overflow = F.count_if(F.col(c).isNotNull() & dec.isNull()) > 0
     fallback = round_half_even(F.avg(c), digits)
     return F.when(overflow, fallback).otherwise(rounded_quotient(F.sum(dec), F.count(c), digits, scale))

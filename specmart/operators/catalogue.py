@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specmart.functions.text import fold_case, strip_space
+from specmart.session import raise_unless_missing
 
 KEYS = ["brand_key", "model_key"]
 
@@ -67,7 +68,8 @@ def merge_latest(
 def _latest_version(spark: SparkSession, root: str) -> int | None:
     try:
         row = spark.read.parquet(f"{root}/_versions").agg(F.max("version").alias("v")).first()
-    except AnalysisException:
+    except AnalysisException as error:
+        raise_unless_missing(error)
         return None
     return None if row is None or row["v"] is None else int(row["v"])
 

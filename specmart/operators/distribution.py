@@ -263,16 +263,19 @@ def _round_width_histogram(long: DataFrame, widths: DataFrame) -> DataFrame:
     """Bins ``[j*w, (j+1)*w)`` from ``floor(lo/w)`` to ``floor(hi/w)``."""
     joined = long.join(F.broadcast(widths), "column_name")
     w = F.col("w")
-    j0 = F.floor(F.col("x") / w)
-    j1 = F.when(F.col("x") < j0 * w, j0 - 1).otherwise(j0)
-    j2 = F.when(F.col("x") >= (j1 + 1) * w, j1 + 1).otherwise(j1)
-    counts = joined.groupBy("column_name", j2.cast("long").alias("j")).agg(F.count(F.lit(1)).alias("n"))
+
+    def bin_of(value: str):
+        """The bin whose computed edges hold the value, whatever the division rounds to."""
+        x = F.col(value)
+        j0 = F.floor(x / w)
+        j1 = F.when(x < j0 * w, j0 - 1).otherwise(j0)
+        return F.when(x >= (j1 + 1) * w, j1 + 1).otherwise(j1).cast("long")
+
+    counts = joined.groupBy("column_name", bin_of("x").alias("j")).agg(F.count(F.lit(1)).alias("n"))
     grid = widths.select(
         "column_name",
         "w",
-        F.explode(
-            F.sequence(F.floor(F.col("lo") / w).cast("long"), F.floor(F.col("hi") / w).cast("long"))
-        ).alias("j"),
+        F.explode(F.sequence(bin_of("lo"), bin_of("hi"))).alias("j"),
     )
     j = F.col("j")
     return grid.join(counts, ["column_name", "j"], "left").select(

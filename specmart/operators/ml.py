@@ -238,6 +238,8 @@ def kmeans_mllib(
         if new == centroids and new_sizes == sizes:
             break
         centroids, sizes = new, new_sizes
+    else:
+        raise RuntimeError(f"k-means still moves rows after {polish_rounds} rounds; allow more polish_rounds")
     ordered, mapping = renumber(centroids)
     working = nearest_centroid(zcols, centroids)
     remap = F.element_at(F.array(*[F.lit(m) for m in mapping]), working + 1)

@@ -77,7 +77,8 @@ j0 AS (SELECT l.column_name, l.x, w.w, floor(l.x / w.w) AS j FROM l JOIN w USING
 j1 AS (SELECT *, CASE WHEN x < j * w THEN j - 1 ELSE j END AS j1 FROM j0),
 j2 AS (SELECT column_name, CASE WHEN x >= (j1 + 1) * w THEN j1 + 1 ELSE j1 END AS j FROM j1),
 c AS (SELECT column_name, j, count(*) AS n FROM j2 GROUP BY ALL),
-g AS (SELECT column_name, w, unnest(range(CAST(floor(lo / w) AS BIGINT), CAST(floor(hi / w) AS BIGINT) + 1)) AS j FROM w)
+ends AS (SELECT column_name, CAST(min(j) AS BIGINT) AS a, CAST(max(j) AS BIGINT) AS z FROM c GROUP BY column_name),
+g AS (SELECT column_name, w, unnest(range(a, z + 1)) AS j FROM w JOIN ends USING (column_name))
 SELECT g.column_name, g.j * g.w AS bin_start, (g.j + 1) * g.w AS bin_end, coalesce(c.n, 0) AS n
 FROM g LEFT JOIN c ON g.column_name = c.column_name AND g.j = c.j
 """

@@ -583,7 +583,7 @@ def column_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
     )
     return wide.select(F.inline(rows)).withColumn(
-        "max_truncated", F.when(F.col("max_value").isNotNull(), F.col("max_value").cast("long"))
+        "max_truncated", F.when(F.col("max_value").isNotNull(), F.col("max_value").try_cast("long"))
     )
 
 

@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every specmart job relies on: UTC timestamps, adaptive execution
@@ -73,6 +74,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, in whatever store Spark reads it from."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(target).isDirectory()
+
+
+def raise_unless_missing(error: AnalysisException) -> None:
+    """Pass over a path that does not exist yet; any other failure is real."""
+    if error.getCondition() != "PATH_NOT_FOUND":
+        raise error
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of a stateful job under the root."""
     root = checkpoint_root(spark)

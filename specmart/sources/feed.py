@@ -34,15 +34,11 @@ def feed_schema(extra_columns: list[str] | None = None) -> T.StructType:
 def conform_feed(raw: DataFrame) -> DataFrame:
     """Bind columns by name, hold every field as text, null the NA tokens.
 
-    Known columns keep file order; unknown columns pass through after them as
-    text.  ``row_id`` and ``scraped_at`` keep their types.
+    All columns keep file order; unknown ones pass through as text.  ``row_id`` and ``scraped_at`` keep their types.
     """
     present = set(raw.columns)
-    ordered = [c for c in raw.columns if c in FEED_COLUMNS] + [
-        c for c in raw.columns if c not in FEED_COLUMNS
-    ]
     cols = []
-    for c in ordered:
+    for c in raw.columns:
         if c in FEED_TYPED:
             cols.append(F.col(c).cast(FEED_TYPED[c]).alias(c))
         else:

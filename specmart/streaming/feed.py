@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from specmart.functions.numeric import EXACT_SCALE, rounded_quotient
+from specmart.functions.numeric import exact_figure, rounded_quotient
 from specmart.operators import aggregate as agg
 from specmart.operators import questions as qa
 from specmart.operators.prepare import prepare_vehicles
@@ -31,8 +31,8 @@ from specmart.plans import assistant as assistant_jobs
 from specmart.plans import feed as feed_jobs
 from specmart.plans import market as market_jobs
 from specmart.schema import BATTERY, EFFICIENCY, RANGE, SPEED
-from specmart.session import materialize, run_folder
-from specmart.sources.feed import conform_feed, feed_schema, read_spec_sheets
+from specmart.session import is_directory, materialize, raise_unless_missing, run_folder
+from specmart.sources.feed import conform_feed, feed_schema, read_spec_sheets, table_path
 
 QUESTION_SCHEMA = "question_id bigint, asked_at timestamp, text string"
 
@@ -49,6 +49,12 @@ def feed_stream(spark: SparkSession, source_dir: str, glob: str | None = None, f
     return conform_feed(reader.parquet(source_dir)).repartition(width)
 
 
+def table_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder and file filter that stream a table stored as a folder or as one file."""
+    path = table_path(data_dir, name)
+    return (path, None) if is_directory(spark, path) else (data_dir, f"{name}.parquet")
+
+
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -72,7 +78,8 @@ def start_prepared_feed(
 def spec_feed_stream_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into the prepared vehicles table and return the table."""
     root = run_folder(spark, "feed_stream")
-    _run(start_prepared_feed(spark, data_dir, f"{root}/vehicles", f"{root}/_checkpoint", glob="spec_sheets.parquet"))
+    source, glob = table_source(spark, data_dir, "spec_sheets")
+    _run(start_prepared_feed(spark, source, f"{root}/vehicles", f"{root}/_checkpoint", glob=glob))
     return spark.read.parquet(f"{root}/vehicles")
 
 
@@ -89,7 +96,8 @@ def _latest_before(spark: SparkSession, root: str, batch_id: int) -> int | None:
             .agg(F.max("batch_id").alias("v"))
             .first()
         )
-    except AnalysisException:
+    except AnalysisException as error:
+        raise_unless_missing(error)
         return None
     return None if row is None or row["v"] is None else int(row["v"])
 
@@ -98,7 +106,7 @@ def _partial_sums(df: DataFrame) -> DataFrame:
     """Per brand and measure: exact decimal sum, count, overflow count, double sum."""
     aggs = []
     for name, col in SUM_MEASURES.items():
-        dec = F.col(col).try_cast(f"decimal(38,{EXACT_SCALE})")
+        dec = exact_figure(col)
         aggs += [
             F.sum(dec).alias(f"sum_{name}"),
             F.count(col).alias(f"n_{name}"),
@@ -163,7 +171,8 @@ def start_brand_stats(
 def brand_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-brand statistics kept current from the feed read as a stream."""
     root = run_folder(spark, "brand_stats_stream")
-    _run(start_brand_stats(spark, data_dir, root, glob="spec_sheets.parquet"))
+    source, glob = table_source(spark, data_dir, "spec_sheets")
+    _run(start_brand_stats(spark, source, root, glob=glob))
     return read_running_brand_stats(spark, root)
 
 
@@ -179,8 +188,8 @@ def tag_new_questions(root: str, brands: DataFrame):
         try:
             seen = spark.read.parquet(f"{root}/tagged").where(F.col("batch_id") < batch_id).select("question_id")
             fresh = fresh.join(seen, "question_id", "left_anti")
-        except AnalysisException:
-            pass
+        except AnalysisException as error:
+            raise_unless_missing(error)
         mentions = qa.brand_mentions(fresh, brands)
         tagged = qa.question_intents(fresh, mentions).select("question_id", "intent", "n_mentions")
         tagged.write.mode("overwrite").parquet(f"{root}/tagged/batch_id={batch_id}")
@@ -214,7 +223,8 @@ def question_stream_intents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intents of the question log read as a stream, one row per question id."""
     root = run_folder(spark, "question_stream")
     brands = materialize(qa.known_brands(read_spec_sheets(spark, data_dir)))
-    _run(start_question_tagging(spark, data_dir, root, brands, glob="questions.parquet"))
+    source, glob = table_source(spark, data_dir, "questions")
+    _run(start_question_tagging(spark, source, root, brands, glob=glob))
     return read_tagged_questions(spark, root)
 
 

@@ -39,8 +39,8 @@ from specmart.session import materialize, temporary_stages
 
 # A shingle is frequent when so many documents repeat it near another one's copy.
 FREQUENT = 40
-# Sets that are compared with each other in one place.
-BLOCK = 512
+# Sets of one entry that are compared in one place: their sketches take half a megabyte.
+BLOCK = 4096
 # Up to this size, all similar pairs of an index entry are verified at once.
 SMALL_ENTRY = 6
 # Fixed size, in bits, of the tables that tasks use to recognise ids.

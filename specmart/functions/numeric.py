@@ -6,12 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from specmart.functions.text import col_of, strip_space
-from specmart.schema import NUMBER_CHARS, NUMBER_PATTERN
-
-
-def is_number_text(c: Column | str) -> Column:
-    """True when the text, outer white space removed, is a plain decimal."""
-    return strip_space(c).rlike(NUMBER_PATTERN)
+from specmart.schema import NUMBER_CHARS
 
 
 def parse_number(c: Column | str) -> Column:
@@ -31,12 +26,6 @@ def parse_number(c: Column | str) -> Column:
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
-def finite_or_null(c: Column | str) -> Column:
-    """Null for NaN or infinite doubles; other values unchanged."""
-    c = col_of(c)
-    return F.when(~F.isnan(c) & (F.abs(c) < F.lit(float("inf"))), c)
-
-
 def safe_divide(num: Column | str, den: Column | str) -> Column:
     """num / den, null when either is null or the divisor is zero."""
     num, den = col_of(num), col_of(den)

@@ -182,23 +182,24 @@ def box_outliers(df: DataFrame, fences: DataFrame, group: str, value: str, id_co
 
 
 def approx_quantiles(
-    df: DataFrame, group: str, value: str, probs: list[float], accuracy: int = 10000
+    df: DataFrame, group: str | list[str], value: str, probs: list[float], accuracy: int = 10000
 ) -> DataFrame:
     """Approximate quantiles per group with a bounded-memory sketch.
 
     The rank error is at most ``1 / accuracy`` of the group size, and every
-    answer is one of the group's values.  Returns ``(group, p, value)``.
+    answer is one of the group's values.  Returns ``(group..., p, value)``.
     """
+    keys = [group] if isinstance(group, str) else group
     arr = F.percentile_approx(value, [float(p) for p in probs], accuracy)
     agg = (
-        df.where(F.col(group).isNotNull() & F.col(value).isNotNull())
-        .groupBy(group)
+        df.dropna(subset=[*keys, value])
+        .groupBy(*keys)
         .agg(arr.alias("_qs"))
     )
     ps = F.array(*[F.lit(float(p)) for p in probs])
     return agg.select(
-        group, F.inline(F.arrays_zip(ps.alias("p"), F.col("_qs").alias("value")))
-    ).select(group, F.col("p"), F.col("value"))
+        *keys, F.inline(F.arrays_zip(ps.alias("p"), F.col("_qs").alias("value")))
+    ).select(*keys, F.col("p"), F.col("value"))
 
 
 # --- histograms -----------------------------------------------------------

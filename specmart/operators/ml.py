@@ -112,11 +112,15 @@ def distance_to_assigned(zcols: list[str], centroids: list[list[float]], cluster
 
 def first_distinct_vectors(z: DataFrame, zcols: list[str], k: int, id_col: str = "row_id") -> list[list[float]]:
     """The first ``k`` distinct vectors in id order (a repeatable start)."""
-    firsts = z.groupBy(*zcols).agg(F.min(id_col).alias("_first"))
-    rows = firsts.orderBy("_first").limit(k).collect()
-    if len(rows) < k:
-        raise ValueError(f"only {len(rows)} distinct vectors for k = {k}")
-    return [[float(r[c]) for c in zcols] for r in rows]
+    found: list[list[float]] = []
+    while len(found) < k:
+        known = [" AND ".join(f"`{c}` = {_num(x)}" for c, x in zip(zcols, vector)) for vector in found]
+        others = z.where(" AND ".join(f"NOT ({same})" for same in known)) if known else z
+        first = others.agg(F.min_by(F.struct(*zcols), id_col).alias("vector")).first()["vector"]
+        if first is None:
+            raise ValueError(f"only {len(found)} distinct vectors for k = {k}")
+        found.append([float(x) for x in first])
+    return found
 
 
 def lloyd_rounds(z: DataFrame, zcols: list[str], start: list[list[float]], rounds: int, digits: int = 9) -> list[list[float]]:
@@ -175,13 +179,13 @@ def kmeans_repeatable(
 ) -> tuple[DataFrame, KMeansResult]:
     """Repeatable k-means: fixed start, fixed rounds, stable numbering.
 
-    Returns the assignment ``(row_id, cluster, z...)`` and the model.
+    Returns the assignment ``(row_id, cluster, features..., z...)`` and the model.
     """
     # The complete cases are parsed once; the scaler and the z table read them.
     cc = cache_table(complete_cases(df, features).select(id_col, *features))
     scaler = fit_scaler(cc, features)
     zcols = [z_name(f) for f in features]
-    z = cache_table(standardize(cc, scaler, keep=[id_col]))
+    z = cache_table(standardize(cc, scaler, keep=[id_col, *features]))
     start = first_distinct_vectors(z, zcols, k, id_col)
     final = lloyd_rounds(z, zcols, start, rounds)
     # Final assignment uses the working ids (ties to the lower one), then
@@ -189,10 +193,27 @@ def kmeans_repeatable(
     ordered, mapping = renumber(final)
     working = nearest_centroid(zcols, final)
     remap = F.element_at(F.array(*[F.lit(m) for m in mapping]), working + 1)
-    assigned = z.select(id_col, remap.cast("int").alias("cluster"), *zcols)
+    assigned = z.select(id_col, remap.cast("int").alias("cluster"), *features, *zcols)
     return assigned, KMeansResult(scaler, ordered)
 
 
+def save_segmentation(spark: SparkSession, model: KMeansResult, path: str) -> None:
+    """Store scaler and centroids as a small table, one row per feature."""
+    scaler = model.scaler
+    rows = [
+        (i, *figures, [c[i] for c in model.centroids])
+        for i, figures in enumerate(zip(scaler.features, scaler.means, scaler.scales))
+    ]
+    schema = "position int, feature string, mean double, scale double, centroids array<double>"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(path)
+
+
+def load_segmentation(spark: SparkSession, path: str) -> KMeansResult:
+    rows = spark.read.parquet(path).orderBy("position").collect()
+    scaler = Scaler([r.feature for r in rows], [r["mean"] for r in rows], [r.scale for r in rows])
+    return KMeansResult(scaler, [list(c) for c in zip(*(r.centroids for r in rows))])
+
+
 def assign(df: DataFrame, model: KMeansResult, keep: list[str] = ("row_id",)) -> DataFrame:
     """Score rows with a stored segmentation, without refitting."""
     zcols = [z_name(f) for f in model.scaler.features]

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from specmart.operators.aggregate import arg_max_struct, arg_min_struct
 from specmart.session import checkpoint_root
 
 
@@ -55,39 +56,21 @@ def extreme_rows(
     """The first row holding each record: ``(record, id, payload..., value)``.
 
     ``specs`` holds ``(record_name, 'max' | 'min', column)``.  One
-    aggregation pass finds each record's value and holder id (null values
-    never hold a record; among equal values the smallest id wins); the
-    payload of the few holders is then fetched by id.  A column without
-    values yields the record with a null holder.
+    aggregation pass finds each record's value and its holder's ``payload``
+    (null values never hold a record; among equal values the smallest id
+    wins).  A column without values yields the record with a null holder.
     """
-    aggs = []
-    for name, kind, col in specs:
-        if kind == "max":
-            order = F.when(F.col(col).isNotNull(), F.struct(F.col(col), -F.col(id_col)))
-            aggs += [F.max_by(id_col, order).alias(f"{name}__id"), F.max(col).alias(f"{name}__v")]
-        else:
-            order = F.when(F.col(col).isNotNull(), F.struct(F.col(col), F.col(id_col)))
-            aggs += [F.min_by(id_col, order).alias(f"{name}__id"), F.min(col).alias(f"{name}__v")]
-    wide = df.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(name).alias("record"),
-                F.col(f"{name}__id").alias("_holder"),
-                F.col(f"{name}__v").cast("double").alias("value"),
-            )
-            for name, _, _ in specs
-        ]
-    )
-    holders = wide.select(F.inline(rows))
     others = [c for c in payload if c != id_col]
-    # At most one holder per record: a handful of ids, broadcast to the scan.
-    found = df.select(F.col(id_col).alias("_holder"), *others).join(
-        F.broadcast(holders.select("_holder").where(F.col("_holder").isNotNull()).distinct()), "_holder"
-    )
-    return holders.join(found, "_holder", "left").select(
-        "record", F.col("_holder").alias(id_col), *others, "value"
-    )
+    records = [
+        F.struct(
+            F.lit(name).alias("record"),
+            (arg_max_struct if kind == "max" else arg_min_struct)(col, [id_col, *others], id_col).alias("_holder"),
+            (F.max if kind == "max" else F.min)(col).cast("double").alias("value"),
+        )
+        for name, kind, col in specs
+    ]
+    held = df.agg(F.array(*records).alias("_records")).select(F.inline("_records"))
+    return held.select("record", *[F.col("_holder")[c].alias(c) for c in (id_col, *others)], "value")
 
 
 def global_positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:

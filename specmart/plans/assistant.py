@@ -16,7 +16,7 @@ from specmart.operators import aggregate as agg
 from specmart.operators import questions as qa
 from specmart.plans import feed, market
 from specmart.plans.common import load_vehicles, with_vehicles
-from specmart.schema import BATTERY, RANGE, SPEED, WHITESPACE_CLASS
+from specmart.schema import BATTERY, EFFICIENCY, RANGE, SPEED, WHITESPACE_CLASS
 from specmart.session import materialize
 from specmart.sources.feed import read_questions
 
@@ -167,6 +167,7 @@ def catalogue_answers(v: DataFrame) -> DataFrame:
         .groupBy("brand")
         .agg(F.avg(RANGE).alias(RANGE), F.avg(SPEED).alias(SPEED), F.avg(BATTERY).alias(BATTERY))
     )
+    means = materialize(means, "brand-means")
     for intent, metric in (("brands_by_range", RANGE), ("brands_by_speed", SPEED), ("brands_by_battery", BATTERY)):
         for direction, ascending in (("top", False), ("bottom", True)):
             ranked = agg.rank_groups(means.select("brand", metric), "brand", metric, ascending, 5)
@@ -175,7 +176,7 @@ def catalogue_answers(v: DataFrame) -> DataFrame:
             )
     top = agg.rank_groups(means.select("brand", RANGE), "brand", RANGE, False, 5)
     parts.append(_answer_rows(top, "top_brands", F.col("brand"), {f"mean_{RANGE}": "mean_value"}, F.col("rank")))
-    records = feed.record_holders_of(v)
+    records = feed.record_holders_of(v, VEHICLE_FIGURES)
     record_intents = {
         "max_range": "max_range_km",
         "min_range": "min_range_km",
@@ -187,9 +188,15 @@ def catalogue_answers(v: DataFrame) -> DataFrame:
         "most_efficient": "min_efficiency_wh_per_km",
     }
     label = F.when(F.col("brand").isNotNull() & F.col("model").isNotNull(), F.concat_ws(" ", "brand", "model"))
-    for intent, record in record_intents.items():
-        rows = records.where(F.col("record") == record)
-        parts.append(_answer_rows(rows, intent, label, {record: "value", "row_id": "row_id"}))
+    intent_of = F.create_map(*[F.lit(x) for intent, record in record_intents.items() for x in (record, intent)])
+    figures = [
+        F.struct(metric.alias("metric"), F.col(c).cast("double").alias("value"))
+        for metric, c in [(F.col("record"), "value"), *((F.lit(c), c) for c in ("row_id", *VEHICLE_FIGURES))]
+    ]
+    held = records.withColumn("answer_key", intent_of[F.col("record")]).where("answer_key IS NOT NULL")
+    parts.append(
+        held.select("answer_key", F.lit(1).alias("rank"), label.alias("subject"), F.inline(F.array(*figures)))
+    )
     from specmart.operators import distribution as dist
 
     corr = dist.corr_pair(v, RANGE, BATTERY)
@@ -223,6 +230,8 @@ def catalogue_answers(v: DataFrame) -> DataFrame:
     return out
 
 
+# Figures that an answer gives of a record-holding vehicle.
+VEHICLE_FIGURES = [RANGE, SPEED, BATTERY, EFFICIENCY]
 PROFILE_METRICS = ["n_models", "avg_range_km", "avg_top_speed_kmh", "avg_battery_kwh", "avg_efficiency_wh_per_km", "best_range_km"]
 
 
@@ -254,11 +263,14 @@ def answer_questions_of(qs: DataFrame, mentions: DataFrame, v: DataFrame) -> Dat
         "question_id", "intent", "rank", "subject", "metric", "value"
     )
     profiles = market.brand_profile_of(vc)
-    prof_long = profiles.select(
-        "brand_key",
-        F.col("display_brand").alias("subject"),
-        F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in PROFILE_METRICS])),
-    )
+    # The longest range is that of a model, which the answer names.
+    model = F.concat_ws(" ", "display_brand", "best_model")
+    subject = {m: model if m == "best_range_km" else F.col("display_brand") for m in PROFILE_METRICS}
+    figures = [
+        F.struct(subject[m].alias("subject"), F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
+        for m in PROFILE_METRICS
+    ]
+    prof_long = profiles.select("brand_key", F.inline(F.array(*figures)))
     brand_q = keyed.where(F.col("intent").isin("compare_brands", "brand_profile"))
     wanted = brand_q.join(mc, "question_id").where(
         (F.col("mention_rank") <= 2) & ((F.col("intent") == "compare_brands") | (F.col("mention_rank") == 1))

@@ -23,8 +23,6 @@ from specmart.schema import ACCELERATION, BATTERY, CHARGING, CLUSTER_FEATURES, E
 from specmart.session import materialize, run_folder
 from specmart.sources.feed import read_range_requests
 
-LONG_SCHEMA = "section string, item string, key string, metric string, value double"
-
 
 def long_rows(df: DataFrame, section: str, item: str, key: Column | None, metrics: dict[str, str]) -> DataFrame:
     """Rows ``(section, item, key, metric, value)`` from named numeric columns."""
@@ -60,6 +58,17 @@ def _same(cols: list[str]) -> dict[str, str]:
     return {c: c for c in cols}
 
 
+def point_density(df: DataFrame, x: str, y: str, widths: dict[str, float]) -> DataFrame:
+    """Points of a scatter chart as counts per cell of the given widths."""
+    cells = [(F.floor(F.col(c) / widths[c]) * widths[c]).alias(f"{c}_from") for c in (x, y)]
+    return df.dropna(subset=[x, y]).groupBy(*cells).agg(agg.count_all().alias("n"))
+
+
+# Scatter charts of the sidebar dashboard, and the cell width of each axis.
+SCATTER_CHARTS = [("overview", RANGE, SPEED), ("performance", ACCELERATION, SPEED), ("battery", BATTERY, RANGE)]
+CELL_WIDTHS = {RANGE: 25.0, SPEED: 10.0, ACCELERATION: 0.5, BATTERY: 5.0}
+
+
 # --- sidebar dashboard ----------------------------------------------------------
 
 
@@ -74,8 +83,12 @@ def sidebar_refresh_of(
     parts = []
     kp = _kpis(stage)
     parts.append(long_rows(kp, "overview", "indicators", None, _same(["n_models", "n_brands", "avg_range_km", "avg_battery_kwh", "avg_top_speed_kmh"])))
-    shares = agg.category_share(stage, ["segment_category"])
-    parts.append(long_rows(shares, "overview", "segment_share", F.col("value"), {"n": "n", "pct": "pct"}))
+    for column, item in (("segment_category", "segment_share"), ("brand", "brand_share")):
+        shares = agg.category_share(stage, [column])
+        parts.append(long_rows(shares, "overview", item, F.col("value"), {"n": "n", "pct": "pct"}))
+    for section, x, y in SCATTER_CHARTS:
+        cells = point_density(stage, x, y, CELL_WIDTHS)
+        parts.append(long_rows(cells, section, f"{x}|{y}", F.concat_ws("|", f"{x}_from", f"{y}_from"), {"n": "n"}))
     scatter = stage.groupBy("brand").agg(agg.count_all().alias("n_points"))
     parts.append(long_rows(scatter, "overview", "range_speed_points", F.col("brand"), {"n_points": "n_points"}))
     bs = market.brand_stats_of(stage)
@@ -99,6 +112,8 @@ def sidebar_refresh_of(
     )
     parts.append(long_rows(ch, "charging", "indicators", None, _same(["avg_charging_kw", "max_charging_kw", "n_over_100_kw"])))
     parts.append(long_rows(dist.nice_histogram(stage, {CHARGING: 20}), "charging", "charging_histogram", F.col("bin_start"), {"n": "n"}))
+    power = dist.box_stats(stage.select("brand", CHARGING), "brand", CHARGING, "hazen")
+    parts.append(long_rows(power, "charging", "power_box", F.col("brand"), _same(["q1", "median", "q3", "lower_whisker", "upper_whisker"])))
     ss = agg.grouped_stats(
         stage,
         "segment_category",
@@ -160,6 +175,9 @@ def classic_pages_of(v: DataFrame, export_dir: str) -> DataFrame:
     parts.append(long_rows(top_ch, "charging", "fastest_charging", F.col("row_id"), {"rank": "rank", "value": CHARGING}))
     ports = agg.category_share(v, ["fast_charge_port"])
     parts.append(long_rows(ports, "charging", "port_share", F.col("value"), {"n": "n", "pct": "pct"}))
+    parts.append(long_rows(dist.nice_histogram(v, {CHARGING: 20}), "charging", "charging_histogram", F.col("bin_start"), {"n": "n"}))
+    segments = agg.category_share(v, ["segment_category"])
+    parts.append(long_rows(segments, "segments", "segment_share", F.col("value"), {"n": "n", "pct": "pct"}))
     perf = agg.grouped_stats(
         v,
         "segment_category",
@@ -198,7 +216,7 @@ def model_refresh_of(v: DataFrame, requests: DataFrame, k: int = 4, battery: flo
     v = materialize(v.select("row_id", *CLUSTER_FEATURES))
     assigned, model = ml.kmeans_repeatable(v, CLUSTER_FEATURES, k, 10)
     parts = []
-    prof = assigned.select("row_id", "cluster").join(v, "row_id").groupBy("cluster").agg(
+    prof = assigned.groupBy("cluster").agg(
         agg.count_all().alias("size"), *[F.avg(f).alias(f"avg_{f}") for f in CLUSTER_FEATURES]
     )
     parts.append(long_rows(prof, "clusters", "profile", F.col("cluster"), _same(["size", *[f"avg_{f}" for f in CLUSTER_FEATURES]])))

@@ -139,9 +139,8 @@ def box_stats_hazen(spark: SparkSession, data_dir: str) -> DataFrame:
     column, group column, group value), so a single distributed quantile
     pass serves all of them.
     """
-    v = load_vehicles(spark, data_dir)
-    parts = [
-        v.select(
+    presets = [
+        F.struct(
             F.lit(value).alias("value_column"),
             F.lit(group).alias("group_column"),
             F.col(group).cast("string").alias("group_value"),
@@ -149,9 +148,7 @@ def box_stats_hazen(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for value, group in HAZEN_PRESETS
     ]
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
+    long = load_vehicles(spark, data_dir).select(F.inline(F.array(*presets)))
     keys = ["value_column", "group_column", "group_value"]
     return dist.box_stats(long, keys, "x", "hazen").select(*keys, *BOX_COLUMNS)
 
@@ -253,12 +250,12 @@ CORR_MATRIX_SQL = with_vehicles(
 
 def approx_ratio_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles of the two ratios per segment (sketch, bounded memory)."""
-    v = load_vehicles(spark, data_dir)
-    parts = []
-    for value in ("range_per_kwh", "power_to_weight_ratio"):
-        q = dist.approx_quantiles(v, "segment_category", value, [0.25, 0.5, 0.75], accuracy)
-        parts.append(q.select(F.lit(value).alias("value_column"), "segment_category", "p", "value"))
-    return parts[0].unionByName(parts[1])
+    ratios = [
+        F.struct(F.lit(ratio).alias("value_column"), F.col(ratio).alias("x"))
+        for ratio in ("range_per_kwh", "power_to_weight_ratio")
+    ]
+    long = load_vehicles(spark, data_dir).select("segment_category", F.inline(F.array(*ratios)))
+    return dist.approx_quantiles(long, ["value_column", "segment_category"], "x", [0.25, 0.5, 0.75], accuracy)
 
 
 DESCRIBE_COLUMNS = [SPEED, BATTERY, RANGE, ACCELERATION, EFFICIENCY]

@@ -127,10 +127,16 @@ SELECT brand_key, model_key, n_captures, * EXCLUDE (brand_key, model_key, n_capt
 )
 
 
-def kmeans_score_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign each current catalogue sheet to the stored repeatable segmentation."""
+def kmeans_score_latest(spark: SparkSession, data_dir: str, segmentation: str | None = None) -> DataFrame:
+    """Assign each current catalogue sheet to a stored segmentation.
+
+    ``segmentation`` is the path of a stored one, which is used as it is.  Without it,
+    the repeatable segmentation of all vehicles is fitted and stored first.
+    """
     v = load_vehicles(spark, data_dir)
-    _, model = ml.kmeans_repeatable(v, CLUSTER_FEATURES, 4, 10)
+    if segmentation is None:
+        segmentation = f"{run_folder(spark, 'segmentation')}/model"
+        ml.save_segmentation(spark, ml.kmeans_repeatable(v, CLUSTER_FEATURES, 4, 10)[1], segmentation)
     winners = cat.merge_into_catalogue(spark, run_folder(spark, "catalogue"), v)
-    scored = ml.assign(winners, model, keep=["brand_key", "model_key", "row_id"])
+    scored = ml.assign(winners, ml.load_segmentation(spark, segmentation), keep=["brand_key", "model_key", "row_id"])
     return scored.select("brand_key", "model_key", "row_id", "cluster")

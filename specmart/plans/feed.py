@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from specmart.functions.numeric import format_fixed
@@ -168,17 +168,16 @@ TOP_K_PRESETS = [(SPEED, 10), ("range_per_kwh", 10), (CHARGING, 10), (RANGE, 5)]
 
 def top_k_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Largest vehicles by speed, km per kWh and charging (10 each), range (5)."""
-    v = load_vehicles(spark, data_dir)
-    parts = [
-        rank.top_k(v, metric, k, ["row_id", "brand", "model", metric]).select(
-            F.lit(metric).alias("metric"), "rank", "row_id", "brand", "model", F.col(metric).alias("value")
-        )
+    figures = [
+        F.struct(F.lit(metric).alias("metric"), F.lit(k).alias("k"), F.col(metric).alias("value"))
         for metric, k in TOP_K_PRESETS
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    long = load_vehicles(spark, data_dir).select("row_id", "brand", "model", F.inline(F.array(*figures)))
+    order = Window.partitionBy("metric").orderBy(F.desc_nulls_last("value"), "row_id")
+    # The fixed bound lets every task drop all but its first rows before the shuffle.
+    most = max(k for _, k in TOP_K_PRESETS)
+    top = long.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    return top.where("rank <= k").select("metric", "rank", "row_id", "brand", "model", "value")
 
 
 TOP_K_MODELS_SQL = with_vehicles(
@@ -218,8 +217,9 @@ RECORD_SPECS = [
 ]
 
 
-def record_holders_of(v: DataFrame) -> DataFrame:
-    return rank.extreme_rows(v, RECORD_SPECS, ["row_id", "brand", "model"])
+def record_holders_of(v: DataFrame, figures: list[str] = ()) -> DataFrame:
+    """The holder of each record, with further ``figures`` of that vehicle."""
+    return rank.extreme_rows(v, RECORD_SPECS, ["row_id", "brand", "model", *figures])
 
 
 def record_holders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from specmart.operators import aggregate as agg
 from specmart.operators import rank
 from specmart.plans.common import exact_mean_sql, load_vehicles, with_vehicles
+from specmart.session import materialize
 from specmart.schema import ACCELERATION, BATTERY, CHARGING, EFFICIENCY, RANGE, SPEED, TORQUE
 
 # --- headline indicators ----------------------------------------------------
@@ -466,7 +467,8 @@ def rank_brands_by_mean(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("brand")
         .agg(F.avg(RANGE).alias(RANGE), F.avg(SPEED).alias(SPEED), F.avg(BATTERY).alias(BATTERY))
     )
-    # The per-brand means are computed once; each ranking is a top-5 of them.
+    # The per-brand means are written once; each ranking is a top-5 of them.
+    means = materialize(means, "brand-means")
     parts = []
     for metric in (RANGE, SPEED, BATTERY):
         for direction, ascending in (("top", False), ("bottom", True)):

@@ -117,10 +117,9 @@ def kmeans_fit(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     )
 
 
-def cluster_profile_of(v: DataFrame, assigned: DataFrame) -> DataFrame:
-    """Per cluster: size and unscaled feature means (joined back by row id)."""
-    joined = assigned.select("row_id", "cluster").join(v.select("row_id", *CLUSTER_FEATURES), "row_id")
-    return joined.groupBy("cluster").agg(
+def cluster_profile_of(assigned: DataFrame) -> DataFrame:
+    """Per cluster: size and unscaled feature means."""
+    return assigned.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("size"),
         F.avg(RANGE).alias("avg_range_km"),
         F.avg("top_speed_kmh").alias("avg_top_speed_kmh"),
@@ -131,9 +130,8 @@ def cluster_profile_of(v: DataFrame, assigned: DataFrame) -> DataFrame:
 
 def cluster_profile(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """Size and mean figures of each repeatable k-means cluster."""
-    v = load_vehicles(spark, data_dir)
-    assigned, _ = ml.kmeans_repeatable(v, CLUSTER_FEATURES, k, 10)
-    return cluster_profile_of(v, assigned)
+    assigned, _ = ml.kmeans_repeatable(load_vehicles(spark, data_dir), CLUSTER_FEATURES, k, 10)
+    return cluster_profile_of(assigned)
 
 
 def kmeans_k_sweep(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = (2, 3, 4, 5, 6)) -> DataFrame:
@@ -141,7 +139,8 @@ def kmeans_k_sweep(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = (2,
     cc = ml.cache_table(ml.complete_cases(load_vehicles(spark, data_dir), CLUSTER_FEATURES).select("row_id", *CLUSTER_FEATURES))
     scaler = ml.fit_scaler(cc, CLUSTER_FEATURES)
     z = ml.cache_table(ml.standardize(cc, scaler))
-    starts = {k: ml.first_distinct_vectors(z, Z_COLUMNS, k) for k in ks}
+    first = ml.first_distinct_vectors(z, Z_COLUMNS, max(ks))
+    starts = {k: first[:k] for k in ks}
     finals = ml.lloyd_rounds_many(z, Z_COLUMNS, starts, 10)
     parts = []
     for k in ks:

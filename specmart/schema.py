@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-# Text columns of the feed that the analysis names.
-TEXT_COLUMNS = ["brand", "model", "segment", "car_body_type", "fast_charge_port"]
-
 # The 14 figures the feed carries as text, in feed order.
 FIGURE_COLUMNS = [
     "top_speed_kmh",

@@ -67,8 +67,9 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 def spec_sheet_scan(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read the raw specification feed with every field as text.
 
-    ``fmt`` is ``parquet`` or ``csv``.  CSV files must have a header; columns
-    are bound by header name (never by position), doubled quotes inside a
+    ``fmt`` is ``parquet`` or ``csv``.  CSV files must have a header, the same in
+    every file: one with other or reordered columns is an error, since its
+    values would land in the wrong columns.  Doubled quotes inside a
     quoted field are an escaped quote, and multi-line records are not
     assumed, so large files still split across tasks.
     """
@@ -79,6 +80,7 @@ def spec_sheet_scan(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
             spark.read.option("header", True)
             .option("escape", '"')
             .option("inferSchema", False)
+            .option("enforceSchema", False)
             .csv(path)
         )
     else:

@@ -33,8 +33,13 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read an export back with its schema (quoted newlines allowed)."""
-    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
+    """Read an export back with its schema (quoted newlines allowed).
+
+    An empty field is null and a quoted empty one blank text, so the reader's mark
+    for null must be a text that no field holds.
+    """
+    options = CSV_OPTIONS | {"nullValue": "\0", "multiLine": "true"}
+    return spark.read.options(**options).schema(schema).csv(path)
 
 
 def export_summary(summary: DataFrame, path: str) -> None:

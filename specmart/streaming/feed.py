@@ -22,9 +22,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from specmart.functions.numeric import exact_figure, rounded_quotient
-from specmart.operators import aggregate as agg
 from specmart.operators import questions as qa
 from specmart.operators.prepare import prepare_vehicles
 from specmart.plans import assistant as assistant_jobs
@@ -32,14 +32,21 @@ from specmart.plans import feed as feed_jobs
 from specmart.plans import market as market_jobs
 from specmart.schema import BATTERY, EFFICIENCY, RANGE, SPEED
 from specmart.session import is_directory, materialize, raise_unless_missing, run_folder
-from specmart.sources.feed import conform_feed, feed_schema, read_spec_sheets, table_path
+from specmart.sources.feed import conform_feed, feed_schema, read_spec_sheets, read_table, table_path
 
 QUESTION_SCHEMA = "question_id bigint, asked_at timestamp, text string"
+# A micro-batch takes arrived files up to about this size, however many they are.
+BATCH_BYTES = 64 * 2**30
 
 
-def feed_stream(spark: SparkSession, source_dir: str, glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
-    """The feed as a stream of arriving Parquet files, every field as text."""
-    reader = spark.readStream.schema(feed_schema()).option("maxFilesPerTrigger", files_per_batch)
+def feed_stream(
+    spark: SparkSession, source_dir: str, glob: str | None = None, schema: StructType | None = None
+) -> DataFrame:
+    """The feed as a stream of arriving Parquet files, every field as text.
+
+    ``schema`` is that of the files when they hold more than the known columns.
+    """
+    reader = spark.readStream.schema(schema or feed_schema()).option("maxBytesPerTrigger", BATCH_BYTES)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     # A micro-batch of few large files would be parsed by few tasks; spread
@@ -66,10 +73,10 @@ def _run(query: StreamingQuery) -> None:
 
 def start_prepared_feed(
     spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, glob: str | None = None,
-    available_now: bool = True,
+    available_now: bool = True, schema: StructType | None = None,
 ) -> StreamingQuery:
     """Clean arriving sheets and append them to a Parquet table, exactly once."""
-    prepared = prepare_vehicles(feed_stream(spark, source_dir, glob))
+    prepared = prepare_vehicles(feed_stream(spark, source_dir, glob, schema))
     writer = prepared.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start(out_dir)
@@ -79,7 +86,8 @@ def spec_feed_stream_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into the prepared vehicles table and return the table."""
     root = run_folder(spark, "feed_stream")
     source, glob = table_source(spark, data_dir, "spec_sheets")
-    _run(start_prepared_feed(spark, source, f"{root}/vehicles", f"{root}/_checkpoint", glob=glob))
+    schema = read_table(spark, data_dir, "spec_sheets").schema
+    _run(start_prepared_feed(spark, source, f"{root}/vehicles", f"{root}/_checkpoint", glob=glob, schema=schema))
     return spark.read.parquet(f"{root}/vehicles")
 
 
@@ -204,7 +212,7 @@ def start_question_tagging(
     """Tag the arriving question log once per question id."""
     log = (
         spark.readStream.schema(QUESTION_SCHEMA)
-        .option("maxFilesPerTrigger", 1)
+        .option("maxBytesPerTrigger", BATCH_BYTES)
         .option("pathGlobFilter", glob or "*.parquet")
         .parquet(source_dir)
     )
@@ -228,22 +236,6 @@ def question_stream_intents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_tagged_questions(spark, root)
 
 
-def batch_brand_stats(vehicles: DataFrame) -> DataFrame:
-    """The same statistics computed in one batch (for comparison)."""
-    return agg.grouped_stats(
-        vehicles,
-        "brand",
-        [
-            ("avg_range_km", "avg", RANGE),
-            ("n_range", "count", RANGE),
-            ("avg_battery_kwh", "avg", BATTERY),
-            ("avg_top_speed_kmh", "avg", SPEED),
-            ("avg_efficiency_wh_per_km", "avg", EFFICIENCY),
-        ],
-        digits=2,
-    )
-
-
 # The streamed tables equal their batch counterparts; the same SQL states them.
 SPEC_FEED_STREAM_PREPARE_SQL = feed_jobs.PREPARE_VEHICLES_SQL
 BRAND_STATS_STREAM_SQL = market_jobs.BRAND_STATS_SQL

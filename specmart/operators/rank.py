@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from specmart.operators.aggregate import arg_max_struct, arg_min_struct
-from specmart.session import checkpoint_root
+from specmart.session import checkpoint_root, materialize
 
 
 def order_desc(by: str, tie: str = "row_id") -> list[Column]:
@@ -101,6 +101,26 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position")
     return placed.withColumn(name, F.col("_off") + local + 1).drop("_pid", "_mid", "_off")
 
 
+def with_neighbours(df: DataFrame, order: list[str]) -> DataFrame:
+    """Adds ``before`` and ``after``: the rows next to each row, as structs, in ascending ``order``.
+
+    Neighbours are found inside range partitions.  Where two partitions meet, they come
+    from a table of each partition's first and last row, so no task sees all rows and a
+    key holding many of them is split.  The first row has no ``before``, the last no ``after``.
+    """
+    row, place = F.struct(*df.columns), F.struct(*order)
+    parts = materialize(df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()), "ordered")
+    ends = parts.groupBy("_part").agg(F.min_by(row, place).alias("_first"), F.max_by(row, place).alias("_last"))
+    along = Window.orderBy("_part")
+    ends = ends.select("_part", F.lag("_last").over(along).alias("_before"), F.lead("_first").over(along).alias("_after"))
+    inside = Window.partitionBy("_part").orderBy(*order)
+    near = parts.withColumns({"before": F.lag(row).over(inside), "after": F.lead(row).over(inside)})
+    # One row per partition: small by construction, so it is broadcast.
+    return near.join(F.broadcast(ends), "_part").select(
+        *df.columns, F.coalesce("before", "_before").alias("before"), F.coalesce("after", "_after").alias("after")
+    )
+
+
 def sort_rows(df: DataFrame, by: str, descending: bool = True, tie: str = "row_id") -> DataFrame:
     """Full sort by one column (nulls last), ties by the earlier row."""
     return df.orderBy(*(order_desc(by, tie) if descending else order_asc(by, tie)))

@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from specmart.functions.text import fold_case
 from specmart.operators import aggregate as agg
 from specmart.operators import questions as qa
+from specmart.operators import rank
 from specmart.plans import feed, market
 from specmart.plans.common import load_vehicles, with_vehicles
-from specmart.schema import BATTERY, EFFICIENCY, RANGE, SPEED, WHITESPACE_CLASS
+from specmart.schema import ACCELERATION, BATTERY, CHARGING, EFFICIENCY, RANGE, SPEED, WHITESPACE_CLASS
 from specmart.session import materialize
 from specmart.sources.feed import read_questions
 
@@ -294,3 +296,71 @@ def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag and answer the whole question log with the data behind each answer."""
     qs, mentions, v = tagged_questions(spark, data_dir)
     return answer_questions_of(qs, mentions, v)
+
+
+# The record that the reply to each intent names a vehicle for.
+REPLY_RECORDS = [
+    ("max_range", "max", RANGE),
+    ("min_range", "min", RANGE),
+    ("max_speed", "max", SPEED),
+    ("min_acceleration", "min", ACCELERATION),
+    ("max_battery", "max", BATTERY),
+    ("min_battery", "min", BATTERY),
+    ("least_efficient", "max", EFFICIENCY),
+    ("most_efficient", "min", EFFICIENCY),
+    ("charging", "max", CHARGING),
+]
+REPLY_COLUMNS = ["row_id", "brand", "model", RANGE, SPEED, BATTERY, EFFICIENCY, ACCELERATION, CHARGING]
+
+
+def answer_vehicles_of(qs: DataFrame, mentions: DataFrame, v: DataFrame) -> DataFrame:
+    """The vehicles that replies name: record holders, or mentioned brands' longest-range models.
+
+    ``position`` is the rank of the brand's mention, else 1.  A figure that no vehicle has
+    names none.
+    """
+    v, mentions = materialize(v.select(*REPLY_COLUMNS), "vehicles"), materialize(mentions, "mentions")
+    tagged = materialize(qa.question_intents(qs, mentions).select("question_id", "intent"), "intents")
+    holders = rank.extreme_rows(v, REPLY_RECORDS, REPLY_COLUMNS).where("row_id IS NOT NULL")
+    records = tagged.join(holders.withColumnRenamed("record", "intent"), "intent")
+    longest = (
+        v.where("brand IS NOT NULL")
+        .groupBy(fold_case("brand").alias("brand_key"))
+        .agg(agg.arg_max_struct(RANGE, REPLY_COLUMNS, "row_id").alias("held"))
+        .select("brand_key", *[F.col("held")[c].alias(c) for c in REPLY_COLUMNS])
+        .where("row_id IS NOT NULL")
+    )
+    named = tagged.join(mentions, "question_id").where(
+        "(intent = 'compare_brands' AND mention_rank <= 2) OR (intent = 'brand_profile' AND mention_rank = 1)"
+    )
+    return records.select("question_id", F.lit(1).alias("position"), "intent", *REPLY_COLUMNS).unionByName(
+        named.join(longest, "brand_key").select(
+            "question_id", F.col("mention_rank").alias("position"), "intent", *REPLY_COLUMNS
+        )
+    )
+
+
+def question_answer_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vehicle that the reply to a logged question names, with the figures it quotes."""
+    qs, mentions, v = tagged_questions(spark, data_dir)
+    return answer_vehicles_of(qs, mentions, v)
+
+
+_REPLY_LIST = ", ".join(REPLY_COLUMNS)
+QUESTION_ANSWER_VEHICLES_SQL = with_vehicles(
+    _INTENTS_CTE
+    + ", rec AS ("
+    + " UNION ALL ".join(
+        f"(SELECT '{intent}' AS intent, {_REPLY_LIST} FROM vehicles WHERE {col} IS NOT NULL "
+        f"ORDER BY {col} {'DESC' if kind == 'max' else 'ASC'}, row_id LIMIT 1)"
+        for intent, kind, col in REPLY_RECORDS
+    )
+    + f"""),
+top AS (SELECT lower(brand) AS brand_key, {_REPLY_LIST} FROM vehicles WHERE brand IS NOT NULL AND range_km IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY lower(brand) ORDER BY range_km DESC, row_id) = 1)
+SELECT question_id, 1 AS position, intent, {_REPLY_LIST} FROM it JOIN rec USING (intent)
+UNION ALL
+SELECT question_id, CAST(mention_rank AS INTEGER), intent, {_REPLY_LIST} FROM it JOIN mm USING (question_id)
+JOIN top USING (brand_key)
+WHERE (intent = 'compare_brands' AND mention_rank <= 2) OR (intent = 'brand_profile' AND mention_rank = 1)"""
+)

@@ -187,13 +187,14 @@ def sidebar_stage_one(
 ) -> DataFrame:
     """The sidebar's global filter: strict facets and a closed range interval.
 
-    Without explicit bounds the interval is the column's overall minimum to
-    maximum, which keeps every vehicle with a range.
+    Without explicit bounds the interval runs from 0 to the longest range of all
+    vehicles with its decimals cut off, as a slider of whole kilometres offers it.
     """
     staged = overview_stage(v, brands, segments, None)
-    if range_bounds is None:
-        return flt.keep(staged, F.col(RANGE).isNotNull())
-    return flt.keep(staged, flt.between(RANGE, *range_bounds))
+    if range_bounds is not None:
+        return flt.keep(staged, flt.between(RANGE, *range_bounds))
+    longest = v.agg(F.max(RANGE).alias("longest")).select(F.col("longest") - F.col("longest") % 1).scalar()
+    return flt.keep(staged, (F.col(RANGE) >= 0) & (F.col(RANGE) <= longest))
 
 
 TWO_STAGE_COLUMNS = ["row_id", "brand", "model", RANGE, BATTERY, SPEED, ACCELERATION, CHARGING]
@@ -223,7 +224,7 @@ def explore_two_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 EXPLORE_TWO_STAGE_SQL = with_vehicles("""
 , b AS (SELECT DISTINCT brand FROM vehicles WHERE brand IS NOT NULL ORDER BY brand LIMIT 5),
 s AS (SELECT * FROM vehicles WHERE brand IN (SELECT brand FROM b) AND segment_category IS NOT NULL
-        AND range_km IS NOT NULL
+        AND range_km BETWEEN 0 AND (SELECT trunc(max(range_km)) FROM vehicles)
         AND top_speed_kmh >= 0 AND acceleration_0_100_s <= 20 AND fast_charging_power_kw_dc >= 0 AND torque_nm >= 0)
 SELECT row_number() OVER (ORDER BY range_km DESC, row_id) AS position, row_id, brand, model, range_km,
        battery_capacity_kWh, top_speed_kmh, acceleration_0_100_s, fast_charging_power_kw_dc
@@ -375,6 +376,11 @@ REQUEST_LISTS = [("brands", "brand"), ("segments", "segment_category"), ("body_t
 RANGE_BINS = 64
 
 
+REQUEST_VEHICLE_COLUMNS = [
+    "brand", "segment_category", "car_body_type", RANGE, SPEED, BATTERY, EFFICIENCY, ACCELERATION, CHARGING, TORQUE
+]
+
+
 def _bounds_ok():
     pred = F.lit(True)
     for bound, col, op in REQUEST_BOUNDS:
@@ -396,10 +402,9 @@ def answer_explorer_requests(vehicles: DataFrame, requests: DataFrame) -> DataFr
     aggregated per request with partial aggregation; requests without
     matches get a count of 0.
     """
-    v_cols = ["brand", "segment_category", "car_body_type", RANGE, SPEED, BATTERY, EFFICIENCY, ACCELERATION, CHARGING, TORQUE]
     # Both inputs feed eight join branches: materialize them once so the
     # feed is parsed once, not once per branch.
-    v = materialize(vehicles.select(*v_cols))
+    v = materialize(vehicles.select(*REQUEST_VEHICLE_COLUMNS))
     bound_cols = [b for b, _, _ in REQUEST_BOUNDS]
     r = materialize(
         requests.select(
@@ -493,6 +498,61 @@ FROM r LEFT JOIN m USING (request_id) GROUP BY r.request_id
 """)
 
 
+FILTERS = [lst for lst, _ in REQUEST_LISTS] + [bound for bound, _, _ in REQUEST_BOUNDS]
+
+
+def dead_ends_of(vehicles: DataFrame, requests: DataFrame) -> DataFrame:
+    """For requests without a match: the matches that leaving out each set filter brings.
+
+    Every such request is asked again once per filter it sets, without that filter.
+    """
+    answers = answer_explorer_requests(vehicles, requests)
+    dead = requests.join(answers.where("n_matches = 0").select("request_id"), "request_id", "left_semi")
+    lists, types = {lst for lst, _ in REQUEST_LISTS}, dict(requests.dtypes)
+    again = [
+        F.struct(
+            (F.coalesce(F.size(f) > 0, F.lit(False)) if f in lists else F.col(f).isNotNull()).alias("is_set"),
+            F.struct("request_id", F.lit(f).alias("filter")).alias("variant"),
+            *[(F.lit(None).cast(types[c]) if c == f else F.col(c)).alias(c) for c in FILTERS],
+        )
+        for f in FILTERS
+    ]
+    asked = materialize(dead.select(F.inline(F.array(*again))).where("is_set"), "relaxed-requests")
+    relaxed = answer_explorer_requests(vehicles, asked.withColumnRenamed("variant", "request_id"))
+    return relaxed.select("request_id.request_id", "request_id.filter", F.col("n_matches").alias("n_matches_without"))
+
+
+def explorer_dead_ends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved explorer requests that match nothing, and which single filter to blame."""
+    from specmart.sources.feed import read_explorer_requests
+
+    vehicles = materialize(load_vehicles(spark, data_dir).select(*REQUEST_VEHICLE_COLUMNS), "vehicles")
+    return dead_ends_of(vehicles, read_explorer_requests(spark, data_dir))
+
+
+def _dead_ends_sql() -> str:
+    fails = {
+        lst: f"(len(r.{lst}) > 0 AND NOT coalesce(list_contains(r.{lst}, v.{col}), false))" for lst, col in REQUEST_LISTS
+    }
+    fails |= {b: f"(r.{b} IS NOT NULL AND NOT coalesce(v.{col} {op} r.{b}, false))" for b, col, op in REQUEST_BOUNDS}
+    flags = ", ".join(f"CAST(coalesce({test}, false) AS INTEGER) AS {f}" for f, test in fails.items())
+    total = " + ".join(fails)
+    counts = ", ".join(f"count_if({total} = p.{f}) AS {f}" for f in fails)
+    is_set = {f: f"len(r.{f}) > 0" if f in dict(REQUEST_LISTS) else f"r.{f} IS NOT NULL" for f in fails}
+    rows = " UNION ALL ".join(
+        f"SELECT c.request_id, '{f}' AS filter, c.{f} AS n_matches_without FROM c JOIN explorer_requests r "
+        f"USING (request_id) WHERE c.n = 0 AND {is_set[f]}"
+        for f in fails
+    )
+    return with_vehicles(
+        f", p AS (SELECT r.request_id, {flags} FROM explorer_requests r, vehicles v), "
+        f"c AS (SELECT request_id, count_if({total} = 0) AS n, {counts} FROM p GROUP BY request_id) {rows}"
+    )
+
+
+EXPLORER_DEAD_ENDS_SQL = _dead_ends_sql()
+
+
 def explorer_request_hot_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each brand is chosen in saved explorer requests, against the catalogue.
 

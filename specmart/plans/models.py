@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from specmart.operators import distribution as dist
 from specmart.operators import ml
 from specmart.plans.common import load_vehicles, with_vehicles
 from specmart.schema import BATTERY, CLUSTER_FEATURES, EFFICIENCY, RANGE
+from specmart.session import materialize
 from specmart.sources.feed import read_range_requests
 
 Z_COLUMNS = [ml.z_name(f) for f in CLUSTER_FEATURES]
@@ -184,6 +186,42 @@ RANGE_REGRESSION_FIT_SQL = with_vehicles(
 )
 
 
+def suspect_ranges_of(v: DataFrame) -> DataFrame:
+    """Vehicles whose range lies beyond the box-plot fences of the range model's residuals."""
+    features = [BATTERY, EFFICIENCY]
+    v = materialize(ml.complete_cases(v, [RANGE, *features]).select("row_id", "brand", "model", RANGE, *features))
+    residuals = ml.predict(v, fit_range_model(v)).withColumn("residual", F.col(RANGE) - F.col("predicted_range_km"))
+    residuals = materialize(residuals, "residuals")
+    # Two numbers: the quartiles of all residuals.
+    found = dist.exact_quantiles(residuals.withColumn("_all", F.lit(0)), "_all", "residual", [0.25, 0.75])
+    quartile = {r.p: r.q for r in found.collect()}
+    reach = 1.5 * (quartile[0.75] - quartile[0.25])
+    side = F.when(F.col("residual") < quartile[0.25] - reach, "low").when(
+        F.col("residual") > quartile[0.75] + reach, "high"
+    )
+    return residuals.select(
+        "row_id", "brand", "model", RANGE, "predicted_range_km", "residual", side.alias("side")
+    ).where("side IS NOT NULL")
+
+
+def suspect_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles whose stated range is far from what battery and efficiency predict."""
+    return suspect_ranges_of(load_vehicles(spark, data_dir))
+
+
+SUSPECT_RANGES_SQL = with_vehicles(
+    _OLS_CTE
+    + """, p AS (SELECT row_id, brand, vehicles.model, range_km,
+         m.intercept + m.b1 * battery_capacity_kWh + m.b2 * efficiency_wh_per_km AS predicted_range_km
+       FROM vehicles, model m
+       WHERE battery_capacity_kWh IS NOT NULL AND efficiency_wh_per_km IS NOT NULL AND range_km IS NOT NULL),
+e AS (SELECT *, range_km - predicted_range_km AS residual FROM p),
+q AS (SELECT quantile_cont(residual, 0.25) AS q1, quantile_cont(residual, 0.75) AS q3 FROM e)
+SELECT e.*, CASE WHEN residual < q1 THEN 'low' ELSE 'high' END AS side FROM e, q
+WHERE residual < q1 - 1.5 * (q3 - q1) OR residual > q3 + 1.5 * (q3 - q1)"""
+)
+
+
 def range_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted range for every requested battery and efficiency pair."""
     m = fit_range_model(load_vehicles(spark, data_dir))

@@ -1,11 +1,11 @@
 """Structured Streaming jobs over the arriving feed and question log.
 
-All three jobs read arriving Parquet files with a declared schema and keep a
+All jobs read arriving Parquet files with a declared schema and keep a
 table current.  Restart safety comes from the checkpoint of each stream
 (which replays an unfinished micro-batch with the same files) together with
 sinks that are idempotent per micro-batch:
 
-* the prepared feed uses Spark's file sink, which commits each batch once;
+* the prepared feed and the tagged sheets use Spark's file sink, which commits each batch once;
 * the running brand statistics write one version of the running table per
   batch id, computed from the last version before that batch, so a replay
   rewrites the same version;
@@ -25,12 +25,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from specmart.functions.numeric import exact_figure, rounded_quotient
+from specmart.operators import ml
 from specmart.operators import questions as qa
 from specmart.operators.prepare import prepare_vehicles
 from specmart.plans import assistant as assistant_jobs
 from specmart.plans import feed as feed_jobs
 from specmart.plans import market as market_jobs
-from specmart.schema import BATTERY, EFFICIENCY, RANGE, SPEED
+from specmart.plans import models as model_jobs
+from specmart.schema import BATTERY, CLUSTER_FEATURES, EFFICIENCY, RANGE, SPEED
 from specmart.session import is_directory, materialize, raise_unless_missing, run_folder
 from specmart.sources.feed import conform_feed, feed_schema, read_spec_sheets, read_table, table_path
 
@@ -91,6 +93,36 @@ def spec_feed_stream_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/vehicles")
 
 
+# --- sheets tagged with their market segment ------------------------------------
+
+
+def start_sheet_scoring(
+    spark: SparkSession, source_dir: str, segmentation: str, out_dir: str, checkpoint_dir: str,
+    glob: str | None = None, available_now: bool = True,
+) -> StreamingQuery:
+    """Append arriving sheets with their nearest stored cluster, exactly once.
+
+    ``segmentation`` is the path of a stored model.  Sheets lacking one of its features
+    are left out.
+    """
+    model = ml.load_segmentation(spark, segmentation)
+    keep = ["row_id", *model.scaler.features]
+    scored = ml.assign(prepare_vehicles(feed_stream(spark, source_dir, glob)), model, keep=keep)
+    writer = scored.select(*keep, "cluster").writeStream.format("parquet").option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start(out_dir)
+
+
+def sheet_segments_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and store the segmentation once, then tag the feed read as a stream."""
+    root = run_folder(spark, "sheet_segments")
+    vehicles = prepare_vehicles(read_spec_sheets(spark, data_dir))
+    ml.save_segmentation(spark, ml.kmeans_repeatable(vehicles, CLUSTER_FEATURES, 4, 10)[1], f"{root}/model")
+    source, glob = table_source(spark, data_dir, "spec_sheets")
+    _run(start_sheet_scoring(spark, source, f"{root}/model", f"{root}/sheets", f"{root}/_checkpoint", glob=glob))
+    return spark.read.parquet(f"{root}/sheets")
+
+
 # --- running brand statistics --------------------------------------------------
 
 SUM_MEASURES = {"range": RANGE, "battery": BATTERY, "speed": SPEED, "efficiency": EFFICIENCY}
@@ -240,3 +272,7 @@ def question_stream_intents(spark: SparkSession, data_dir: str) -> DataFrame:
 SPEC_FEED_STREAM_PREPARE_SQL = feed_jobs.PREPARE_VEHICLES_SQL
 BRAND_STATS_STREAM_SQL = market_jobs.BRAND_STATS_SQL
 QUESTION_STREAM_INTENTS_SQL = assistant_jobs.QUESTION_INTENTS_SQL
+SHEET_SEGMENTS_STREAM_SQL = (
+    "SELECT row_id, " + ", ".join(f"v.{c}" for c in CLUSTER_FEATURES) + f", cluster FROM ({model_jobs.KMEANS_REPEATABLE_SQL}) k "
+    f"JOIN ({feed_jobs.PREPARE_VEHICLES_SQL}) v USING (row_id)"
+)

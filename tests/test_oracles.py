@@ -17,6 +17,8 @@ MODULES = [
     "specmart.plans.assistant",
     "specmart.plans.exports",
     "specmart.plans.quality",
+    "specmart.plans.captures",
+    "specmart.plans.charts",
     "specmart.streaming.feed",
 ]
 
@@ -49,7 +51,11 @@ ODD_JOBS = [
     ("specmart.plans.distributions", "box_stats_hazen"),
     ("specmart.plans.distributions", "histogram_panel"),
     ("specmart.plans.explore", "explorer_requests_batch"),
+    ("specmart.plans.explore", "explorer_dead_ends"),
     ("specmart.plans.assistant", "question_intents"),
+    ("specmart.plans.assistant", "question_answer_vehicles"),
+    ("specmart.plans.captures", "recapture_changes"),
+    ("specmart.plans.captures", "market_trend_monthly"),
     ("specmart.plans.exports", "catalogue_upsert_latest"),
 ]
 

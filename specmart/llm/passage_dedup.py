@@ -29,6 +29,8 @@ from specmart.session import materialize, temporary_stages
 SEED_WORDS = 8
 WINDOW = 20
 LEAST_WORDS = 50
+# A seed is common when it makes up more than one in so many of all seeds.
+COMMON_SEEDS = 1000
 SEED_VALUE = 8.0
 GAP_COST = 0.15
 # Words on either side of a chain that its ends may extend over.
@@ -184,13 +186,20 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
 def _passages(docs: DataFrame, least_words: int) -> DataFrame:
     seeds = materialize(document_seeds(docs), "seeds")
     first = seeds.groupBy("seed").agg(
-        F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last")
+        F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n")
     )
     first = first.where("last > first.doc_id").select(
-        "seed", F.col("first.doc_id").alias("source_id"), F.col("first.place").alias("source")
+        "seed", "n", F.col("first.doc_id").alias("source_id"), F.col("first.place").alias("source")
     )
+    first = materialize(first, "seed-sources")
+    # A seed of a very common passage would meet all its matches in one task.  At most
+    # ``COMMON_SEEDS`` seeds can be this common, so they are broadcast instead.
+    is_common = F.col("n") * COMMON_SEEDS > seeds.count()
+    common = F.broadcast(first.where(is_common).drop("n"))
+    rest = seeds.join(common.select("seed"), "seed", "left_anti").join(first.where(~is_common).drop("n"), "seed")
     matches = (
-        seeds.join(first, "seed")
+        seeds.join(common, "seed")
+        .unionByName(rest)
         .where("doc_id <> source_id")
         .groupBy("doc_id", "source_id")
         .agg(

@@ -162,15 +162,24 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1
 
 
-def labelled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    labels = read_table(spark, data_dir, "labels").where("quality is not null").select("doc_id", "quality")
-    return read_documents(spark, data_dir).join(labels, "doc_id")
+def labelled_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The labelled documents that `fit_quality` uses: ``doc_id, text, quality``.
+
+    They are chosen by id alone, so that texts are never shuffled to meet their labels.
+    """
+    known = docs.select("doc_id").join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id")
+    good, bad = [
+        known.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS) for q in (1, 0)
+    ]
+    # At most ``LABELLED_ROWS`` ids of each label, so they are broadcast.
+    return docs.select("doc_id", "text").join(F.broadcast(good.unionByName(bad).distinct()), "doc_id")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality scores of the whole corpus, learned from rows outside the held-out third."""
-    model = fit_quality(labelled_documents(spark, data_dir).where(~held_out()))
-    scored = score_quality(read_documents(spark, data_dir), model)
+    docs = read_documents(spark, data_dir)
+    labels = read_table(spark, data_dir, "labels").where(~held_out())
+    scored = score_quality(docs, fit_quality(labelled_sample(docs, labels)))
     return scored.select(
         "doc_id",
         held_out().alias("held_out"),

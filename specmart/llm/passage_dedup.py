@@ -7,6 +7,10 @@ documents share a passage.  Per pair of documents, matches in the same order are
 with gap costs through a Fenwick tree.  Chains are then aligned word by word, over small
 edits and out to the passage's real ends.
 
+The first document with a seed may hold only a short piece of a passage.  So what the
+seeds leave is looked up by whole sequences of ``least_words`` words: each that an earlier
+document holds lies in the passages found.
+
 Defined results: words are separated by ASCII white space, A-Z count as a-z; the first
 document (smallest ``doc_id``) with a passage keeps it; passages under ``least_words``
 words are ignored; null, empty and short texts have none.
@@ -15,7 +19,8 @@ words are ignored; null, empty and short texts have none.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -41,25 +46,53 @@ EQUAL_AFTER = 3
 # The smallest edit is stepped over; among equals, the one most alike in both texts.
 _STEPS = np.arange(LARGEST_EDIT + 1)
 EDIT_COST = 16 * (_STEPS[:, None] + _STEPS) + np.abs(_STEPS[:, None] - _STEPS)
+CHAINS = "doc_id long, source_id long, places array<int>, sources array<int>"
 
 
-def seeds_of(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and places of the sampled word sequences."""
+def sequence_hashes(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of the sequences of ``length`` words at these places."""
+    value = np.zeros(len(starts), np.uint64)
+    for i in range(length):
+        value = value * np.uint64(0x9E3779B97F4A7C15) + words[starts + i]
+    value = (value ^ value >> np.uint64(32)) * np.uint64(0xFF51AFD7ED558CCD)
+    return value ^ value >> np.uint64(32)
+
+
+def window_seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all sequences of ``SEED_WORDS`` words, and each window's seed among them."""
     n = len(words) - SEED_WORDS + 1
     if n < 1:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    value = np.zeros(n, np.uint64)
-    for i in range(SEED_WORDS):
-        value = value * np.uint64(0x9E3779B97F4A7C15) + words[i : i + n]
-    value = (value ^ value >> np.uint64(32)) * np.uint64(0xFF51AFD7ED558CCD)
-    value ^= value >> np.uint64(32)
-    width = min(WINDOW, n)
-    windows = np.lib.stride_tricks.sliding_window_view(value, width)
-    places = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+    value = sequence_hashes(words, np.arange(n), SEED_WORDS)
+    windows = np.lib.stride_tricks.sliding_window_view(value, min(WINDOW, n))
+    return value, windows.argmin(axis=1) + np.arange(len(windows))
+
+
+def seeds_of(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and places of the sampled word sequences."""
+    value, chosen = window_seeds(words)
+    places = np.unique(chosen)
     return value[places], places
 
 
-def document_seeds(docs: DataFrame) -> DataFrame:
+def long_sequences_of(words: np.ndarray, repeated: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and places of the sequences of ``least_words`` words that may be repeated.
+
+    Texts that share a sequence share the seeds of all windows inside it, so only those
+    are kept whose seeds are all in the table ``repeated``.
+    """
+    starts = np.arange(max(0, len(words) - least_words + 1))
+    inside = least_words - SEED_WORDS - WINDOW + 2
+    if inside > 0 and len(starts):
+        value, chosen = window_seeds(words)
+        known = np.concatenate([[0], np.cumsum(in_table(repeated, value[chosen]))])
+        starts = starts[known[starts + inside] - known[starts] == inside]
+    return sequence_hashes(words, starts, least_words), starts
+
+
+def document_seeds(
+    docs: DataFrame, sample: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]] = seeds_of
+) -> DataFrame:
     """``seed, doc_id, place`` of every whole text."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -67,7 +100,7 @@ def document_seeds(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.iloc[at : at + 1000]
-                found = [seeds_of(_word_hashes(text, hashes)) for text in part.text]
+                found = [sample(_word_hashes(text, hashes)) for text in part.text]
                 yield pd.DataFrame(
                     {
                         "seed": np.concatenate([s for s, _ in found]).view(np.int64),
@@ -183,24 +216,32 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
         return keep(_passages(docs, least_words))
 
 
-def _passages(docs: DataFrame, least_words: int) -> DataFrame:
-    seeds = materialize(document_seeds(docs), "seeds")
+def _sources(seeds: DataFrame) -> DataFrame:
+    """``seed, n, source_id, source``: the first place of each seed of several documents."""
     first = seeds.groupBy("seed").agg(
         F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n")
     )
     first = first.where("last > first.doc_id").select(
         "seed", "n", F.col("first.doc_id").alias("source_id"), F.col("first.place").alias("source")
     )
-    first = materialize(first, "seed-sources")
+    return materialize(first, "seed-sources")
+
+
+def _matches(seeds: DataFrame, first: DataFrame) -> DataFrame:
+    """``seeds`` that an earlier document holds, with their first place."""
     # A seed of a very common passage would meet all its matches in one task.  At most
     # ``COMMON_SEEDS`` seeds can be this common, so they are broadcast instead.
     is_common = F.col("n") * COMMON_SEEDS > seeds.count()
     common = F.broadcast(first.where(is_common).drop("n"))
     rest = seeds.join(common.select("seed"), "seed", "left_anti").join(first.where(~is_common).drop("n"), "seed")
+    return seeds.join(common, "seed").unionByName(rest).where("doc_id <> source_id")
+
+
+def _passages(docs: DataFrame, least_words: int) -> DataFrame:
+    seeds = materialize(document_seeds(docs), "seeds")
+    first = _sources(seeds)
     matches = (
-        seeds.join(common, "seed")
-        .unionByName(rest)
-        .where("doc_id <> source_id")
+        _matches(seeds, first)
         .groupBy("doc_id", "source_id")
         .agg(
             F.sort_array(F.collect_list(F.struct("place", "source"))).alias("m"),
@@ -219,9 +260,68 @@ def _passages(docs: DataFrame, least_words: int) -> DataFrame:
                     rows.append((doc_id, source_id, places[members], sources[members]))
             yield pd.DataFrame(rows, columns=["doc_id", "source_id", "places", "sources"])
 
-    chained = materialize(
-        matches.mapInPandas(chain, "doc_id long, source_id long, places array<int>, sources array<int>"), "chains"
+    found = materialize(_aligned(docs, matches.mapInPandas(chain, CHAINS), least_words), "chained-passages")
+    left = _left_sequences(docs, bit_table(first, "seed"), found, least_words)
+    # Sequences of one passage may each lead to the whole of it.
+    more = _aligned(docs, left, least_words).dropDuplicates(["doc_id", "first_word", "end_word", "source_doc_id"])
+    return found.unionByName(more)
+
+
+def _left_sequences(docs: DataFrame, repeated: np.ndarray, found: DataFrame, least_words: int) -> DataFrame:
+    """Chains for the words of repeated long sequences that no passage in ``found`` holds."""
+    sample = partial(long_sequences_of, repeated=repeated, least_words=least_words)
+    sequences = materialize(document_seeds(docs, sample), "long-sequences")
+    matches = (
+        _matches(sequences, _sources(sequences))
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "source_id", "source"))).alias("m"))
+    )
+    spans = found.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "end_word")).alias("s"))
+    matches = matches.join(spans, "doc_id", "left").select(
+        "doc_id", "m.place", "m.source_id", "m.source", F.col("s.first_word").alias("starts"), F.col("s.end_word").alias("ends")
     )
+
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for doc_id, places, source_ids, sources, starts, ends in batch.itertuples(index=False):
+                spans = [] if starts is None else list(zip(starts.tolist(), ends.tolist()))
+                for i, length in uncovered_runs(places, source_ids, sources, spans, least_words):
+                    reach = np.array([0, length - min(SEED_WORDS, length)], np.int32)
+                    rows.append((doc_id, source_ids[i], places[i] + reach, sources[i] + reach))
+            yield pd.DataFrame(rows, columns=["doc_id", "source_id", "places", "sources"])
+
+    return matches.mapInPandas(choose, CHAINS)
+
+
+def uncovered_runs(
+    places: np.ndarray, source_ids: np.ndarray, sources: np.ndarray, spans: list[tuple[int, int]], least_words: int
+) -> list[tuple[int, int]]:
+    """Few matches of long sequences that cover all words of theirs outside ``spans``.
+
+    ``places`` rise.  Returns each match's index and how many words agree from there.
+    """
+    missing = np.zeros(int(places[-1]) + least_words + 1, np.int32)
+    np.add.at(missing, places, 1)
+    np.add.at(missing, places + least_words, -1)
+    missing = np.cumsum(missing) > 0
+    for start, end in spans:
+        missing[start:end] = False
+    # Matches that continue each other agree up to the end of the last.
+    parted = (np.diff(places) != 1) | (np.diff(sources) != 1) | (np.diff(source_ids) != 0)
+    last = np.append(np.flatnonzero(parted), len(places) - 1)
+    out, done = [], 0
+    for word in np.flatnonzero(missing).tolist():
+        if word >= done:
+            i = int(np.searchsorted(places, word, "right")) - 1
+            done = int(places[last[np.searchsorted(last, i)]]) + least_words
+            out.append((i, done - int(places[i])))
+    return out
+
+
+def _aligned(docs: DataFrame, chained: DataFrame, least_words: int) -> DataFrame:
+    """Passages around chains, aligned word by word."""
+    chained = materialize(chained, "chains")
     table = bit_table(chained.select(F.explode(F.array("doc_id", "source_id")).alias("id")), "id")
 
     def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

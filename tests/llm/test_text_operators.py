@@ -16,7 +16,7 @@ from specmart.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, encode_texts, token_di
 from specmart.llm.common import tokenizer_file
 from specmart.llm.compression_quality import fit_quality, score_quality
 from specmart.llm.license_scan import TemplateAutomaton, scan_licenses
-from specmart.llm.passage_dedup import remove_repeated_passages, repeated_passages
+from specmart.llm.passage_dedup import remove_repeated_passages, repeated_passages, uncovered_runs
 from specmart.llm.personal_data import find_personal_data
 from specmart.llm.secret_ledger import redact, scan_into_ledger, scan_versions
 from specmart.llm.sequence_packing import pack_documents, plan_sequences
@@ -117,6 +117,25 @@ def test_passages_are_found_through_edits_and_cut(spark):
     assert abs(len(kept[1].split()) - 200) <= 2
 
 
+def test_passage_whose_parts_occur_earlier_elsewhere(spark):
+    texts = []
+    for seed in range(1000, 3000, 100):
+        # Each line alone is too short to be a passage; together they are one.
+        lines = [prose(seed + i, 26) for i in range(2)]
+        for i, part in enumerate([*lines, " ".join(lines), " ".join(lines)]):
+            texts.append(f"{prose(seed + 10 + i, 60)} {part} {prose(seed + 20 + i, 60)}")
+    found = repeated_passages(docs(spark, texts)).collect()
+    assert sorted((r.doc_id, r.source_doc_id) for r in found) == [(i + 3, i + 2) for i in range(0, len(texts), 4)]
+    assert all(r.first_word <= 60 and r.end_word >= 112 for r in found)
+
+
+def test_long_sequences_left_by_other_passages():
+    places, sources = np.array([0, 1, 2, 30, 31, 90]), np.array([5, 6, 7, 0, 1, 8])
+    source_ids = np.array([1, 1, 1, 2, 2, 1])
+    assert uncovered_runs(places, source_ids, sources, [(0, 140)], 50) == []
+    assert uncovered_runs(places, source_ids, sources, [], 50) == [(0, 52), (4, 50), (5, 50)]
+
+
 def test_license_phrases_and_templates(spark):
     notice = (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "

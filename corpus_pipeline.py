@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specmart.llm.common import text_or_empty, tokenizer_file
-from specmart.llm.compression_quality import fit_quality, score_quality
+from specmart.llm.compression_quality import LEAST_GOOD, fit_quality, score_quality
 from specmart.llm.passage_dedup import remove_repeated_passages
 from specmart.llm.secret_ledger import redact
 from specmart.llm.sequence_packing import pack_documents
@@ -19,9 +19,6 @@ from specmart.llm.shingle_join import similar_groups
 from specmart.session import materialize
 from specmart.sources.feed import read_table
 
-# Documents scored lower are rejected.  Below even odds, so that a clean document in
-# doubt stays.
-LEAST_QUALITY = 0.2
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 
@@ -31,11 +28,11 @@ def _with_length(docs: DataFrame) -> DataFrame:
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that compress like text labelled as bad."""
+    """Drop the documents that the classifier predicts to be bad."""
     labels = read_table(spark, data_dir, "labels").where("quality is not null").select("doc_id", "quality")
     labelled = docs.select("doc_id", text_or_empty("text").alias("text")).join(labels, "doc_id")
     scored = score_quality(docs, fit_quality(labelled))
-    return scored.where(F.col("quality_score") >= LEAST_QUALITY).drop("quality_score")
+    return scored.where(F.col("quality_score") >= LEAST_GOOD).drop("quality_score")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -30,6 +30,8 @@ from specmart.sources.feed import read_table
 BLOCK_BYTES = 512
 DICTIONARY_BYTES = 32_768
 LEVEL = 3
+# Texts scored lower are predicted bad.
+LEAST_GOOD = 0.5
 # Labelled rows that the model is fitted on, per label, and the characters read of
 # each: the bound of what the driver holds.  Scoring always reads whole texts.
 LABELLED_ROWS = 1_500
@@ -184,5 +186,5 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         held_out().alias("held_out"),
         F.col("quality_score").alias("score"),
-        (F.col("quality_score") >= 0.5).cast("int").alias("predicted"),
+        (F.col("quality_score") >= LEAST_GOOD).cast("int").alias("predicted"),
     )

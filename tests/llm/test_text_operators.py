@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from specmart.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, encode_texts, token_digests
 from specmart.llm.common import tokenizer_file
 from specmart.llm.compression_quality import fit_quality, score_quality
@@ -181,6 +182,15 @@ def test_ledger_scans_only_new_contents(spark, tmp_path):
     assert clean == {0: "[assign]", 1: "nothing", 2: "[assign]", 3: None, 9: "[access]"}
 
 
+def test_pipeline_drops_what_the_classifier_rejects(spark, monkeypatch):
+    labels = spark.createDataFrame([(0, 1)], "doc_id long, quality int")
+    monkeypatch.setattr(corpus_pipeline, "read_table", lambda *_: labels)
+    monkeypatch.setattr(corpus_pipeline, "fit_quality", lambda _: None)
+    monkeypatch.setattr(corpus_pipeline, "score_quality", lambda d, _: d.withColumn("quality_score", d.doc_id / 10))
+    kept = corpus_pipeline.keep_good_quality(spark, docs(spark, ["text"] * 10), "").collect()
+    assert sorted(r.doc_id for r in kept) == [5, 6, 7, 8, 9]
+
+
 def test_quality_on_held_out_rows(spark):
     good = [prose(i, 150) + "." for i in range(80)]
     bad = [" ".join(f"{w.upper()}!!" for w in prose(i + 500, 150).split()) for i in range(80)]

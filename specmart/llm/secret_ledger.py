@@ -12,6 +12,8 @@ once and reported for every document; a changed rule is scanned again everywhere
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,11 +28,21 @@ BASE_RULES = {
     "access": r"AKIA[A-Z0-9]{16,}+",
     "hex": r"(?<![0-9a-f])[0-9a-f]{24,}+",
 }
+# A private key reaches from its first line to its last.  Without a last line it ends with
+# its headers and long base64 words, and the shorter line that may follow them.
+_KEY_LINE = r"[A-Z0-9 ]{0,30}PRIVATE KEY(?: BLOCK)?-----"
+_TO_LAST_LINE = rf"[^-]*+(?:-{{1,4}}+[^-]++)*+-----END {_KEY_LINE}"
+_BREAKS = r"(?:\s|\\[nr])"
+_KEY_WORDS = (
+    rf"(?:{_BREAKS}++(?:Proc-Type|DEK-Info|Version|Comment):[^\r\n\\]*+)*+"
+    rf"(?:{_BREAKS}++[A-Za-z0-9+/=]{{16,}}+)*+"
+    r"(?:(?:\r?\n|\\n)[\x20\t]*+[A-Za-z0-9+/=]++(?=[\x20\t]*+(?:[\r\n\\\"']|$)))?+"
+)
 # Formats that name their issuer or content.
 ISSUED_RULES = {
     "repository_token": r"(?<![A-Za-z0-9])gh[pousr]_[A-Za-z0-9]{36,}+",
     "signed_token": r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]++",
-    "private_key": r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----",
+    "private_key": rf"-----BEGIN {_KEY_LINE}(?:{_TO_LAST_LINE}|{_KEY_WORDS})",
 }
 RULES = BASE_RULES | ISSUED_RULES
 # The assigned value is what follows name, sign and quote.
@@ -86,9 +98,13 @@ def scan_versions(versions: DataFrame, ledger: DataFrame | None = None) -> tuple
     # Repeated ids may hold other texts; the address says which one is meant.
     texts = versions.join(due, "doc_id").where(F.sha2("text", 256) == F.col("blob")).dropDuplicates(["blob"])
     new = materialize(scan_blobs(texts), "scanned-contents")
-    known = ledger.unionByName(new).where(F.size("findings") > 0)
+    # Findings of a rule's former versions no longer count.
+    by_current = lambda f: reduce(
+        or_, ((f["kind"] == kind) & F.array_contains("rules", rule_version(kind)) for kind in RULES)
+    )
+    known = ledger.unionByName(new).withColumn("findings", F.filter("findings", by_current)).where(F.size("findings") > 0)
     # A content has at most one row per run that added a rule version.
-    live = F.filter(F.flatten(F.collect_list("findings")), lambda f: f["kind"].isin(*RULES))
+    live = F.flatten(F.collect_list("findings"))
     findings = known.groupBy("blob").agg(F.array_sort(F.array_distinct(live)).alias("findings"))
     nothing = F.array().cast("array<struct<start:int,place:int,kind:string,end:int>>")
     found = paths.join(findings, "blob", "left").select(

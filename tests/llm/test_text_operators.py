@@ -19,7 +19,7 @@ from specmart.llm.compression_quality import fit_quality, score_quality
 from specmart.llm.license_scan import TemplateAutomaton, scan_licenses
 from specmart.llm.passage_dedup import remove_repeated_passages, repeated_passages, uncovered_runs
 from specmart.llm.personal_data import find_personal_data
-from specmart.llm.secret_ledger import redact, scan_into_ledger, scan_versions
+from specmart.llm.secret_ledger import RULES, redact, scan_into_ledger, scan_versions
 from specmart.llm.sequence_packing import pack_documents, plan_sequences
 from specmart.llm.shingle_join import similar_groups
 from specmart.llm.spot_signatures import compare_with_edits
@@ -182,6 +182,35 @@ def test_ledger_scans_only_new_contents(spark, tmp_path):
     assert clean == {0: "[assign]", 1: "nothing", 2: "[assign]", 3: None, 9: "[access]"}
 
 
+def test_no_key_material_is_left(spark):
+    # Made-up keys.
+    lines = [hashlib.sha512(bytes([i])).hexdigest()[:64].replace("0", "+").replace("a", "Q") for i in range(5)] + ["Zk9+x3A="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    headers = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B", ""]
+    texts = [
+        "\n".join(["before", begin, *lines, end, "after it"]),
+        "\r\n".join(["before", begin, *headers, *lines, end, "after it"]),
+        "\n".join(["before", begin, *headers, *lines, "after it"]),
+        "\\n".join(["before", begin, *lines, end, "after it"]),
+        " ".join(["before", begin, *lines, end, "after it"]),
+        "\n".join(["before", begin.replace("RSA", "PGP").replace("KEY", "KEY BLOCK"), "", *lines, "after it"]),
+        f"before {begin} after it",
+        "\n".join(["before", begin, *lines * 4000, end, "after it"]),
+    ]
+    for row in redact(docs(spark, texts)).collect():
+        assert re.fullmatch(r"before(\s|\\n)+\[private_key\](\s|\\n)+after it", row.text), row.doc_id
+
+
+def test_findings_of_a_former_rule_do_not_count(spark, monkeypatch):
+    # A made-up access key.
+    table = docs(spark, ["AKIA" + "X" * 20])
+    monkeypatch.setitem(RULES, "access", "AKIA[A-Z0-9]{16}")
+    _, ledger = scan_versions(table)
+    monkeypatch.undo()
+    found, _ = scan_versions(table, ledger)
+    assert [(f.kind, f.start, f.end) for f in found.first().findings] == [("access", 0, 24)]
+
+
 def test_pipeline_drops_what_the_classifier_rejects(spark, monkeypatch):
     labels = spark.createDataFrame([(0, 1)], "doc_id long, quality int")
     monkeypatch.setattr(corpus_pipeline, "read_table", lambda *_: labels)

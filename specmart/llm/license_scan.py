@@ -30,7 +30,8 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# Public license notices with their optional and replaceable parts marked.
+# Public license notices with their optional and replaceable parts marked; a license
+# with several usual notices has a template for each.
 TEMPLATES = {
     "mit": """permission is hereby granted free of charge to any person obtaining a copy of
         this software and associated documentation files [[the software]] to deal in the software
@@ -38,17 +39,25 @@ TEMPLATES = {
         publish distribute sublicense and or sell copies of the software""",
     "apache-2": """licensed under the apache license version 2 0 [[the license]]
         [[you may not use this file except in compliance with the license]]""",
-    "isc": """permission to use copy modify and or distribute this software for any purpose with or
+    "isc": """permission to use copy modify and [[or]] distribute this software for any purpose with or
         without fee is hereby granted [[provided that the above copyright notice and this permission
         notice appear in all copies]]""",
     "bsd": """redistribution and use in source and binary forms with or without modification are
         permitted provided that the following conditions are met""",
-    "gpl-3": """licensed under the [[terms of the]] gnu general public license [[as published by the
+    "gpl-3": (
+        """licensed under the [[terms of the]] gnu general public license [[as published by the
         free software foundation]] [[either]] version 3""",
-    "gpl-2": """licensed under the [[terms of the]] gnu general public license [[as published by the
+        """redistribute it and or modify it under the terms of the gnu general public license
+        [[as published by the free software foundation]] [[either]] version 3""",
+    ),
+    "gpl-2": (
+        """licensed under the [[terms of the]] gnu general public license [[as published by the
         free software foundation]] [[either]] version 2""",
+        """redistribute it and or modify it under the terms of the gnu general public license
+        [[as published by the free software foundation]] [[either]] version 2""",
+    ),
     "mpl-2": """this source code form is subject to the terms of the mozilla public license v 2 0""",
-    "cc-by": """licensed under a creative commons attribution {{1}} international license""",
+    "cc-by": """licensed under a creative commons attribution {{2}} international license""",
     "all-rights-reserved": """copyright [[c]] {{6}} all rights reserved""",
 }
 
@@ -116,8 +125,9 @@ class TemplateAutomaton:
 
 
 @cache
-def automata() -> dict[str, TemplateAutomaton]:
-    return {label: TemplateAutomaton(template) for label, template in TEMPLATES.items()}
+def automata() -> dict[str, list[TemplateAutomaton]]:
+    each = {label: (t,) if isinstance(t, str) else t for label, t in TEMPLATES.items()}
+    return {label: [TemplateAutomaton(template) for template in templates] for label, templates in each.items()}
 
 
 def normal_words(text: str) -> tuple[bytes, int]:
@@ -141,7 +151,7 @@ def scan_text(text: str) -> tuple:
     places = {phrase: _places(joined, phrase) for phrase in PHRASES}
     starts = [at for found in places.values() for at in found]
     base = {PHRASES[phrase] for phrase, found in places.items() if found}
-    matched = {label for label, automaton in automata().items() if automaton.accepts(joined)}
+    matched = {label for label, each in automata().items() if any(a.accepts(joined) for a in each)}
     word_at = lambda place: joined.count(b" ", 0, place)
     labels = base | matched
     # A full template match is certain; a phrase alone may quote a license.

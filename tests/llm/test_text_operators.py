@@ -16,7 +16,7 @@ import corpus_pipeline
 from specmart.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, encode_texts, token_digests
 from specmart.llm.common import tokenizer_file
 from specmart.llm.compression_quality import fit_quality, score_quality
-from specmart.llm.license_scan import TemplateAutomaton, scan_licenses
+from specmart.llm.license_scan import TEMPLATES, TemplateAutomaton, scan_licenses, scan_text
 from specmart.llm.passage_dedup import remove_repeated_passages, repeated_passages, uncovered_runs
 from specmart.llm.personal_data import find_personal_data
 from specmart.llm.secret_ledger import RULES, redact, scan_into_ledger, scan_versions
@@ -153,6 +153,36 @@ def test_license_phrases_and_templates(spark):
     assert accepted == [True, True, True, False, False]
 
 
+NOTICES = {
+    "apache-2": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+    "compliance with the License.",
+    "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+    "that the following conditions are met:",
+    "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "gpl-2": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+    "General Public License as published by the Free Software Foundation; either version 2 of the License, or (at "
+    "your option) any later version.",
+    "gpl-3": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+    "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
+    "your option) any later version.",
+    "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+    "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+    'associated documentation files (the "Software"), to deal in the Software without restriction, including without '
+    "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
+    "Software, and to permit persons to whom the Software is furnished to do so",
+    "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "all-rights-reserved": "Copyright (c) 2020, The Example Authors. All rights reserved.",
+}
+
+
+def test_every_template_finds_its_published_notice():
+    assert set(NOTICES) == set(TEMPLATES)
+    assert {label: scan_text(notice)[5] for label, notice in NOTICES.items()} == {
+        label: label for label in NOTICES
+    }
+
+
 def test_personal_data_seeds_and_contexts(spark):
     # Made-up addresses and numbers.
     texts = [f"contact: user{i}@mail.example.com and 4465758382889437 or 10.0.{i}.255" for i in range(8)]

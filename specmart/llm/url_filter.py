@@ -25,8 +25,10 @@ from specmart.sources.feed import read_table
 
 # Characters of context that the models look back on.
 ORDER = 4
-# Characters that the lowest order spreads its rest over.
+# Characters that the lowest order falls back on, all alike.
 ALPHABET = 64
+# Observations that a lower order's estimate weighs as much as.
+PRIOR = 8
 # One host in this many is kept out of the models to calibrate the threshold.
 CALIBRATION_SHARE = 4
 START, END = "\x02", "\x03"
@@ -91,8 +93,8 @@ def _grams(shapes: DataFrame) -> DataFrame:
 def _log_ratios(counts: DataFrame) -> DataFrame:
     """``gram, ratio``: log-likelihood under wanted less that under unwanted addresses.
 
-    Each order adds what its context saw to the next lower order's estimate, weighted
-    by how many different characters followed the context (Witten-Bell smoothing).
+    Each order adds what followed its context to the next lower order's estimate, which
+    weighs like ``PRIOR`` observations, so that rare contexts lean on shorter ones.
     """
     kinds = ["wanted", "unwanted"]
     lower = None
@@ -102,23 +104,15 @@ def _log_ratios(counts: DataFrame) -> DataFrame:
             .agg(*[F.sum(k).alias(k) for k in kinds])
             .withColumn("context", F.substring("gram", 1, order))
         )
-        seen = level.groupBy("context").agg(
-            *[F.sum(k).alias(f"{k}_seen") for k in kinds], *[F.count_if(F.col(k) > 0).alias(f"{k}_kinds") for k in kinds]
-        )
+        seen = level.groupBy("context").agg(*[F.sum(k).alias(f"{k}_seen") for k in kinds])
         level = level.join(seen, "context")
         if lower is None:
             rest = {k: F.lit(1.0 / ALPHABET) for k in kinds}
         else:
             level = level.withColumn("tail", F.substring("gram", 2, order)).join(lower, "tail")
             rest = {k: F.col(f"{k}_p") for k in kinds}
-        estimate = {
-            k: F.when(F.col(f"{k}_seen") == 0, rest[k]).otherwise(
-                (F.col(k) + F.col(f"{k}_kinds") * rest[k]) / (F.col(f"{k}_seen") + F.col(f"{k}_kinds"))
-            )
-            for k in kinds
-        }
-        probabilities = [estimate[k].alias(f"{k}_p") for k in kinds]
-        lower = level.select(F.col("gram").alias("tail"), *probabilities)
+        estimates = [((F.col(k) + PRIOR * rest[k]) / (F.col(f"{k}_seen") + PRIOR)).alias(f"{k}_p") for k in kinds]
+        lower = level.select(F.col("gram").alias("tail"), *estimates)
     return lower.select(F.col("tail").alias("gram"), F.log(F.col("wanted_p") / F.col("unwanted_p")).alias("ratio"))
 
 

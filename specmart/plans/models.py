@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from specmart.operators import catalogue as cat
 from specmart.operators import distribution as dist
 from specmart.operators import ml
+from specmart.operators.neighbours import nearest_of_other_groups
 from specmart.plans.common import load_vehicles, with_vehicles
+from specmart.plans.exports import CATALOGUE_UPSERT_LATEST_SQL
 from specmart.schema import BATTERY, CLUSTER_FEATURES, EFFICIENCY, RANGE
 from specmart.session import materialize
 from specmart.sources.feed import read_range_requests
@@ -256,3 +259,46 @@ SELECT g.i, g.j, g.battery_capacity_kWh, g.efficiency_wh_per_km,
        model.intercept + model.b1 * g.battery_capacity_kWh + model.b2 * g.efficiency_wh_per_km AS predicted_range_km
 FROM g, model"""
 )
+
+
+# Alternatives that a model is given.
+ALTERNATIVES = 5
+
+
+def alternatives_of(vehicles: DataFrame, k: int = ALTERNATIVES) -> DataFrame:
+    """For every current model, the ``k`` models of other brands that are most like it.
+
+    Likeness is the distance in standardized range, speed, battery and efficiency, and
+    each answer is exact: no pair of models is compared that can't be close.
+    """
+    columns = ["row_id", "brand", "model", "scraped_at", *CLUSTER_FEATURES]
+    current = cat.latest_per_key(cat.with_keys(vehicles.select(*columns)), columns)
+    current = materialize(ml.complete_cases(current, CLUSTER_FEATURES), "current-models")
+    names = current.select(F.col("row_id").alias("alt_row_id"), F.col("brand").alias("alt_brand"), F.col("model").alias("alt_model"))
+    if current.isEmpty():
+        near = current.select("row_id", F.lit(1).alias("rank"), F.col("row_id").alias("alt_row_id"), F.lit(0.0).alias("distance"))
+    else:
+        z = ml.standardize(current, ml.fit_scaler(current, CLUSTER_FEATURES), keep=["row_id", "brand_key"])
+        items = z.withColumnsRenamed({"row_id": "id", "brand_key": "group"})
+        near = nearest_of_other_groups(items, Z_COLUMNS, k).withColumnsRenamed({"id": "row_id", "near_id": "alt_row_id"})
+    return near.join(names, "alt_row_id").select("row_id", "rank", "alt_row_id", "alt_brand", "alt_model", "distance")
+
+
+def model_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most similar models of other brands, for every current model."""
+    return alternatives_of(load_vehicles(spark, data_dir))
+
+
+# Compares all pairs of models, so it suits small tables only.
+MODEL_ALTERNATIVES_SQL = (
+    "WITH vehicles AS (SELECT * FROM ("
+    + CATALOGUE_UPSERT_LATEST_SQL
+    + "))"
+    + _z_sql().replace("SELECT row_id,", "SELECT row_id, brand_key, brand, model,")
+    + ", near AS (SELECT a.row_id, unnest(arg_min(p, p, 5)) AS p, generate_subscripts(arg_min(p, p, 5), 1) AS rank FROM ("
+    + "SELECT a.row_id, {'distance': round(sqrt("
+    + " + ".join(f"(a.{c} - b.{c}) * (a.{c} - b.{c})" for c in Z_COLUMNS)
+    + "), 6), 'id': b.row_id} AS p FROM z a JOIN z b ON a.brand_key <> b.brand_key) a GROUP BY a.row_id)"
+    + " SELECT near.row_id, CAST(rank AS INTEGER) AS rank, p.id AS alt_row_id, z.brand AS alt_brand,"
+    + " z.model AS alt_model, p.distance FROM near JOIN z ON z.row_id = p.id"
+)

@@ -57,6 +57,7 @@ ODD_JOBS = [
     ("specmart.plans.captures", "recapture_changes"),
     ("specmart.plans.captures", "market_trend_monthly"),
     ("specmart.plans.exports", "catalogue_upsert_latest"),
+    ("specmart.plans.models", "model_alternatives"),
 ]
 
 

@@ -29,7 +29,8 @@ CELL_WIDTHS = {
 def cell_start(column: str, width: float) -> Column:
     """The largest whole multiple of ``width`` that is not above the value, however large that is."""
     rest = F.col(column) % F.lit(width)
-    return F.col(column) - rest - F.when(rest < 0, F.lit(width)).otherwise(F.lit(0.0))
+    # Adding zero makes -0.0 and 0.0 one cell.
+    return F.col(column) - rest - F.when(rest < 0, F.lit(width)).otherwise(F.lit(0.0)) + F.lit(0.0)
 
 
 def scatter_density_of(v: DataFrame, widths: dict[str, float] = CELL_WIDTHS) -> DataFrame:
@@ -51,8 +52,8 @@ def scatter_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SCATTER_DENSITY_SQL = with_vehicles(
     " UNION ALL ".join(
-        f"SELECT '{chart}' AS chart, floor({x} / {CELL_WIDTHS[x]}) * {CELL_WIDTHS[x]}::DOUBLE AS x_start, "
-        f"floor({y} / {CELL_WIDTHS[y]}) * {CELL_WIDTHS[y]}::DOUBLE AS y_start, count(*) AS n "
+        f"SELECT '{chart}' AS chart, floor({x} / {CELL_WIDTHS[x]}) * {CELL_WIDTHS[x]}::DOUBLE + 0.0 AS x_start, "
+        f"floor({y} / {CELL_WIDTHS[y]}) * {CELL_WIDTHS[y]}::DOUBLE + 0.0 AS y_start, count(*) AS n "
         f"FROM vehicles WHERE {x} IS NOT NULL AND {y} IS NOT NULL GROUP BY ALL"
         for chart, (x, y) in SCATTER_CHARTS.items()
     )

@@ -17,6 +17,7 @@ from specmart.operators import distribution as dist
 from specmart.operators import ml
 from specmart.operators import rank
 from specmart.plans import explore, feed, market
+from specmart.plans.charts import cell_start
 from specmart.plans.common import load_vehicles
 from specmart.plans.exports import export_filtered_to
 from specmart.schema import ACCELERATION, BATTERY, CHARGING, CLUSTER_FEATURES, EFFICIENCY, RANGE, SPEED, TORQUE
@@ -60,7 +61,7 @@ def _same(cols: list[str]) -> dict[str, str]:
 
 def point_density(df: DataFrame, x: str, y: str, widths: dict[str, float]) -> DataFrame:
     """Points of a scatter chart as counts per cell of the given widths."""
-    cells = [(F.floor(F.col(c) / widths[c]) * widths[c]).alias(f"{c}_from") for c in (x, y)]
+    cells = [cell_start(c, widths[c]).alias(f"{c}_from") for c in (x, y)]
     return df.dropna(subset=[x, y]).groupBy(*cells).agg(agg.count_all().alias("n"))
 
 

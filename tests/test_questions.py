@@ -71,6 +71,7 @@ def test_answers_cover_every_question(vehicles, questions):
     # "shortest range" ranks brands ascending by mean range.
     assert [r["subject"] for r in sorted(top, key=lambda r: r["rank"])][:2] == ["Ion", "Zed"]
     compare = {r["subject"] for r in rows if r["question_id"] == 1}
-    assert compare == {"Volta", "Nord"}
+    # Both brands, and the longest-range model of each.
+    assert compare == {"Volta", "Nord", 'Volta Tour "L", 4x4', "Nord Solo"}
     help_rows = [r for r in rows if r["question_id"] == 0]
     assert len(help_rows) == 1 and help_rows[0]["metric"] is None

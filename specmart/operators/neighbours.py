@@ -17,14 +17,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from specmart.operators.blocks import block_of, cut_space, depth_for, leaves_of
 from specmart.session import materialize
 
-# Points that a block aims at, and how many blocks there may be: their bounds go to every task.
+# Points that a block aims at.
 BLOCK_POINTS = 20_000
-DEEPEST_CUT = 12
 # Points that place the cuts.  They only shape the blocks; every point is searched.
 CUT_SAMPLE = 100_000
-LEAF_POINTS = 256
 # Distances count to this many decimals, so equal ones are ties.
 DIGITS = 6
 SLACK = 2 * 10.0**-DIGITS
@@ -32,42 +31,6 @@ SLACK = 2 * 10.0**-DIGITS
 FOUND = "query long, radius double, ids array<long>, distances array<double>"
 
 
-def _cuts(sample: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Axis and place of every cut of a binary tree, numbered level by level."""
-    axes, places = np.zeros(2**depth - 1, dtype=int), np.zeros(2**depth - 1)
-    parts = [sample]
-    for node in range(2**depth - 1):
-        part = parts[node]
-        if len(part):
-            axes[node] = np.ptp(part, axis=0).argmax()
-            places[node] = np.median(part[:, axes[node]])
-        beyond = part[:, axes[node]] > places[node]
-        parts += [part[~beyond], part[beyond]]
-    return axes, places
-
-
-def _block_of(points: np.ndarray, cuts: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    axes, places = cuts
-    node = np.zeros(len(points), dtype=int)
-    while len(axes) and node[0] < len(axes):
-        node = 2 * node + 1 + (points[np.arange(len(points)), axes[node]] > places[node])
-    return node - len(axes)
-
-
-def _leaves(points: np.ndarray) -> list[np.ndarray]:
-    """Row numbers of each leaf, by halving along the widest axis."""
-    leaves, waiting = [], [np.arange(len(points))]
-    while waiting:
-        rows = waiting.pop()
-        if len(rows) <= LEAF_POINTS:
-            leaves.append(rows)
-            continue
-        axis = np.ptp(points[rows], axis=0).argmax()
-        rows = rows[np.argpartition(points[rows, axis], len(rows) // 2)]
-        waiting += [rows[: len(rows) // 2], rows[len(rows) // 2 :]]
-    return leaves
-
-
 def _gap(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """Distance from points to the nearest place of a box."""
     return np.sqrt((np.maximum(np.maximum(low - points, points - high), 0) ** 2).sum(axis=-1))
@@ -83,10 +46,10 @@ def search_block(
     neighbours as ``query, distance, id`` rows, nearest first, ties by id.
     """
     found, radius = [], radius.copy()
-    leaves = _leaves(points) if len(points) else []
+    leaves = leaves_of(points) if len(points) else []
     low = np.array([points[rows].min(axis=0) for rows in leaves])
     high = np.array([points[rows].max(axis=0) for rows in leaves])
-    for mine in _leaves(queries) if leaves else []:
+    for mine in leaves_of(queries) if leaves else []:
         nearest = np.repeat(radius[mine][:, None], k, axis=1)
         own_low, own_high = queries[mine].min(axis=0), queries[mine].max(axis=0)
         apart = np.sqrt((np.maximum(np.maximum(low - own_high, own_low - high), 0) ** 2).sum(axis=1))
@@ -124,8 +87,10 @@ def _searcher(axes: list[str], k: int):
             queries[axes].to_numpy(dtype=float), codes[len(points) :], queries["radius"].to_numpy(dtype=float), k,
         )
         ends = np.bincount(rows["query"], minlength=len(queries)).cumsum()[:-1]
-        lists = {name: np.split(rows[c].to_numpy(), ends) for name, c in (("ids", "id"), ("distances", "distance"))}
-        return pd.DataFrame({"query": queries["query"].to_numpy(), "radius": radius} | (lists if len(queries) else {"ids": [], "distances": []}))
+        found = {"query": queries["query"].to_numpy(), "radius": radius}
+        for name, column in (("ids", "id"), ("distances", "distance")):
+            found[name] = pd.Series(np.split(rows[column].to_numpy(), ends)[: len(queries)], dtype=object)
+        return pd.DataFrame(found)
 
     return run
 
@@ -155,14 +120,14 @@ def nearest_of_other_groups(items: DataFrame, axes: list[str], k: int) -> DataFr
     items = materialize(items.select("id", "group", *[(F.col(a) + 0.0).alias(a) for a in axes]), "items")
     points = materialize(_points(items, axes, k), "points")
     n = points.count()
-    depth = min(DEEPEST_CUT, max(0, int(np.ceil(np.log2(max(n, 1) / BLOCK_POINTS)))))
+    depth = depth_for(n, BLOCK_POINTS)
     sample = points.select(*axes).sample(min(1.0, CUT_SAMPLE / max(n, 1)), seed=1).toPandas().to_numpy(dtype=float)
-    cuts = _cuts(sample.reshape(-1, len(axes)), depth)
+    cuts = cut_space(sample.reshape(-1, len(axes)), depth)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                yield batch.assign(block=_block_of(batch[axes].to_numpy(dtype=float), cuts))
+                yield batch.assign(block=block_of(batch[axes].to_numpy(dtype=float), cuts))
 
     blocked = ", ".join(f"`{a}` double" for a in axes)
     group_type = dict(items.dtypes)["group"]
@@ -176,7 +141,7 @@ def nearest_of_other_groups(items: DataFrame, axes: list[str], k: int) -> DataFr
     )
     found = own
     if depth:
-        # At most 2 ** DEEPEST_CUT rows: each block's bounds, and how many answers it has for any group.
+        # One row for each of a bounded number of blocks: its bounds, and how many answers it has for any group.
         per_group = points.where(F.size("ids") > 0).groupBy("block", "group").agg(
             F.sum(F.size("ids")).alias("n"), *[f(a).alias(f"{s}{i}") for i, a in enumerate(axes) for s, f in (("low", F.min), ("high", F.max))]
         )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from specmart.operators import aggregate as agg
 from specmart.operators import filters as flt
 from specmart.operators import rank
+from specmart.operators.range_index import RangeIndex, build_range_index, count_in_boxes
 from specmart.plans.common import load_vehicles, with_vehicles
 from specmart.schema import ACCELERATION, BATTERY, CHARGING, EFFICIENCY, RANGE, SPEED, TORQUE
 from specmart.session import materialize
@@ -371,100 +372,44 @@ REQUEST_BOUNDS = [
     ("min_torque_nm", TORQUE, ">="),
 ]
 REQUEST_LISTS = [("brands", "brand"), ("segments", "segment_category"), ("body_types", "car_body_type")]
-
-# Range bins used to key requests that choose no facet at all.
-RANGE_BINS = 64
+FILTERS = [lst for lst, _ in REQUEST_LISTS] + [bound for bound, _, _ in REQUEST_BOUNDS]
 
 
-REQUEST_VEHICLE_COLUMNS = [
-    "brand", "segment_category", "car_body_type", RANGE, SPEED, BATTERY, EFFICIENCY, ACCELERATION, CHARGING, TORQUE
-]
+def index_vehicles(vehicles: DataFrame) -> RangeIndex:
+    """The vehicles, ready to answer any number of explorer requests."""
+    axes = list(dict.fromkeys(column for _, column, _ in REQUEST_BOUNDS))
+    return build_range_index(
+        vehicles, "brand", axes, ["segment_category", "car_body_type"], list(SUMMARY_MEANS.values())
+    )
 
 
-def _bounds_ok():
-    pred = F.lit(True)
-    for bound, col, op in REQUEST_BOUNDS:
-        test = F.col(col) >= F.col(bound) if op == ">=" else F.col(col) <= F.col(bound)
-        pred = pred & (F.col(bound).isNull() | F.coalesce(test, F.lit(False)))
-    return pred
+def _as_boxes(requests: DataFrame, axes: list[str]) -> DataFrame:
+    """Requests as the index takes them: bounds per axis, and lists that are null when not set."""
+    ends = {(column, op): F.col(bound).cast("double") for bound, column, op in REQUEST_BOUNDS}
+    none = F.lit(None).cast("double")
+    low = [ends.get((a, ">="), none) for a in axes]
+    high = [ends.get((a, "<="), none) for a in axes]
+    brands, *others = [F.when(F.size(lst) > 0, F.col(lst)) for lst, _ in REQUEST_LISTS]
+    return requests.select(
+        "request",
+        F.array(*[F.coalesce(c, F.lit(float("-inf"))) for c in low]).alias("lows"),
+        F.array(*[F.coalesce(c, F.lit(float("inf"))) for c in high]).alias("highs"),
+        F.array(*[x.isNotNull() | y.isNotNull() for x, y in zip(low, high)]).alias("bounded"),
+        F.array(*others).alias("chosen"),
+        brands.alias("keys"),
+    )
 
 
-def answer_explorer_requests(vehicles: DataFrame, requests: DataFrame) -> DataFrame:
+def answer_explorer_requests(index: RangeIndex, requests: DataFrame, ids: list[str]) -> DataFrame:
     """Match count and mean figures of every saved explorer request, in one job.
 
-    A request's chosen lists are exact equality conditions, so each request
-    is exploded into the combinations of its chosen values (its lists are
-    short and de-duplicated) and joined to the vehicles on exactly the
-    columns it restricts: brand, segment, body type, or any combination.  A
-    candidate pair then already satisfies every list, and only the numeric
-    bounds remain to check.  Requests that choose no facet are joined on
-    range bins covering their range bounds instead.  Matching pairs are
-    aggregated per request with partial aggregation; requests without
-    matches get a count of 0.
+    ``ids`` are the columns that tell requests apart.  No request meets all vehicles that
+    match it: the index adds up whole blocks and reads only those on the request's border.
     """
-    # Both inputs feed eight join branches: materialize them once so the
-    # feed is parsed once, not once per branch.
-    v = materialize(vehicles.select(*REQUEST_VEHICLE_COLUMNS))
-    bound_cols = [b for b, _, _ in REQUEST_BOUNDS]
-    r = materialize(
-        requests.select(
-            "request_id",
-            *[F.array_distinct(F.col(lst)).alias(lst) for lst, _ in REQUEST_LISTS],
-            *[F.col(b).cast("double").alias(b) for b in bound_cols],
-        )
-    )
-    has = {lst: F.coalesce(F.size(lst) > 0, F.lit(False)) for lst, _ in REQUEST_LISTS}
-    measure_cols = [RANGE, SPEED, BATTERY, EFFICIENCY, ACCELERATION, CHARGING, TORQUE]
-    pair_cols = ["request_id", *bound_cols, *measure_cols]
-    matched = None
-    for mask in range(1, 1 << len(REQUEST_LISTS)):
-        chosen = [REQUEST_LISTS[i] for i in range(len(REQUEST_LISTS)) if mask >> i & 1]
-        pred = F.lit(True)
-        for i, (lst, _) in enumerate(REQUEST_LISTS):
-            pred = pred & (has[lst] if mask >> i & 1 else ~has[lst])
-        keyed = r.where(pred)
-        for lst, col in chosen:
-            keyed = keyed.withColumn(f"_k_{col}", F.explode(lst))
-        cond = None
-        for _, col in chosen:
-            c = F.col(col) == F.col(f"_k_{col}")
-            cond = c if cond is None else cond & c
-        pairs = keyed.join(v, cond).select(*pair_cols)
-        matched = pairs if matched is None else matched.unionByName(pairs)
-    # Requests without facets: equi-join on range bins covering their bounds.
-    span = v.agg(F.min(RANGE).alias("_lo"), F.max(RANGE).alias("_hi")).first()
-    lo, hi = (span["_lo"], span["_hi"]) if span and span["_lo"] is not None else (0.0, 0.0)
-    width = (hi - lo) / RANGE_BINS if hi > lo else 1.0
-    vbin = F.when(F.col(RANGE).isNull(), F.lit(-1)).otherwise(
-        F.least(F.floor((F.col(RANGE) - F.lit(lo)) / F.lit(width)), F.lit(RANGE_BINS - 1)).cast("int")
-    )
-    first_bin = F.greatest(F.floor((F.coalesce("min_range_km", F.lit(lo)) - F.lit(lo)) / F.lit(width)), F.lit(0))
-    last_bin = F.least(F.floor((F.coalesce("max_range_km", F.lit(hi)) - F.lit(lo)) / F.lit(width)), F.lit(RANGE_BINS - 1))
-    bins = F.when(
-        F.col("min_range_km").isNull() & F.col("max_range_km").isNull(),
-        F.concat(F.array(F.lit(-1)), F.sequence(F.lit(0), F.lit(RANGE_BINS - 1))),
-    ).otherwise(
-        F.when(first_bin <= last_bin, F.sequence(first_bin.cast("int"), last_bin.cast("int"))).otherwise(
-            F.array().cast("array<int>")
-        )
-    )
-    no_lists = ~has["brands"] & ~has["segments"] & ~has["body_types"]
-    free = r.where(no_lists).withColumn("_bin", F.explode(bins))
-    free_pairs = free.join(v.withColumn("_bin", vbin), "_bin").select(*pair_cols)
-    matched = matched.unionByName(free_pairs)
-    stats = (
-        matched.where(_bounds_ok())
-        .groupBy("request_id")
-        .agg(agg.count_all().alias("n_matches"), *[F.avg(c).alias(a) for a, c in SUMMARY_MEANS.items()])
-    )
-    return (
-        requests.select("request_id")
-        .join(stats, "request_id", "left")
-        .select(
-            "request_id",
-            F.coalesce(F.col("n_matches"), F.lit(0)).cast("long").alias("n_matches"),
-            *SUMMARY_MEANS.keys(),
-        )
+    asked = requests.withColumn("request", F.concat_ws(" ", *[F.col(c).cast("string") for c in ids]))
+    found = count_in_boxes(index, _as_boxes(asked, index.axes))
+    return asked.select(*ids, "request").join(found, "request", "left").select(
+        *ids, F.coalesce("n", F.lit(0)).cast("long").alias("n_matches"), *[F.col(c).alias(a) for a, c in SUMMARY_MEANS.items()]
     )
 
 
@@ -472,7 +417,8 @@ def explorer_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every saved explorer request: match count and mean figures."""
     from specmart.sources.feed import read_explorer_requests
 
-    return answer_explorer_requests(load_vehicles(spark, data_dir), read_explorer_requests(spark, data_dir))
+    requests = read_explorer_requests(spark, data_dir)
+    return answer_explorer_requests(index_vehicles(load_vehicles(spark, data_dir)), requests, ["request_id"])
 
 
 EXPLORER_REQUESTS_BATCH_SQL = with_vehicles("""
@@ -498,36 +444,34 @@ FROM r LEFT JOIN m USING (request_id) GROUP BY r.request_id
 """)
 
 
-FILTERS = [lst for lst, _ in REQUEST_LISTS] + [bound for bound, _, _ in REQUEST_BOUNDS]
-
-
 def dead_ends_of(vehicles: DataFrame, requests: DataFrame) -> DataFrame:
     """For requests without a match: the matches that leaving out each set filter brings.
 
-    Every such request is asked again once per filter it sets, without that filter.
+    Every such request is asked again once per filter it sets, without that filter, and
+    the same index answers both times.
     """
-    answers = answer_explorer_requests(vehicles, requests)
+    index = index_vehicles(vehicles)
+    answers = answer_explorer_requests(index, requests, ["request_id"])
     dead = requests.join(answers.where("n_matches = 0").select("request_id"), "request_id", "left_semi")
     lists, types = {lst for lst, _ in REQUEST_LISTS}, dict(requests.dtypes)
     again = [
         F.struct(
             (F.coalesce(F.size(f) > 0, F.lit(False)) if f in lists else F.col(f).isNotNull()).alias("is_set"),
-            F.struct("request_id", F.lit(f).alias("filter")).alias("variant"),
+            F.lit(f).alias("filter"),
             *[(F.lit(None).cast(types[c]) if c == f else F.col(c)).alias(c) for c in FILTERS],
         )
         for f in FILTERS
     ]
-    asked = materialize(dead.select(F.inline(F.array(*again))).where("is_set"), "relaxed-requests")
-    relaxed = answer_explorer_requests(vehicles, asked.withColumnRenamed("variant", "request_id"))
-    return relaxed.select("request_id.request_id", "request_id.filter", F.col("n_matches").alias("n_matches_without"))
+    asked = materialize(dead.select("request_id", F.inline(F.array(*again))).where("is_set"), "relaxed-requests")
+    relaxed = answer_explorer_requests(index, asked, ["request_id", "filter"])
+    return relaxed.select("request_id", "filter", F.col("n_matches").alias("n_matches_without"))
 
 
 def explorer_dead_ends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved explorer requests that match nothing, and which single filter to blame."""
     from specmart.sources.feed import read_explorer_requests
 
-    vehicles = materialize(load_vehicles(spark, data_dir).select(*REQUEST_VEHICLE_COLUMNS), "vehicles")
-    return dead_ends_of(vehicles, read_explorer_requests(spark, data_dir))
+    return dead_ends_of(load_vehicles(spark, data_dir), read_explorer_requests(spark, data_dir))
 
 
 def _dead_ends_sql() -> str:

@@ -3,8 +3,8 @@
 Two list semantics exist side by side and must not be confused: a *strict*
 list keeps nothing when empty (nothing chosen), an *optional* list is no
 filter when empty (nothing restricted).  A null value never matches a list
-or a bound.  Predicates are plain column expressions, so Catalyst pushes
-them towards the scan and fuses them with other filters.
+or a bound.  Predicates are plain column expressions: on a prepared table they
+reach the Parquet scan, on a raw feed they run right after the cleaning.
 """
 
 from __future__ import annotations
@@ -46,8 +46,8 @@ def thresholds(at_least: dict[str, float], at_most: dict[str, float]) -> Column:
 
 
 def keep(df: DataFrame, pred: Column) -> DataFrame:
-    """Rows where the predicate is true (null counts as false)."""
-    return df.where(F.coalesce(pred, F.lit(False)))
+    """Rows where the predicate is true; a null one drops the row like a false one."""
+    return df.where(pred)
 
 
 def filter_in_strict(df: DataFrame, selections: dict[str, Iterable[str]]) -> DataFrame:

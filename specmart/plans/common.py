@@ -12,12 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from specmart.operators.prepare import prepare_vehicles
 from specmart.schema import FEED_COLUMNS, FIGURE_COLUMNS, NA_TOKENS, NUMBER_PATTERN, WHITESPACE_CLASS
-from specmart.sources.feed import read_spec_sheets
+from specmart.sources.feed import read_spec_sheets, spread, table_path
+from specmart.sources.vehicles import read_vehicles
 
 
 def load_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prepared vehicles table of a data folder (lazy; nothing runs yet)."""
-    return prepare_vehicles(read_spec_sheets(spark, data_dir))
+    """The prepared vehicles table of a data folder (lazy; nothing runs yet).
+
+    A table that was stored there by `write_vehicles` is read as it is; without one,
+    the raw feed is cleaned.
+    """
+    stored = read_vehicles(spark, table_path(data_dir, "vehicles"))
+    return prepare_vehicles(read_spec_sheets(spark, data_dir)) if stored is None else spread(stored)
 
 
 def _sql_text(c: str) -> str:

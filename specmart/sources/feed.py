@@ -64,23 +64,27 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df.repartition(want) if df.rdd.getNumPartitions() < want else df
 
 
-def spec_sheet_scan(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def spec_sheet_scan(spark: SparkSession, path: str, fmt: str = "parquet", line_breaks: bool = True) -> DataFrame:
     """Read the raw specification feed with every field as text.
 
     ``fmt`` is ``parquet`` or ``csv``.  CSV files must have a header, the same in
     every file: one with other or reordered columns is an error, since its
-    values would land in the wrong columns.  Doubled quotes inside a
-    quoted field are an escaped quote, and multi-line records are not
-    assumed, so large files still split across tasks.
+    values would land in the wrong columns, and so is a record with more or
+    fewer fields than the header.  Doubled quotes inside a quoted field are an
+    escaped quote.  Quoted fields may hold line breaks; a feed known to have none
+    is read with ``line_breaks=False``, which lets Spark split large files.
     """
     if fmt == "parquet":
         raw = spark.read.parquet(path)
     elif fmt == "csv":
         raw = (
             spark.read.option("header", True)
+            .option("quote", '"')
             .option("escape", '"')
             .option("inferSchema", False)
             .option("enforceSchema", False)
+            .option("multiLine", line_breaks)
+            .option("mode", "FAILFAST")
             .csv(path)
         )
     else:

@@ -20,11 +20,12 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from specmart.llm.common import DOCS_AT_ONCE, read_documents, text_or_empty
+from specmart.session import materialize, temporary_stages
 from specmart.sources.feed import read_table
 
 BLOCK_BYTES = 512
@@ -32,10 +33,11 @@ DICTIONARY_BYTES = 32_768
 LEVEL = 3
 # Texts scored lower are predicted bad.
 LEAST_GOOD = 0.5
-# Labelled rows that the model is fitted on, per label, and the characters read of
-# each: the bound of what the driver holds.  Scoring always reads whole texts.
+# Labelled rows that the model is fitted on, per label.  Half of them fill the
+# dictionaries, with this many blocks from anywhere in their texts; the whole texts of
+# the others fit the curve.
 LABELLED_ROWS = 1_500
-LABELLED_CHARS = 4_000
+DICTIONARY_BLOCKS = 8_000
 
 
 @dataclass
@@ -46,7 +48,6 @@ class QualityModel:
     offset: float
 
 
-
 class Scorer:
     """A model made ready inside one task."""
 
@@ -88,9 +89,8 @@ def _blocks(text: str) -> list[bytes]:
     return [raw[at : at + BLOCK_BYTES] for at in range(0, len(raw), BLOCK_BYTES)]
 
 
-def _dictionary_content(texts: list[str]) -> bytes:
-    """A dictionary trained on the texts' blocks; their plain bytes when they are too few."""
-    blocks = [block for text in texts for block in _blocks(text)]
+def _dictionary_content(blocks: list[bytes]) -> bytes:
+    """A dictionary trained on the blocks; their plain bytes when they are too few."""
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, blocks).as_bytes()
     except zstandard.ZstdError:
@@ -114,33 +114,45 @@ def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return beta[0] / scale, beta[1]
 
 
+def _chosen(rows: DataFrame, label: int) -> DataFrame:
+    """At most ``LABELLED_ROWS`` rows of a label, chosen by a hash of the id."""
+    return rows.where(F.col("quality") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS)
+
+
+def _dictionary_of(sample: DataFrame, label: int) -> bytes:
+    """A dictionary from blocks chosen by hash out of all blocks of a label's texts."""
+    pieces = F.regexp_extract_all("text", F.lit(f"(?s)(.{{1,{BLOCK_BYTES}}})"), F.lit(1))
+    blocks = sample.where(F.col("quality") == label).select("doc_id", F.posexplode(pieces).alias("at", "block"))
+    rows = blocks.orderBy(F.xxhash64("doc_id", "at"), "doc_id", "at").limit(DICTIONARY_BLOCKS).collect()
+    return _dictionary_content([part for row in rows for part in _blocks(row.block)])
+
+
 def fit_quality(labelled: DataFrame) -> QualityModel:
     """Fit on rows of ``doc_id, text, quality`` (1 good, 0 bad).
 
-    At most ``LABELLED_ROWS`` rows of each label are used, chosen by a hash of the
-    id: even ones fill the dictionaries, odd ones fit the curve.
+    At most ``LABELLED_ROWS`` rows of each label are used, and any part of their texts.
     """
-    rows = labelled.select(
-        "doc_id",
-        F.substring(text_or_empty("text"), 1, LABELLED_CHARS).alias("text"),
-        F.col("quality").cast("int").alias("quality"),
-    )
-    chosen = [
-        rows.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS)
-        for q in (0, 1)
-    ]
-    sample = chosen[0].unionByName(chosen[1]).toPandas()
-    sample = sample.sort_values(["quality", "doc_id"], ignore_index=True)
-    if sample.quality.nunique() < 2:
-        share = float(sample.quality.iloc[0]) if len(sample) else 0.5
-        return QualityModel(b" " * 8, b" " * 8, 0.0, (share - 0.5) * 60)
-    place = sample.groupby("quality").cumcount()
-    texts = {q: list(sample.text[(sample.quality == q) & (place % 2 == 0)]) for q in (0, 1)}
-    model = QualityModel(_dictionary_content(texts[1]), _dictionary_content(texts[0]), 1.0, 0.0)
-    held = sample[place % 2 == 1] if (place % 2 == 1).any() else sample
-    scorer = Scorer(model)
-    x = np.array([scorer.difference(t) for t in held.text])
-    model.slope, model.offset = _fit_curve(x, held.quality.to_numpy())
+    rows = labelled.select("doc_id", text_or_empty("text").alias("text"), F.col("quality").cast("int").alias("quality"))
+    with temporary_stages(rows.sparkSession):
+        sample = materialize(_chosen(rows, 0).unionByName(_chosen(rows, 1)), "labelled-sample")
+        place = F.row_number().over(Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id"))
+        places = sample.select("doc_id", "quality", (place % 2).alias("half")).toPandas()
+        if places.quality.nunique() < 2:
+            share = float(places.quality.iloc[0]) if len(places) else 0.5
+            return QualityModel(b" " * 8, b" " * 8, 0.0, (share - 0.5) * 60)
+        # Ids of a bounded sample: the rows that fill the dictionaries, and those that fit the curve.
+        first = places.doc_id[places.half == 1].tolist()
+        fills = F.col("doc_id").isin(first)
+        model = QualityModel(_dictionary_of(sample.where(fills), 1), _dictionary_of(sample.where(fills), 0), 1.0, 0.0)
+
+        def differences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            scorer = Scorer(model)
+            for batch in batches:
+                yield pd.DataFrame({"x": [scorer.difference(t) for t in batch.text], "quality": batch.quality})
+
+        held = sample.where(~fills) if (places.half == 0).any() else sample
+        measured = held.mapInPandas(differences, "x double, quality int").toPandas().sort_values(["quality", "x"])
+    model.slope, model.offset = _fit_curve(measured.x.to_numpy(), measured.quality.to_numpy())
     return model
 
 
@@ -170,9 +182,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
     They are chosen by id alone, so that texts are never shuffled to meet their labels.
     """
     known = docs.select("doc_id").join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id")
-    good, bad = [
-        known.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS) for q in (1, 0)
-    ]
+    good, bad = _chosen(known, 1), _chosen(known, 0)
     # At most ``LABELLED_ROWS`` ids of each label, so they are broadcast.
     return docs.select("doc_id", "text").join(F.broadcast(good.unionByName(bad).distinct()), "doc_id")
 

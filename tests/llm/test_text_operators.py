@@ -250,6 +250,15 @@ def test_pipeline_drops_what_the_classifier_rejects(spark, monkeypatch):
     assert sorted(r.doc_id for r in kept) == [5, 6, 7, 8, 9]
 
 
+def test_quality_learns_from_the_end_of_long_texts(spark):
+    # All texts start alike; only what follows after many thousand characters tells them apart.
+    start = prose(3, 2000)
+    rows = [(i, start + " " + (prose(i, 1500) if i % 2 else "".join(random.Random(i).choices("#$%&0123456789=?", k=9000))), i % 2) for i in range(80)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    scored = score_quality(table.where("doc_id >= 40"), fit_quality(table.where("doc_id < 40"))).toPandas()
+    assert ((scored.quality_score >= 0.5) == (scored.quality == 1)).mean() > 0.95
+
+
 def test_quality_on_held_out_rows(spark):
     good = [prose(i, 150) + "." for i in range(80)]
     bad = [" ".join(f"{w.upper()}!!" for w in prose(i + 500, 150).split()) for i in range(80)]

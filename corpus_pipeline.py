@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from specmart.llm.common import text_or_empty, tokenizer_file
-from specmart.llm.compression_quality import LEAST_GOOD, fit_quality, score_quality
+from specmart.llm.common import tokenizer_file
+from specmart.llm.compression_quality import LEAST_GOOD, fit_quality, labelled_sample, score_quality
 from specmart.llm.passage_dedup import remove_repeated_passages
 from specmart.llm.secret_ledger import redact
 from specmart.llm.sequence_packing import pack_documents
@@ -29,8 +29,7 @@ def _with_length(docs: DataFrame) -> DataFrame:
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the classifier predicts to be bad."""
-    labels = read_table(spark, data_dir, "labels").where("quality is not null").select("doc_id", "quality")
-    labelled = docs.select("doc_id", text_or_empty("text").alias("text")).join(labels, "doc_id")
+    labelled = labelled_sample(docs, read_table(spark, data_dir, "labels"))
     scored = score_quality(docs, fit_quality(labelled))
     return scored.where(F.col("quality_score") >= LEAST_GOOD).drop("quality_score")
 

@@ -13,9 +13,10 @@ similar enough cannot differ in all of their entries:
 Candidates that share an entry are first held against parity sketches, which never
 reject a similar pair, and then verified on their full sets.
 
-Texts with equal sets are one node.  Where many sets share an entry, only links that
-join separate groups are verified: a spanning forest first, then whatever pairs are
-still in different components.  Components are therefore exactly those of all links.
+Texts with equal sets are one node.  The sets that share an entry are first compared
+with one of them, and then with each other where they are still in different groups, so
+only links that join separate groups are verified.  Components are therefore exactly
+those of all links.
 
 Defined results: words are separated by ASCII white space, A-Z count as a-z; a text
 with fewer words than a shingle has its whole sequence as one shingle; null, empty
@@ -41,8 +42,6 @@ from specmart.session import materialize, temporary_stages
 FREQUENT = 40
 # Sets of one entry that are compared in one place: their sketches take half a megabyte.
 BLOCK = 4096
-# Up to this size, all similar pairs of an index entry are verified at once.
-SMALL_ENTRY = 6
 # Fixed size, in bits, of the tables that tasks use to recognise ids.
 TABLE_BITS = 23
 REMEMBERED_WORDS = 500_000
@@ -198,50 +197,49 @@ def _may_be_similar(a, b, percent: int) -> np.ndarray:
     return np.maximum(bits, np.abs(n_a - n_b)) * (100 + percent) <= (100 - percent) * (n_a + n_b)
 
 
-def _forest(near: np.ndarray) -> list[tuple[int, int]]:
-    """Edges of a spanning forest of the graph with this adjacency matrix."""
-    left, edges = np.ones(len(near), dtype=bool), []
-    for root in range(len(near)):
-        if not left[root]:
-            continue
-        left[root], todo = False, [root]
-        while todo:
-            at = todo.pop()
-            reached = np.nonzero(near[at] & left)[0]
-            left[reached] = False
-            edges += [(at, int(r)) for r in reached]
-            todo += reached.tolist()
-    return edges
+def _sketches(column: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(column), np.uint64).reshape(len(column), -1)
 
 
-def _candidates(percent: int, spanning: bool) -> Callable:
-    """Pairs within each entry's members that their sketches allow.
+def _first_pairs(shared: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Each set with the smallest one of each of its entries, where their sketches allow.
 
-    ``spanning``: of larger entries only a spanning forest; otherwise all pairs whose
-    members lie in different components.
+    Near copies share most entries and with them the smallest set, so a group of copies
+    gives few pairs per member however large it is.
     """
 
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                a, b = ((batch[f"n_{s}"].to_numpy(), _sketches(batch[f"sketch_{s}"])) for s in "ab")
+                yield batch[["a", "b"]][_may_be_similar(a, b, percent)]
+
+    pairs = shared.where("least < set_id").select(F.col("least").alias("a"), F.col("set_id").alias("b")).distinct()
+    for side in "ab":
+        pairs = pairs.join(nodes.select(F.col("set_id").alias(side), F.col("n_shingles").alias(f"n_{side}"),
+                                        F.col("sketch").alias(f"sketch_{side}")), side)
+    return pairs.mapInPandas(run, "a long, b long")
+
+
+def _candidates(percent: int) -> Callable:
+    """Pairs of each entry's members that their sketches allow and that no links join yet."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found: set[tuple[int, int]] = set()
             if batch.empty:
                 continue
             ids, n, groups = (np.concatenate(batch[c].to_numpy()) for c in ("ids", "sizes", "groups"))
-            sketch = np.frombuffer(b"".join(chain.from_iterable(batch.sketch)), np.uint64)
-            sketch = sketch.reshape(len(ids), -1)
+            sketch = _sketches(pd.Series(list(chain.from_iterable(batch.sketch))))
             sizes = batch.ids.str.len().to_numpy()
             starts = np.cumsum(sizes) - sizes
-            x = starts[sizes == 2]
-            fits = _may_be_similar((n[x], sketch[x]), (n[x + 1], sketch[x + 1]), percent) & (groups[x] != groups[x + 1])
-            found.update(map(tuple, np.sort(np.stack([ids[x], ids[x + 1]], axis=1)[fits], axis=1).tolist()))
-            for at, size in zip(starts[sizes > 2].tolist(), sizes[sizes > 2].tolist()):
+            for at, size in zip(starts.tolist(), sizes.tolist()):
                 own = slice(at, at + size)
                 near = np.stack(
                     [_may_be_similar((n[i], sketch[i]), (n[own], sketch[own]), percent) for i in range(at, at + size)]
                 )
                 near &= groups[own, None] != groups[None, own]
-                edges = _forest(near) if spanning and size > SMALL_ENTRY else np.argwhere(np.triu(near, 1))
-                pairs = ((int(ids[at + i]), int(ids[at + j])) for i, j in edges)
+                pairs = ((int(ids[at + i]), int(ids[at + j])) for i, j in np.argwhere(np.triu(near, 1)))
                 found.update((min(pair), max(pair)) for pair in pairs)
             yield pd.DataFrame(list(found), columns=["a", "b"], dtype="int64")
 
@@ -269,8 +267,7 @@ def _members(shared: DataFrame, nodes: DataFrame) -> DataFrame:
         lists.select(F.xxhash64("ids").alias("list"), F.explode("ids").alias("set_id"))
         .join(nodes, "set_id")
         .groupBy("list")
-        # In order of ids, so that overlapping lists have the same spanning forests.
-        .agg(F.sort_array(F.collect_list(member)).alias("m"))
+        .agg(F.collect_list(member).alias("m"))
     )
     return members.select(*(F.col("m")[c].alias(c) for c in ("ids", "sizes", "sketch", "groups")))
 
@@ -321,22 +318,20 @@ def _groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
         "distinct-sets",
     )
     index = materialize(postings(docs, words, percent, frequent), "postings")
-    counts = index.groupBy("entry").agg(F.count("*").alias("n")).where("n > 1")
+    counts = index.groupBy("entry").agg(F.count("*").alias("n"), F.min("set_id").alias("least")).where("n > 1")
     # Tasks may have indexed the same set each for itself.
-    shared = index.join(counts, "entry").distinct()
-    shared = materialize(shared, "shared-entries")
-
-    alone = nodes.withColumn("group", F.col("set_id")).drop("doc_id")
-    first = _members(shared, alone).mapInPandas(_candidates(percent, True), "a long, b long").distinct()
-    first = materialize(first, "first-candidates")
+    shared = materialize(index.join(counts, "entry").distinct(), "shared-entries")
+    first = materialize(_first_pairs(shared, nodes, percent), "first-candidates")
     links = materialize(_similar(first, docs, nodes, words, percent), "links")
-    groups = connected_components(links)
-
-    # Larger entries: pairs that the forest left in different components.
-    grouped = alone.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-    grouped = grouped.withColumn("group", F.coalesce("component", "group")).drop("component")
-    large = shared.where(F.col("n") > SMALL_ENTRY)
-    rest = _members(large, grouped).mapInPandas(_candidates(percent, False), "a long, b long").distinct()
+    groups = materialize(connected_components(links), "groups")
+
+    # What is left are pairs between groups: most entries hold one group only by now.
+    grouped = nodes.drop("doc_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+    grouped = grouped.withColumn("group", F.coalesce("component", "set_id")).drop("component")
+    mixed = shared.where("n > 2").join(grouped.select("set_id", "group"), "set_id").groupBy("entry")
+    mixed = mixed.agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a <> b").select("entry")
+    rest = _members(shared.join(mixed, "entry", "left_semi"), grouped)
+    rest = rest.mapInPandas(_candidates(percent), "a long, b long").distinct()
     rest = materialize(rest.join(first, ["a", "b"], "left_anti"), "other-candidates")
     more = _similar(rest, docs, nodes, words, percent)
     groups = connected_components(links.unionByName(more))

@@ -47,6 +47,8 @@ TABLE_BITS = 23
 REMEMBERED_WORDS = 500_000
 MIX_1, MIX_2 = np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53)
 SKETCH_BITS = 1024
+# Candidates are held against wider sketches before whole sets are sent to meet.
+WIDE_BITS = 16_384
 
 
 class WordHashes(dict):
@@ -117,6 +119,12 @@ def in_table(table: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return (table[(slot >> np.uint64(5)).astype(np.int64)] >> (slot & np.uint64(31)).astype(np.uint32) & 1).astype(bool)
 
 
+def parity_sketch(shingles: np.ndarray, bits: int) -> bytes:
+    """Whether each slot holds an odd number of shingles: sets differ in at least as many."""
+    place = (shingles & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits(np.bincount(place, minlength=bits) & 1).tobytes()
+
+
 def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """``doc_id, n_shingles, set_id``, a parity sketch, and the ``repeated`` shingles.
 
@@ -135,9 +143,7 @@ def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 new = len(shingles) > 1 and own not in seen
                 seen.add(own)
                 prefixes.append(shingles[: most_different(len(shingles), percent) + 1] if new else shingles[:0])
-                place = (shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
-                parity = np.bincount(place, minlength=SKETCH_BITS) & 1
-                rows.append((doc_id, len(shingles), own, np.packbits(parity).tobytes()))
+                rows.append((doc_id, len(shingles), own, parity_sketch(shingles, SKETCH_BITS)))
             flat = np.concatenate(prefixes) if prefixes else np.zeros(0, np.uint64)
             values, place, counts = np.unique(flat, return_inverse=True, return_counts=True)
             again, ends = counts[place] > 1, np.cumsum([0, *map(len, prefixes)])
@@ -201,12 +207,8 @@ def _sketches(column: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(column), np.uint64).reshape(len(column), -1)
 
 
-def _first_pairs(shared: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Each set with the smallest one of each of its entries, where their sketches allow.
-
-    Near copies share most entries and with them the smallest set, so a group of copies
-    gives few pairs per member however large it is.
-    """
+def _allowed(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The ``a, b`` pairs of sets that their sketches allow."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -214,13 +216,21 @@ def _first_pairs(shared: DataFrame, nodes: DataFrame, percent: int) -> DataFrame
                 a, b = ((batch[f"n_{s}"].to_numpy(), _sketches(batch[f"sketch_{s}"])) for s in "ab")
                 yield batch[["a", "b"]][_may_be_similar(a, b, percent)]
 
-    pairs = shared.where("least < set_id").select(F.col("least").alias("a"), F.col("set_id").alias("b")).distinct()
     for side in "ab":
-        pairs = pairs.join(nodes.select(F.col("set_id").alias(side), F.col("n_shingles").alias(f"n_{side}"),
-                                        F.col("sketch").alias(f"sketch_{side}")), side)
+        own = [F.col(c).alias(f"{name}_{side}") for c, name in (("n_shingles", "n"), ("sketch", "sketch"))]
+        pairs = pairs.join(nodes.select(F.col("set_id").alias(side), *own), side)
     return pairs.mapInPandas(run, "a long, b long")
 
 
+def _first_pairs(shared: DataFrame) -> DataFrame:
+    """Each set with the smallest one of each of its entries.
+
+    Near copies share most entries and with them the smallest set, so a group of copies
+    gives few pairs per member however large it is.
+    """
+    return shared.where("least < set_id").select(F.col("least").alias("a"), F.col("set_id").alias("b")).distinct()
+
+
 def _candidates(percent: int) -> Callable:
     """Pairs of each entry's members that their sketches allow and that no links join yet."""
 
@@ -284,12 +294,19 @@ def _similar(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, pe
             batch = batch[in_table(table, batch.doc_id.to_numpy().astype(np.int64))]
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at : at + 500]
+                found = [shingler.shingles(t) for t in part.text]
                 yield pd.DataFrame(
-                    {"doc_id": part.doc_id, "shingles": [shingler.shingles(t).view(np.int64) for t in part.text]}
+                    {
+                        "doc_id": part.doc_id,
+                        "n_shingles": [len(s) for s in found],
+                        "sketch": [parity_sketch(s, WIDE_BITS) for s in found],
+                        "shingles": [s.view(np.int64) for s in found],
+                    }
                 )
 
-    sets = docs.mapInPandas(run, "doc_id long, shingles array<long>").join(wanted, "doc_id").drop("doc_id")
-    sets = materialize(sets, "candidate-sets")
+    schema = "doc_id long, n_shingles long, sketch binary, shingles array<long>"
+    sets = materialize(docs.mapInPandas(run, schema).join(wanted, "doc_id").drop("doc_id"), "candidate-sets")
+    pairs = _allowed(pairs, sets, percent)
     side = lambda name: sets.select(F.col("set_id").alias(name), F.col("shingles").alias(f"of_{name}"))
     both = F.size(F.array_intersect("of_a", "of_b"))
     total = F.size("of_a") + F.size("of_b")
@@ -321,7 +338,7 @@ def _groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     counts = index.groupBy("entry").agg(F.count("*").alias("n"), F.min("set_id").alias("least")).where("n > 1")
     # Tasks may have indexed the same set each for itself.
     shared = materialize(index.join(counts, "entry").distinct(), "shared-entries")
-    first = materialize(_first_pairs(shared, nodes, percent), "first-candidates")
+    first = materialize(_allowed(_first_pairs(shared), nodes, percent), "first-candidates")
     links = materialize(_similar(first, docs, nodes, words, percent), "links")
     groups = materialize(connected_components(links), "groups")
 

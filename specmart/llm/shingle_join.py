@@ -231,8 +231,27 @@ def _first_pairs(shared: DataFrame) -> DataFrame:
     return shared.where("least < set_id").select(F.col("least").alias("a"), F.col("set_id").alias("b")).distinct()
 
 
-def _candidates(percent: int) -> Callable:
-    """Pairs of each entry's members that their sketches allow and that no links join yet."""
+def _forest(near: np.ndarray) -> list[tuple[int, int]]:
+    """Edges of a spanning forest of the graph with this adjacency matrix."""
+    left, edges = np.ones(len(near), dtype=bool), []
+    for root in range(len(near)):
+        if not left[root]:
+            continue
+        left[root], todo = False, [root]
+        while todo:
+            at = todo.pop()
+            reached = np.nonzero(near[at] & left)[0]
+            left[reached] = False
+            edges += [(at, int(r)) for r in reached]
+            todo += reached.tolist()
+    return edges
+
+
+def _candidates(percent: int, spanning: bool) -> Callable:
+    """Pairs of each entry's members that their sketches allow and that no links join yet.
+
+    ``spanning``: only as many of them as could join the members into one group.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -249,7 +268,8 @@ def _candidates(percent: int) -> Callable:
                     [_may_be_similar((n[i], sketch[i]), (n[own], sketch[own]), percent) for i in range(at, at + size)]
                 )
                 near &= groups[own, None] != groups[None, own]
-                pairs = ((int(ids[at + i]), int(ids[at + j])) for i, j in np.argwhere(np.triu(near, 1)))
+                edges = _forest(near) if spanning else np.argwhere(np.triu(near, 1))
+                pairs = ((int(ids[at + i]), int(ids[at + j])) for i, j in edges)
                 found.update((min(pair), max(pair)) for pair in pairs)
             yield pd.DataFrame(list(found), columns=["a", "b"], dtype="int64")
 
@@ -277,7 +297,8 @@ def _members(shared: DataFrame, nodes: DataFrame) -> DataFrame:
         lists.select(F.xxhash64("ids").alias("list"), F.explode("ids").alias("set_id"))
         .join(nodes, "set_id")
         .groupBy("list")
-        .agg(F.collect_list(member).alias("m"))
+        # In order of ids, so that overlapping lists have the same spanning forests.
+        .agg(F.sort_array(F.collect_list(member)).alias("m"))
     )
     return members.select(*(F.col("m")[c].alias(c) for c in ("ids", "sizes", "sketch", "groups")))
 
@@ -343,15 +364,18 @@ def _groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     groups = materialize(connected_components(links), "groups")
 
     # What is left are pairs between groups: most entries hold one group only by now.
-    grouped = nodes.drop("doc_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-    grouped = grouped.withColumn("group", F.coalesce("component", "set_id")).drop("component")
-    mixed = shared.where("n > 2").join(grouped.select("set_id", "group"), "set_id").groupBy("entry")
-    mixed = mixed.agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a <> b").select("entry")
-    rest = _members(shared.join(mixed, "entry", "left_semi"), grouped)
-    rest = rest.mapInPandas(_candidates(percent), "a long, b long").distinct()
-    rest = materialize(rest.join(first, ["a", "b"], "left_anti"), "other-candidates")
-    more = _similar(rest, docs, nodes, words, percent)
-    groups = connected_components(links.unionByName(more))
+    # First those that could join an entry's groups, then whatever is still apart.
+    for spanning in (True, False):
+        grouped = nodes.drop("doc_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+        grouped = grouped.withColumn("group", F.coalesce("component", "set_id")).drop("component")
+        mixed = shared.where("n > 2").join(grouped.select("set_id", "group"), "set_id").groupBy("entry")
+        mixed = mixed.agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a <> b").select("entry")
+        rest = _members(shared.join(mixed, "entry", "left_semi"), grouped)
+        rest = rest.mapInPandas(_candidates(percent, spanning), "a long, b long").distinct()
+        rest = materialize(rest.join(first, ["a", "b"], "left_anti"), "other-candidates")
+        links = materialize(links.unionByName(_similar(rest, docs, nodes, words, percent)), "links")
+        groups = materialize(connected_components(links), "groups")
+        first = first.unionByName(rest)
     return _with_components(sets, nodes, groups)
 
 

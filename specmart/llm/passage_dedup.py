@@ -7,9 +7,10 @@ documents share a passage.  Per pair of documents, matches in the same order are
 with gap costs through a Fenwick tree.  Chains are then aligned word by word, over small
 edits and out to the passage's real ends.
 
-The first document with a seed may hold only a short piece of a passage.  So what the
-seeds leave is looked up by whole sequences of ``least_words`` words: each that an earlier
-document holds lies in the passages found.
+The first document with a seed may hold only a short piece of a passage.  So sequences of
+``least_words`` words that no found passage covers, but whose seeds all occur earlier, are
+looked up whole in all documents: each that an earlier document holds lies in the passages
+found.  Texts are read once, into word codes that all later steps use.
 
 Defined results: words are separated by ASCII white space, A-Z count as a-z; the first
 document (smallest ``doc_id``) with a passage keeps it; passages under ``least_words``
@@ -19,8 +20,7 @@ words are ignored; null, empty and short texts have none.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -38,6 +38,8 @@ LEAST_WORDS = 50
 COMMON_SEEDS = 1000
 SEED_VALUE = 8.0
 GAP_COST = 0.15
+# Size, in bits, of the table that recognises long sequences to look up in all documents.
+LOOKUP_BITS = 26
 # Words on either side of a chain that its ends may extend over.
 MARGIN = 40
 # Edited words in a row that an alignment steps over, and equal words needed after.
@@ -47,74 +49,65 @@ EQUAL_AFTER = 3
 _STEPS = np.arange(LARGEST_EDIT + 1)
 EDIT_COST = 16 * (_STEPS[:, None] + _STEPS) + np.abs(_STEPS[:, None] - _STEPS)
 CHAINS = "doc_id long, source_id long, places array<int>, sources array<int>"
-
-
-def sequence_hashes(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """Hashes of the sequences of ``length`` words at these places."""
-    value = np.zeros(len(starts), np.uint64)
-    for i in range(length):
-        value = value * np.uint64(0x9E3779B97F4A7C15) + words[starts + i]
+MULTIPLIER = 0x9E3779B97F4A7C15
+
+
+def sequence_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of all sequences of ``length`` words, joined from sequences of doubling lengths."""
+    n = max(0, len(words) - length + 1)
+    value, done = np.zeros(n, np.uint64), 0
+    part, size, power = words.astype(np.uint64), 1, MULTIPLIER
+    while n and size <= length:
+        factor = np.uint64(power)
+        if length & size:
+            value = value * factor + part[done : done + n]
+            done += size
+        part = part[:-size] * factor + part[size:]
+        size, power = 2 * size, power * power % 2**64
     value = (value ^ value >> np.uint64(32)) * np.uint64(0xFF51AFD7ED558CCD)
     return value ^ value >> np.uint64(32)
 
 
 def window_seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all sequences of ``SEED_WORDS`` words, and each window's seed among them."""
-    n = len(words) - SEED_WORDS + 1
-    if n < 1:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    value = sequence_hashes(words, np.arange(n), SEED_WORDS)
-    windows = np.lib.stride_tricks.sliding_window_view(value, min(WINDOW, n))
+    value = sequence_hashes(words, SEED_WORDS)
+    if not len(value):
+        return value, np.zeros(0, np.int64)
+    windows = np.lib.stride_tricks.sliding_window_view(value, min(WINDOW, len(value)))
     return value, windows.argmin(axis=1) + np.arange(len(windows))
 
 
-def seeds_of(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and places of the sampled word sequences."""
-    value, chosen = window_seeds(words)
-    places = np.unique(chosen)
-    return value[places], places
-
-
-def long_sequences_of(words: np.ndarray, repeated: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and places of the sequences of ``least_words`` words that may be repeated.
-
-    Texts that share a sequence share the seeds of all windows inside it, so only those
-    are kept whose seeds are all in the table ``repeated``.
-    """
-    starts = np.arange(max(0, len(words) - least_words + 1))
-    inside = least_words - SEED_WORDS - WINDOW + 2
-    if inside > 0 and len(starts):
-        value, chosen = window_seeds(words)
-        known = np.concatenate([[0], np.cumsum(in_table(repeated, value[chosen]))])
-        starts = starts[known[starts + inside] - known[starts] == inside]
-    return sequence_hashes(words, starts, least_words), starts
-
-
-def document_seeds(
-    docs: DataFrame, sample: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]] = seeds_of
-) -> DataFrame:
-    """``seed, doc_id, place`` of every whole text."""
+def coded_documents(docs: DataFrame) -> DataFrame:
+    """``doc_id, n_words``, a code for each word, and the seeds with their places."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.iloc[at : at + 1000]
-                found = [sample(_word_hashes(text, hashes)) for text in part.text]
-                yield pd.DataFrame(
-                    {
-                        "seed": np.concatenate([s for s, _ in found]).view(np.int64),
-                        "doc_id": np.repeat(part.doc_id.to_numpy(), [len(s) for s, _ in found]),
-                        "place": np.concatenate([p for _, p in found]),
-                    }
-                )
+            for at in range(0, len(batch), 500):
+                rows = []
+                for doc_id, text in batch.iloc[at : at + 500].itertuples(index=False):
+                    words = text.encode().lower().split()
+                    codes = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)) >> np.uint64(33)
+                    value, chosen = window_seeds(codes)
+                    places = np.unique(chosen)
+                    rows.append((doc_id, len(words), codes.astype(np.int32), value[places].view(np.int64), places.astype(np.int32)))
+                yield pd.DataFrame(rows, columns=["doc_id", "n_words", "words", "seed", "place"])
+
+    coded = docs.select("doc_id", "text").mapInPandas(
+        run, "doc_id long, n_words int, words array<int>, seed array<long>, place array<int>"
+    )
+    return materialize(coded, "coded-words")
+
 
-    return docs.mapInPandas(run, "seed long, doc_id long, place int")
+def words_of(coded: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """``column`` and ``words`` of the documents that ``ids`` names there (and maybe a few others)."""
+    table = bit_table(ids, column)
 
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch[in_table(table, batch[column].to_numpy().astype(np.int64))]
 
-def _word_hashes(text: str, hashes: WordHashes) -> np.ndarray:
-    words = text.encode().lower().split()
-    return np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    return coded.select(F.col("doc_id").alias(column), "words").mapInPandas(run, f"{column} long, words array<int>")
 
 
 class MaxTree:
@@ -211,82 +204,145 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     Returns ``doc_id, first_word, end_word, source_doc_id, source_first_word, likeness``;
     places count words from 0, the end exclusive; ``likeness`` is the share of equal words.
     """
+    if least_words < SEED_WORDS + WINDOW - 1:
+        raise ValueError(f"passages under {SEED_WORDS + WINDOW - 1} words may hold no common seed")
     docs = docs.select("doc_id", text_or_empty("text").alias("text"))
     with temporary_stages(docs.sparkSession) as keep:
-        return keep(_passages(docs, least_words))
-
+        return keep(_passages(coded_documents(docs), least_words))
 
-def _sources(seeds: DataFrame) -> DataFrame:
-    """``seed, n, source_id, source``: the first place of each seed of several documents."""
-    first = seeds.groupBy("seed").agg(
-        F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n")
-    )
-    first = first.where("last > first.doc_id").select(
-        "seed", "n", F.col("first.doc_id").alias("source_id"), F.col("first.place").alias("source")
-    )
-    return materialize(first, "seed-sources")
 
+def _matches(seeds: DataFrame, held: DataFrame) -> DataFrame:
+    """Per document the ``place`` of each of its ``seeds`` that an earlier document holds.
 
-def _matches(seeds: DataFrame, first: DataFrame) -> DataFrame:
-    """``seeds`` that an earlier document holds, with their first place."""
+    ``held`` has the seeds of all documents; ``source_id`` and ``source`` say where the
+    first of them has it.  Places rise.
+    """
+    first = held.groupBy("seed").agg(
+        F.min("doc_id").alias("source_id"),
+        F.min_by("place", "doc_id").alias("source"),
+        F.max("doc_id").alias("last"),
+        F.count("*").alias("n"),
+    )
+    first = materialize(first.where("last > source_id").drop("last"), "seed-sources")
     # A seed of a very common passage would meet all its matches in one task.  At most
     # ``COMMON_SEEDS`` seeds can be this common, so they are broadcast instead.
-    is_common = F.col("n") * COMMON_SEEDS > seeds.count()
+    is_common = F.col("n") * COMMON_SEEDS > held.count()
     common = F.broadcast(first.where(is_common).drop("n"))
     rest = seeds.join(common.select("seed"), "seed", "left_anti").join(first.where(~is_common).drop("n"), "seed")
-    return seeds.join(common, "seed").unionByName(rest).where("doc_id <> source_id")
-
-
-def _passages(docs: DataFrame, least_words: int) -> DataFrame:
-    seeds = materialize(document_seeds(docs), "seeds")
-    first = _sources(seeds)
-    matches = (
-        _matches(seeds, first)
-        .groupBy("doc_id", "source_id")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("place", "source"))).alias("m"),
-            (F.max("place") - F.min("place")).alias("spread"),
-        )
-        # What lies between two seeds, or a seed and the end, is shorter than a window.
-        .where(F.col("spread") + SEED_WORDS + 2 * WINDOW + LARGEST_EDIT >= least_words)
-        .select("doc_id", "source_id", F.col("m.place").alias("places"), F.col("m.source").alias("sources"))
-    )
+    matches = seeds.join(common, "seed").unionByName(rest).where("doc_id > source_id")
+    matches = matches.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("place", "source_id", "source"))).alias("m"))
+    return materialize(matches.select("doc_id", "m.place", "m.source_id", "m.source"), "matches")
+
+
+def _passages(coded: DataFrame, least_words: int) -> DataFrame:
+    seeds = coded.select("doc_id", F.inline(F.arrays_zip("seed", "place")))
+    matches = _matches(seeds, seeds)
 
     def chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, source_id, places, sources in batch.itertuples(index=False):
-                for members in chains(places, sources):
-                    rows.append((doc_id, source_id, places[members], sources[members]))
+            for doc_id, places, source_ids, sources in batch.itertuples(index=False):
+                order = np.argsort(source_ids, kind="stable")
+                starts = np.flatnonzero(np.diff(source_ids[order], prepend=source_ids[order[0]] - 1))
+                ends = np.append(starts[1:], len(order))
+                # What lies between two seeds, or a seed and the end, is shorter than a window.
+                reach = places[order[ends - 1]] - places[order[starts]] + SEED_WORDS + 2 * WINDOW + LARGEST_EDIT
+                for start, end in zip(starts[reach >= least_words], ends[reach >= least_words]):
+                    of_source = order[start:end]
+                    for members in chains(places[of_source], sources[of_source]):
+                        chosen = of_source[members]
+                        rows.append((doc_id, source_ids[chosen[0]], places[chosen], sources[chosen]))
             yield pd.DataFrame(rows, columns=["doc_id", "source_id", "places", "sources"])
 
-    found = materialize(_aligned(docs, matches.mapInPandas(chain, CHAINS), least_words), "chained-passages")
-    left = _left_sequences(docs, bit_table(first, "seed"), found, least_words)
+    found = materialize(_aligned(coded, matches.mapInPandas(chain, CHAINS), least_words), "chained-passages")
     # Sequences of one passage may each lead to the whole of it.
-    more = _aligned(docs, left, least_words).dropDuplicates(["doc_id", "first_word", "end_word", "source_doc_id"])
-    return found.unionByName(more)
+    more = _aligned(coded, _left_sequences(coded, matches, found, least_words), least_words)
+    return found.unionByName(more.dropDuplicates(["doc_id", "first_word", "end_word", "source_doc_id"]))
+
+
+def _spans(starts: np.ndarray | None, ends: np.ndarray | None) -> list[tuple[int, int]]:
+    return [] if starts is None else list(zip(starts.tolist(), ends.tolist()))
+
+
+def uncovered_words(n_words: int, spans: list[tuple[int, int]]) -> np.ndarray:
+    """How many of the words before each place lie in none of ``spans``."""
+    bare = np.ones(n_words + 1, np.int64)
+    bare[0] = 0
+    for start, end in spans:
+        bare[start + 1 : end + 1] = 0
+    return np.cumsum(bare)
+
 
+def may_hold_more(n_words: int, places: np.ndarray, spans: list[tuple[int, int]], least_words: int) -> bool:
+    """Whether a long sequence outside ``spans`` can have all its seeds at ``places``."""
+    parted = np.flatnonzero(np.diff(places) > WINDOW)
+    first, last = places[np.append(0, parted + 1)], places[np.append(parted, len(places) - 1)]
+    # Its first window's seed is near its start, its last window's seed near its end.
+    low = np.maximum(first - WINDOW + 1, 0)
+    high = np.minimum(last - (least_words - SEED_WORDS - WINDOW + 1), n_words - least_words)
+    low, high = low[low <= high], high[low <= high]
+    bare = uncovered_words(n_words, spans)
+    return bool((bare[high + least_words] > bare[low]).any())
 
-def _left_sequences(docs: DataFrame, repeated: np.ndarray, found: DataFrame, least_words: int) -> DataFrame:
+
+def left_starts(words: np.ndarray, places: np.ndarray, spans: list[tuple[int, int]], least_words: int) -> np.ndarray:
+    """Starts of the long sequences outside ``spans`` whose seeds are all at ``places``.
+
+    Texts that share a sequence share the seeds of all windows inside it.
+    """
+    value, chosen = window_seeds(words)
+    is_known = np.zeros(len(value), bool)
+    is_known[places] = True
+    known = np.concatenate([[0], np.cumsum(is_known[chosen])])
+    starts = np.arange(max(0, len(words) - least_words + 1))
+    inside = least_words - SEED_WORDS - WINDOW + 2
+    bare = uncovered_words(len(words), spans)
+    return starts[(known[starts + inside] - known[starts] == inside) & (bare[starts + least_words] > bare[starts])]
+
+
+def _left_sequences(coded: DataFrame, matches: DataFrame, found: DataFrame, least_words: int) -> DataFrame:
     """Chains for the words of repeated long sequences that no passage in ``found`` holds."""
-    sample = partial(long_sequences_of, repeated=repeated, least_words=least_words)
-    sequences = materialize(document_seeds(docs, sample), "long-sequences")
-    matches = (
-        _matches(sequences, _sources(sequences))
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "source_id", "source"))).alias("m"))
-    )
     spans = found.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "end_word")).alias("s"))
-    matches = matches.join(spans, "doc_id", "left").select(
-        "doc_id", "m.place", "m.source_id", "m.source", F.col("s.first_word").alias("starts"), F.col("s.end_word").alias("ends")
-    )
+    spans = spans.select("doc_id", F.col("s.first_word").alias("starts"), F.col("s.end_word").alias("ends"))
+    open_docs = matches.select("doc_id", "place").join(coded.select("doc_id", "n_words"), "doc_id").join(spans, "doc_id", "left")
+
+    def still_open(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            more = [
+                may_hold_more(r.n_words, r.place, _spans(r.starts, r.ends), least_words) for r in batch.itertuples(index=False)
+            ]
+            yield batch[np.array(more, dtype=bool)]
+
+    open_docs = materialize(open_docs.mapInPandas(still_open, open_docs.schema), "open-documents")
+
+    def sequences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for r in batch.itertuples(index=False):
+                places = left_starts(r.words, r.place, _spans(r.starts, r.ends), least_words)
+                if len(places):
+                    yield _sequence_rows(r.doc_id, sequence_hashes(r.words, least_words), places)
+
+    left = open_docs.join(words_of(coded, open_docs, "doc_id"), "doc_id")
+    left = materialize(left.mapInPandas(sequences, "seed long, doc_id long, place int"), "left-sequences")
+    table = bit_table(left, "seed", LOOKUP_BITS)
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc_id, words in batch.itertuples(index=False):
+                value = sequence_hashes(words, least_words)
+                places = np.flatnonzero(in_table(table, value))
+                if len(places):
+                    yield _sequence_rows(doc_id, value, places)
+
+    held = coded.select("doc_id", "words").where(F.col("n_words") >= least_words)
+    held = materialize(held.mapInPandas(search, "seed long, doc_id long, place int"), "held-sequences")
+    matches = _matches(left, held).join(spans, "doc_id", "left")
 
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for doc_id, places, source_ids, sources, starts, ends in batch.itertuples(index=False):
-                spans = [] if starts is None else list(zip(starts.tolist(), ends.tolist()))
-                for i, length in uncovered_runs(places, source_ids, sources, spans, least_words):
+                for i, length in uncovered_runs(places, source_ids, sources, _spans(starts, ends), least_words):
                     reach = np.array([0, length - min(SEED_WORDS, length)], np.int32)
                     rows.append((doc_id, source_ids[i], places[i] + reach, sources[i] + reach))
             yield pd.DataFrame(rows, columns=["doc_id", "source_id", "places", "sources"])
@@ -294,6 +350,10 @@ def _left_sequences(docs: DataFrame, repeated: np.ndarray, found: DataFrame, lea
     return matches.mapInPandas(choose, CHAINS)
 
 
+def _sequence_rows(doc_id: int, value: np.ndarray, places: np.ndarray) -> pd.DataFrame:
+    return pd.DataFrame({"seed": value[places].view(np.int64), "doc_id": doc_id, "place": places.astype(np.int32)})
+
+
 def uncovered_runs(
     places: np.ndarray, source_ids: np.ndarray, sources: np.ndarray, spans: list[tuple[int, int]], least_words: int
 ) -> list[tuple[int, int]]:
@@ -319,21 +379,9 @@ def uncovered_runs(
     return out
 
 
-def _aligned(docs: DataFrame, chained: DataFrame, least_words: int) -> DataFrame:
+def _aligned(coded: DataFrame, chained: DataFrame, least_words: int) -> DataFrame:
     """Passages around chains, aligned word by word."""
     chained = materialize(chained, "chains")
-    table = bit_table(chained.select(F.explode(F.array("doc_id", "source_id")).alias("id")), "id")
-
-    def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
-        for batch in batches:
-            batch = batch[in_table(table, batch.doc_id.to_numpy().astype(np.int64))]
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at : at + 500]
-                codes = [(_word_hashes(t, hashes) >> np.uint64(33)).astype(np.int32) for t in part.text]
-                yield pd.DataFrame({"id": part.doc_id, "words": codes})
-
-    coded = materialize(docs.mapInPandas(words, "id long, words array<int>"), "coded-words")
 
     def around(places: str, name: str):
         """The words around a chain and where they start."""
@@ -341,10 +389,10 @@ def _aligned(docs: DataFrame, chained: DataFrame, least_words: int) -> DataFrame
         length = F.element_at(places, -1) + SEED_WORDS + MARGIN - start
         return F.slice("words", start + 1, length).alias(name), start.alias(f"{name}_start")
 
-    pairs = chained.join(coded.withColumnRenamed("id", "doc_id"), "doc_id").select(
+    pairs = chained.join(words_of(coded, chained, "doc_id"), "doc_id").select(
         *chained.columns, *around("places", "a")
     )
-    pairs = pairs.join(coded.withColumnRenamed("id", "source_id"), "source_id").select(
+    pairs = pairs.join(words_of(coded, chained, "source_id"), "source_id").select(
         "doc_id", "source_id", "places", "sources", "a", "a_start", *around("sources", "b")
     )
 

@@ -100,22 +100,22 @@ def set_id(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - 2**63
 
 
-def bit_table(ids: DataFrame, column: str) -> np.ndarray:
-    """Which of ``2 ** TABLE_BITS`` slots hold an id: a table of fixed size."""
-    slot = F.col(column).bitwiseAND((1 << TABLE_BITS) - 1).cast("int")
+def bit_table(ids: DataFrame, column: str, bits: int = TABLE_BITS) -> np.ndarray:
+    """Which of ``2 ** bits`` slots hold an id: a table of fixed size."""
+    slot = F.col(column).bitwiseAND((1 << bits) - 1).cast("int")
     rows = (
         ids.select((slot / 32).cast("int").alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), slot % 32).alias("bit"))
         .groupBy("word")
         .agg(F.bit_or("bit").alias("bits"))
         .toPandas()
     )
-    table = np.zeros(1 << TABLE_BITS - 5, dtype=np.uint32)
+    table = np.zeros(1 << bits - 5, dtype=np.uint32)
     table[rows.word.to_numpy(dtype=np.int64)] = rows.bits.to_numpy(dtype=np.uint32)
     return table
 
 
 def in_table(table: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    slot = ids.astype(np.uint64) & np.uint64((1 << TABLE_BITS) - 1)
+    slot = ids.astype(np.uint64) & np.uint64(32 * len(table) - 1)
     return (table[(slot >> np.uint64(5)).astype(np.int64)] >> (slot & np.uint64(31)).astype(np.uint32) & 1).astype(bool)
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specmart.llm.common import read_documents, text_or_empty
-from specmart.llm.shingle_join import WordHashes, bit_table, in_table
+from specmart.llm.shingle_join import bit_table, in_table
 from specmart.session import materialize, temporary_stages
 
 SEED_WORDS = 8
@@ -50,6 +50,31 @@ _STEPS = np.arange(LARGEST_EDIT + 1)
 EDIT_COST = 16 * (_STEPS[:, None] + _STEPS) + np.abs(_STEPS[:, None] - _STEPS)
 CHAINS = "doc_id long, source_id long, places array<int>, sources array<int>"
 MULTIPLIER = 0x9E3779B97F4A7C15
+IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+
+
+def _mixed(value: np.ndarray) -> np.ndarray:
+    value = (value ^ value >> np.uint64(32)) * np.uint64(0xFF51AFD7ED558CCD)
+    return value ^ value >> np.uint64(32)
+
+
+class WordCodes:
+    """31-bit codes of a text's words: polynomials of their bytes, from running sums over the text."""
+
+    def __init__(self):
+        self.powers = self.inverses = np.ones(1, np.uint64)
+
+    def __call__(self, text: str) -> np.ndarray:
+        raw = np.frombuffer(text.encode().lower(), np.uint8)
+        if len(raw) > len(self.powers):
+            factors = np.full((2, 2 * len(raw)), [[MULTIPLIER], [pow(MULTIPLIER, -1, 2**64)]], np.uint64)
+            factors[:, 0] = 1
+            self.powers, self.inverses = np.cumprod(factors, axis=1)
+        edges = np.flatnonzero(np.diff(~IS_SPACE[raw], prepend=False, append=False))
+        starts, ends = edges[::2], edges[1::2]
+        total = np.zeros(len(raw) + 1, np.uint64)
+        np.cumsum((raw + np.uint8(1)) * self.powers[: len(raw)], out=total[1:])
+        return _mixed((total[ends] - total[starts]) * self.inverses[starts]) >> np.uint64(33)
 
 
 def sequence_hashes(words: np.ndarray, length: int) -> np.ndarray:
@@ -64,8 +89,7 @@ def sequence_hashes(words: np.ndarray, length: int) -> np.ndarray:
             done += size
         part = part[:-size] * factor + part[size:]
         size, power = 2 * size, power * power % 2**64
-    value = (value ^ value >> np.uint64(32)) * np.uint64(0xFF51AFD7ED558CCD)
-    return value ^ value >> np.uint64(32)
+    return _mixed(value)
 
 
 def window_seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -73,24 +97,29 @@ def window_seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     value = sequence_hashes(words, SEED_WORDS)
     if not len(value):
         return value, np.zeros(0, np.int64)
-    windows = np.lib.stride_tricks.sliding_window_view(value, min(WINDOW, len(value)))
-    return value, windows.argmin(axis=1) + np.arange(len(windows))
+    # The lowest 6 bits hold the place, so that a window's minimum tells where it is.
+    size, width = min(WINDOW, len(value)), 1
+    least = value & ~np.uint64(63) | np.arange(len(value), dtype=np.uint64) & np.uint64(63)
+    while 2 * width <= size:
+        least, width = np.minimum(least[:-width], least[width:]), 2 * width
+    windows = np.arange(len(value) - size + 1)
+    least = np.minimum(least[: len(windows)], least[size - width :])
+    return value, windows + ((least & np.uint64(63)).astype(np.int64) - windows & 63)
 
 
 def coded_documents(docs: DataFrame) -> DataFrame:
     """``doc_id, n_words``, a code for each word, and the seeds with their places."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
+        coder = WordCodes()
         for batch in batches:
             for at in range(0, len(batch), 500):
                 rows = []
                 for doc_id, text in batch.iloc[at : at + 500].itertuples(index=False):
-                    words = text.encode().lower().split()
-                    codes = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)) >> np.uint64(33)
+                    codes = coder(text)
                     value, chosen = window_seeds(codes)
                     places = np.unique(chosen)
-                    rows.append((doc_id, len(words), codes.astype(np.int32), value[places].view(np.int64), places.astype(np.int32)))
+                    rows.append((doc_id, len(codes), codes.astype(np.int32), value[places].view(np.int64), places.astype(np.int32)))
                 yield pd.DataFrame(rows, columns=["doc_id", "n_words", "words", "seed", "place"])
 
     coded = docs.select("doc_id", "text").mapInPandas(
@@ -317,10 +346,12 @@ def _left_sequences(coded: DataFrame, matches: DataFrame, found: DataFrame, leas
 
     def sequences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            found = []
             for r in batch.itertuples(index=False):
                 places = left_starts(r.words, r.place, _spans(r.starts, r.ends), least_words)
                 if len(places):
-                    yield _sequence_rows(r.doc_id, sequence_hashes(r.words, least_words), places)
+                    found.append((r.doc_id, sequence_hashes(r.words, least_words)[places], places))
+            yield _sequence_rows(found)
 
     left = open_docs.join(words_of(coded, open_docs, "doc_id"), "doc_id")
     left = materialize(left.mapInPandas(sequences, "seed long, doc_id long, place int"), "left-sequences")
@@ -328,11 +359,12 @@ def _left_sequences(coded: DataFrame, matches: DataFrame, found: DataFrame, leas
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            found = []
             for doc_id, words in batch.itertuples(index=False):
                 value = sequence_hashes(words, least_words)
                 places = np.flatnonzero(in_table(table, value))
-                if len(places):
-                    yield _sequence_rows(doc_id, value, places)
+                found.append((doc_id, value[places], places))
+            yield _sequence_rows(found)
 
     held = coded.select("doc_id", "words").where(F.col("n_words") >= least_words)
     held = materialize(held.mapInPandas(search, "seed long, doc_id long, place int"), "held-sequences")
@@ -350,8 +382,16 @@ def _left_sequences(coded: DataFrame, matches: DataFrame, found: DataFrame, leas
     return matches.mapInPandas(choose, CHAINS)
 
 
-def _sequence_rows(doc_id: int, value: np.ndarray, places: np.ndarray) -> pd.DataFrame:
-    return pd.DataFrame({"seed": value[places].view(np.int64), "doc_id": doc_id, "place": places.astype(np.int32)})
+def _sequence_rows(found: list[tuple[int, np.ndarray, np.ndarray]]) -> pd.DataFrame:
+    """Rows ``seed, doc_id, place`` from each document's hashes and places."""
+    doc_ids, values, places = zip(*found) if found else ((), (), ())
+    return pd.DataFrame(
+        {
+            "seed": np.concatenate([np.zeros(0, np.uint64), *values]).view(np.int64),
+            "doc_id": np.repeat(np.array(doc_ids, np.int64), [len(p) for p in places]),
+            "place": np.concatenate([np.zeros(0, np.int64), *places]).astype(np.int32),
+        }
+    )
 
 
 def uncovered_runs(

@@ -17,7 +17,7 @@ from specmart.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, encode_texts, token_di
 from specmart.llm.common import tokenizer_file
 from specmart.llm.compression_quality import fit_quality, score_quality
 from specmart.llm.license_scan import TEMPLATES, TemplateAutomaton, scan_licenses, scan_text
-from specmart.llm.passage_dedup import remove_repeated_passages, repeated_passages, uncovered_runs
+from specmart.llm.passage_dedup import WordCodes, remove_repeated_passages, repeated_passages, uncovered_runs
 from specmart.llm.personal_data import find_personal_data
 from specmart.llm.secret_ledger import RULES, redact, scan_into_ledger, scan_versions
 from specmart.llm.sequence_packing import pack_documents, plan_sequences
@@ -130,6 +130,36 @@ def test_passage_whose_parts_occur_earlier_elsewhere(spark):
     assert all(r.first_word <= 60 and r.end_word >= 112 for r in found)
 
 
+def test_word_codes_are_equal_for_equal_words():
+    texts = ["", " \n", "A b\ta  B\x0bab ba", "x" * 3000 + " é É 日本 a\x00 a", prose(1, 500)]
+    coder, code_of = WordCodes(), {}
+    for text in texts:
+        words = text.encode().lower().split()
+        codes = coder(text).tolist()
+        assert len(codes) == len(words)
+        assert all(code_of.setdefault(word, code) == code for word, code in zip(words, codes))
+    assert len(set(code_of.values())) == len(code_of)
+
+
+def test_every_repeated_window_lies_in_passages(spark):
+    rng = random.Random(5)
+    lines = [prose(5000 + i, rng.choice([20, 30, 55])) for i in range(12)]
+    texts = [" ".join([prose(6000 + i, 15), *rng.choices(lines, k=4), prose(7000 + i, 15)]) for i in range(60)]
+    covered = {}
+    for r in repeated_passages(docs(spark, texts)).collect():
+        covered.setdefault(r.doc_id, set()).update(range(r.first_word, r.end_word))
+    earlier, repeated = set(), 0
+    for doc_id, text in enumerate(texts):
+        words = text.split()
+        windows = [tuple(words[i : i + 50]) for i in range(len(words) - 49)]
+        for i, window in enumerate(windows):
+            if window in earlier:
+                repeated += 1
+                assert covered[doc_id].issuperset(range(i, i + 50))
+        earlier.update(windows)
+    assert repeated > 100
+
+
 def test_long_sequences_left_by_other_passages():
     places, sources = np.array([0, 1, 2, 30, 31, 90]), np.array([5, 6, 7, 0, 1, 8])
     source_ids = np.array([1, 1, 1, 2, 2, 1])

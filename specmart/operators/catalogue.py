@@ -8,9 +8,10 @@ distinct ``(key, row_id)`` captures, which makes them idempotent as well.
 Both aggregations combine map-side, so a brand with a huge share of sheets
 is reduced on every executor before the shuffle.
 
-Versions are written as new folders and committed by appending a row to a
-small ``_versions`` table; readers only see committed versions, so a failed
-or repeated write never exposes a partial table.
+The table lies in buckets by key.  A merge writes new versions of those buckets only that
+get new captures, and commits them together by appending to a small ``_versions`` table;
+readers only see committed versions, so a failed or repeated write never exposes a
+partial table.
 """
 
 from __future__ import annotations
@@ -23,6 +24,10 @@ from specmart.functions.text import fold_case, strip_space
 from specmart.session import raise_unless_missing
 
 KEYS = ["brand_key", "model_key"]
+# Buckets of a new catalogue; an existing one keeps its own number.
+BUCKETS = 64
+# Tasks that write one bucket's captures, since one model may have very many.
+CAPTURE_TASKS = 4
 
 
 def with_keys(vehicles: DataFrame) -> DataFrame:
@@ -65,38 +70,60 @@ def merge_latest(
     return merged, all_caps
 
 
-def _latest_version(spark: SparkSession, root: str) -> int | None:
+def _committed(spark: SparkSession, root: str) -> tuple[dict[int, int], int, int] | None:
+    """The latest version of each bucket, the number of buckets and the last version."""
     try:
-        row = spark.read.parquet(f"{root}/_versions").agg(F.max("version").alias("v")).first()
+        rows = (
+            spark.read.parquet(f"{root}/_versions")
+            .groupBy("bucket", "buckets")
+            .agg(F.max("version").alias("version"))
+            .collect()
+        )
     except AnalysisException as error:
         raise_unless_missing(error)
         return None
-    return None if row is None or row["v"] is None else int(row["v"])
+    if not rows:
+        return None
+    return {r.bucket: r.version for r in rows}, rows[0].buckets, max(r.version for r in rows)
+
+
+def _read_buckets(spark: SparkSession, root: str, versions: dict[int, int]) -> tuple[DataFrame, DataFrame]:
+    current, captures = (
+        spark.read.parquet(*(f"{root}/v{v}/{table}/bucket={b}" for b, v in sorted(versions.items())))
+        for table in ("current", "captures")
+    )
+    return current, captures
 
 
 def read_catalogue(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame] | None:
     """The latest committed ``(current, captures)`` tables, or None."""
-    v = _latest_version(spark, root)
-    if v is None:
-        return None
-    return (
-        spark.read.parquet(f"{root}/v{v}/current"),
-        spark.read.parquet(f"{root}/v{v}/captures"),
-    )
+    committed = _committed(spark, root)
+    return None if committed is None else _read_buckets(spark, root, committed[0])
 
 
-def merge_into_catalogue(spark: SparkSession, root: str, updates: DataFrame) -> DataFrame:
+def merge_into_catalogue(spark: SparkSession, root: str, updates: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """Merge prepared sheets into the catalogue stored at ``root``.
 
-    Writes a new version and commits it; returns the new current table.
-    Re-running with the same input writes an identical version.
+    Rewrites only buckets with captures that the catalogue does not know yet, so merging
+    the same sheets again writes nothing.  Returns the new current table.
     """
-    v = _latest_version(spark, root)
-    existing = read_catalogue(spark, root) if v is not None else None
-    current, captures = (existing if existing else (None, None))
-    merged, caps = merge_latest(current, captures, updates)
-    nv = 0 if v is None else v + 1
-    caps.write.mode("overwrite").parquet(f"{root}/v{nv}/captures")
-    merged.write.mode("overwrite").parquet(f"{root}/v{nv}/current")
-    spark.createDataFrame([(nv,)], "version int").write.mode("append").parquet(f"{root}/_versions")
-    return spark.read.parquet(f"{root}/v{nv}/current")
+    versions, buckets, last = _committed(spark, root) or ({}, buckets, -1)
+    bucket = F.pmod(F.xxhash64(*KEYS), F.lit(buckets)).cast("int")
+    new = with_keys(updates)
+    if versions:
+        new = new.join(_read_buckets(spark, root, versions)[1], [*KEYS, "row_id"], "left_anti")
+    touched = [r.bucket for r in new.select(bucket.alias("bucket")).distinct().collect()]
+    if touched:
+        known = {b: versions[b] for b in touched if b in versions}
+        current, captures = _read_buckets(spark, root, known) if known else (None, None)
+        merged, caps = merge_latest(current, captures, new.select(*updates.columns))
+        path = f"{root}/v{last + 1}"
+        caps = caps.withColumn("bucket", bucket).repartition("bucket", F.pmod("row_id", F.lit(CAPTURE_TASKS)))
+        caps.write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/captures")
+        merged = merged.withColumn("bucket", bucket).repartition("bucket")
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/current")
+        rows = [(last + 1, b, buckets) for b in touched]
+        commit = spark.createDataFrame(rows, "version int, bucket int, buckets int").coalesce(1)
+        commit.write.mode("append").parquet(f"{root}/_versions")
+    stored = read_catalogue(spark, root)
+    return stored[0] if stored else merge_latest(None, None, updates)[0]

@@ -40,3 +40,19 @@ def test_merge_in_parts_equals_one_pass(spark, tmp_path, small_dir):
     cat.merge_into_catalogue(spark, root, a)
     parts = cat.merge_into_catalogue(spark, root, b)
     assert canon(parts.collect()) == canon(whole.collect())
+
+
+def test_small_merge_leaves_other_buckets_alone(spark, tmp_path):
+    root = tmp_path / "cat"
+    files = lambda: {p for p in root.rglob("*.parquet")}
+    used = lambda: set(cat.read_catalogue(spark, str(root))[0].inputFiles())
+    assert cat.merge_into_catalogue(spark, str(root), _sheet(spark, [])).count() == 0
+    cat.merge_into_catalogue(spark, str(root), _sheet(spark, [(i, "Volta", f"M{i}", 3, 250.0) for i in range(100)]))
+    before, written = used(), files()
+    one = _sheet(spark, [(200, "Volta", "M7", 4, 260.0)])
+    merged = cat.merge_into_catalogue(spark, str(root), one)
+    assert merged.where("model_key = 'm7'").first().range_km == 260.0 and merged.count() == 100
+    assert len(before - used()) == 1 and written < files()
+    written = files()
+    cat.merge_into_catalogue(spark, str(root), one)
+    assert files() == written

@@ -8,8 +8,11 @@ checkpointed once so every round reads it without recomputing the cleaning.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,11 +106,35 @@ def nearest_centroid(zcols: list[str], centroids: list[list[float]]) -> Column:
     return F.expr(_nearest_sql(zcols, centroids))
 
 
-def distance_to_assigned(zcols: list[str], centroids: list[list[float]], cluster: Column) -> Column:
-    expr = F.lit(None).cast("double")
-    for i, c in enumerate(centroids):
-        expr = F.when(cluster == i, _sq_distance(zcols, c)).otherwise(expr)
-    return expr
+def cluster_totals(z: DataFrame, zcols: list[str], centroids: dict[int, list[list[float]]]) -> DataFrame:
+    """Per segmentation and cluster that has rows: their number, spread and sum of each column.
+
+    Returns ``_k``, the segmentation's key in ``centroids``; ``_c``, the cluster; ``_n``;
+    ``_spread``, the squared distances to the centroid; and the sums.  Rows are assigned to
+    all segmentations in one pass, in batches, and each task sends only its totals.
+    """
+    places = {k: np.array(c, dtype=float) for k, c in centroids.items()}
+
+    def total(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = {k: np.zeros((len(c), 2 + len(zcols))) for k, c in places.items()}
+        for batch in batches:
+            points = batch.to_numpy(dtype=float)
+            for k, c in places.items():
+                distance = sum((points[:, i, None] - c[:, i]) ** 2 for i in range(len(zcols)))
+                # An exact tie goes to the lower index.
+                nearest = np.where(np.isnan(distance), np.inf, distance).argmin(axis=1)
+                own = distance[np.arange(len(points)), nearest]
+                for i, weights in enumerate([None, own, *points.T]):
+                    sums[k][:, i] += np.bincount(nearest, weights, minlength=len(c))
+        for k, found in sums.items():
+            rows = pd.DataFrame(found, columns=["_n", "_spread", *zcols]).astype({"_n": int})
+            rows.insert(0, "_k", k)
+            rows.insert(1, "_c", range(len(rows)))
+            yield rows[rows["_n"] > 0]
+
+    schema = "_k int, _c int, _n long, _spread double, " + ", ".join(f"`{c}` double" for c in zcols)
+    parts = z.select(*zcols).mapInPandas(total, schema)
+    return parts.groupBy("_k", "_c").agg(*[F.sum(c).alias(c) for c in ["_n", "_spread", *zcols]])
 
 
 def first_distinct_vectors(z: DataFrame, zcols: list[str], k: int, id_col: str = "row_id") -> list[list[float]]:
@@ -136,22 +163,14 @@ def lloyd_rounds_many(
 ) -> dict[int, list[list[float]]]:
     """Lloyd rounds for several cluster counts at once: one job per round.
 
-    Every row is assigned under each segmentation in the same pass and the
-    means of all segmentations come from one grouped aggregation keyed by
-    ``(k, cluster)``.  A cluster that receives no rows keeps its centroid.
+    Every row is assigned under each segmentation in the same pass.  A cluster
+    that receives no rows keeps its centroid.
     """
     cents = {k: [list(c) for c in v] for k, v in starts.items()}
     for _ in range(rounds):
-        tags = "array(" + ", ".join(
-            f"named_struct('_k', {k}, '_c', {_nearest_sql(zcols, c)})" for k, c in cents.items()
-        ) + ")"
-        tagged = z.select(F.inline(F.expr(tags)), *zcols)
-        means = (
-            tagged.groupBy("_k", "_c")
-            .agg(*[round_half_even(F.avg(c), digits).alias(c) for c in zcols])
-            .collect()
-        )
-        for r in means:
+        totals = cluster_totals(z, zcols, cents)
+        means = totals.select("_k", "_c", *[round_half_even(F.col(c) / F.col("_n"), digits).alias(c) for c in zcols])
+        for r in means.collect():
             cents[r["_k"]][r["_c"]] = [float(r[c]) for c in zcols]
     return cents
 
@@ -268,16 +287,15 @@ def kmeans_mllib(
     return assigned, KMeansResult(scaler, ordered, [sizes[mapping.index(i)] for i in range(k)] if sizes else [])
 
 
-def cluster_summary(assigned: DataFrame, model: KMeansResult, k: int) -> DataFrame:
-    """Per cluster id 0..k-1: size and within-cluster squared distance sum."""
-    zcols = [z_name(f) for f in model.scaler.features]
-    d = distance_to_assigned(zcols, model.centroids, F.col("cluster"))
-    stats = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"), F.sum(d).alias("wcss"))
-    ids = assigned.sparkSession.range(k).select(F.col("id").cast("int").alias("cluster"))
-    return ids.join(stats, "cluster", "left").select(
+def cluster_summary(z: DataFrame, zcols: list[str], centroids: dict[int, list[list[float]]]) -> DataFrame:
+    """Per segmentation ``k`` and cluster id: size and within-cluster squared distance sum."""
+    ids = [(k, old, new) for k, c in centroids.items() for old, new in enumerate(renumber(c)[1])]
+    numbered = z.sparkSession.createDataFrame(ids, "_k int, _c int, cluster int")
+    return numbered.join(cluster_totals(z, zcols, centroids), ["_k", "_c"], "left").select(
+        F.col("_k").alias("k"),
         "cluster",
-        F.coalesce(F.col("size"), F.lit(0)).cast("long").alias("size"),
-        F.coalesce(F.col("wcss"), F.lit(0.0)).alias("wcss"),
+        F.coalesce("_n", F.lit(0)).cast("long").alias("size"),
+        F.coalesce("_spread", F.lit(0.0)).alias("wcss"),
     )
 
 
@@ -308,8 +326,6 @@ def ols_fit(df: DataFrame, features: list[str], label: str) -> LinearModel:
     matrix of the feature count's size).  R squared on the training rows is
     ``b' cov(X, y) / var(y)``, which equals ``1 - SSE / SST``.
     """
-    import numpy as np
-
     cc = df.dropna(subset=[*features, label])
     p = len(features)
     aggs = [F.count(F.lit(1)).alias("n"), F.var_pop(label).alias("vy"), F.avg(label).alias("my")]

@@ -147,18 +147,7 @@ def kmeans_k_sweep(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = (2,
     first = ml.first_distinct_vectors(z, Z_COLUMNS, max(ks))
     starts = {k: first[:k] for k in ks}
     finals = ml.lloyd_rounds_many(z, Z_COLUMNS, starts, 10)
-    parts = []
-    for k in ks:
-        ordered, mapping = ml.renumber(finals[k])
-        working = ml.nearest_centroid(Z_COLUMNS, finals[k])
-        remap = F.element_at(F.array(*[F.lit(m) for m in mapping]), working + 1).cast("int")
-        assigned = z.select("row_id", remap.alias("cluster"), *Z_COLUMNS)
-        summary = ml.cluster_summary(assigned, ml.KMeansResult(scaler, ordered), k)
-        parts.append(summary.select(F.lit(k).alias("k"), "cluster", "size", "wcss"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return ml.cluster_summary(z, Z_COLUMNS, finals)
 
 
 def fit_range_model(v: DataFrame) -> ml.LinearModel:

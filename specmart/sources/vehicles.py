@@ -7,6 +7,8 @@ group, and a filter on any of them skips the groups that it can't match.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,24 +27,21 @@ def _brand_number() -> Column:
     return F.conv(F.hex(F.rpad(F.substring(F.encode("brand", "UTF-8"), 1, 6), 6, F.lit(b"\\0"))), 16, 10).cast("double")
 
 
-def _part(number: Column, edges: list[float]) -> Column:
-    """How many edges lie below a number; 0 for a missing one."""
-    below = F.size(F.filter(F.lit(edges).cast("array<double>"), lambda edge: edge < number))
-    return F.when(number.isNull(), F.lit(0)).otherwise(below).cast("long")
-
-
 def along_curve(vehicles: DataFrame) -> Column:
     """Each vehicle's place on the curve; a missing value counts as the smallest."""
     columns = {"brand": _brand_number(), RANGE: F.col(RANGE), SPEED: F.col(SPEED)}
     parts = 2**CURVE_BITS
     numbers = vehicles.select(*[c.alias(name) for name, c in columns.items()])
     cuts = numbers.approxQuantile(list(columns), [i / parts for i in range(1, parts)], 0.25 / parts)
-    place = F.lit(0).cast("long")
-    for i, (column, edges) in enumerate(zip(columns.values(), cuts)):
-        for bit in range(CURVE_BITS):
-            one = F.shiftright(_part(column, edges), bit).bitwiseAND(F.lit(1).cast("long"))
-            place = place + F.shiftleft(one, bit * len(columns) + i)
-    return place
+    # The bits of each part's number, set apart so that those of the other columns fit between.
+    spaced = np.array([sum((part >> bit & 1) << bit * len(columns) for bit in range(CURVE_BITS)) for part in range(parts)])
+
+    @F.pandas_udf("long")
+    def place(*numbers: pd.Series) -> pd.Series:
+        below = [np.searchsorted(edges, x.astype(float).fillna(-np.inf)) for x, edges in zip(numbers, cuts)]
+        return pd.Series(sum(spaced[part] << i for i, part in enumerate(below)))
+
+    return place(*columns.values())
 
 
 def write_vehicles(vehicles: DataFrame, path: str, files: int | None = None) -> DataFrame:

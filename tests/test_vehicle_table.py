@@ -12,7 +12,7 @@ from specmart.plans.common import load_vehicles
 from specmart.plans.explore import filter_brand_segment_strict
 from specmart.sources.feed import csv_scan, read_spec_sheets
 from specmart.sources.sinks import write_csv
-from specmart.sources.vehicles import load_csv_feed, write_vehicles
+from specmart.sources.vehicles import along_curve, load_csv_feed, write_vehicles
 
 
 def test_export_with_awkward_fields_scans_back(spark, small_dir, tmp_path):
@@ -52,3 +52,12 @@ def test_stored_table_is_read_and_skips_what_filters_rule_out(spark, small_dir,
         bounds += [meta.row_group(i).column(column).statistics for i in range(meta.num_row_groups)]
     met = [s for s in bounds if s.has_min_max and s.min <= 260 and s.max >= 250]
     assert len(met) <= len(bounds) / 2, (len(met), len(bounds))
+
+
+def test_place_on_the_curve_takes_one_search_per_column(spark):
+    rows = [("a", 1.0, None), ("b", 2.0, 5.0), (None, None, None), ("z", 900.0, 300.0)]
+    vehicles = spark.createDataFrame(rows, "brand string, range_km double, top_speed_kmh double")
+    placed = vehicles.select("brand", along_curve(vehicles).alias("place"))
+    places = {r.brand: r.place for r in placed.collect()}
+    assert places[None] == 0 and max(places, key=places.get) == "z"
+    assert "lambda" not in placed._jdf.queryExecution().toString()

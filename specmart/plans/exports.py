@@ -16,7 +16,7 @@ from specmart.operators import ml
 from specmart.plans.common import load_vehicles, with_vehicles
 from specmart.plans.explore import faceted_matches
 from specmart.schema import CLUSTER_FEATURES, SUMMARY_COLUMNS, WHITESPACE_CLASS
-from specmart.session import run_folder
+from specmart.session import materialize, run_folder
 from specmart.sources.sinks import export_summary, write_csv
 
 
@@ -81,9 +81,10 @@ def summary_table(vehicles: DataFrame, cols: list[str] = SUMMARY_COLUMNS) -> Dat
 def notebook_analysis_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch analysis: clean, write the enriched table and a one-file summary."""
     root = run_folder(spark, "notebook_analysis")
-    v = load_vehicles(spark, data_dir)
+    # The feed is cleaned once for both outputs, and the summary is worked out once.
+    v = materialize(load_vehicles(spark, data_dir), "vehicles")
     export_enriched_to(v, f"{root}/enriched")
-    summary = summary_table(v)
+    summary = materialize(summary_table(v).coalesce(1), "summary")
     export_summary(summary, f"{root}/summary")
     return summary
 

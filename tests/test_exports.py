@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from edge_rows import EDGE_CSV
 from specmart.operators import prepare as prep
-from specmart.plans.exports import export_enriched_to, export_filtered_to, summary_table
+from specmart.plans.exports import export_enriched_to, export_filtered_to, notebook_analysis_export, summary_table
 from specmart.sources.feed import spec_sheet_scan
 from specmart.sources.sinks import read_csv, write_csv
 
@@ -63,3 +63,8 @@ def test_summary_is_one_headed_file(spark, tmp_path):
     rng = {r["statistic"]: r["range_km"] for r in s.collect()}
     assert rng["count"] == 9 and rng["50%"] == 350
     assert s.where(F.col("statistic") == "std").first()["range_km"] > 100
+
+
+def test_batch_summary_is_read_from_its_stored_result(spark, small_dir):
+    files = notebook_analysis_export(spark, small_dir).inputFiles()
+    assert files and not any("spec_sheets" in f for f in files)

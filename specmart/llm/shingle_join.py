@@ -40,6 +40,7 @@ from specmart.session import materialize, temporary_stages
 
 # A shingle is frequent when so many documents repeat it near another one's copy.
 FREQUENT = 40
+REPEATS_AMONG = 10_000
 # Sets of one entry that are compared in one place: their sketches take half a megabyte.
 BLOCK = 4096
 # Fixed size, in bits, of the tables that tasks use to recognise ids.
@@ -128,37 +129,43 @@ def parity_sketch(shingles: np.ndarray, bits: int) -> bytes:
 def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """``doc_id, n_shingles, set_id``, a parity sketch, and the ``repeated`` shingles.
 
-    ``repeated`` holds those of the shortest prefix that other documents of the same
-    batch have too; counting them finds the frequent shingles of the corpus without
-    shuffling all others.
+    ``repeated`` holds those of the shortest prefix that other documents met by the same
+    task, ``REPEATS_AMONG`` at a time, have too; counting them finds the frequent shingles
+    of the corpus without shuffling all others.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler(words)
+        rows, prefixes, seen = [], [], set()
         for batch in batches:
-            rows, prefixes, seen = [], [], set()
             for doc_id, text in zip(batch.doc_id, batch.text):
                 shingles = shingler.shingles(text)
                 own = set_id(shingles) if len(shingles) else None
                 new = len(shingles) > 1 and own not in seen
                 seen.add(own)
-                prefixes.append(shingles[: most_different(len(shingles), percent) + 1] if new else shingles[:0])
+                prefixes.append(shingles[: most_different(len(shingles), percent) + 1].copy() if new else shingles[:0])
                 rows.append((doc_id, len(shingles), own, parity_sketch(shingles, SKETCH_BITS)))
-            flat = np.concatenate(prefixes) if prefixes else np.zeros(0, np.uint64)
-            values, place, counts = np.unique(flat, return_inverse=True, return_counts=True)
-            again, ends = counts[place] > 1, np.cumsum([0, *map(len, prefixes)])
-            out = pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_id", "sketch"])
-            out["set_id"] = pd.array([r[2] for r in rows], dtype="Int64")
-            out["repeated"] = [
-                flat[a:b][again[a:b]].view(np.int64) for a, b in zip(ends[:-1], ends[1:])
-            ]
-            yield out
+                if len(rows) == REPEATS_AMONG:
+                    yield _with_repeated(rows, prefixes)
+                    rows, prefixes, seen = [], [], set()
+        yield _with_repeated(rows, prefixes)
 
     return docs.mapInPandas(
         run, "doc_id long, n_shingles long, set_id long, sketch binary, repeated array<long>"
     )
 
 
+def _with_repeated(rows: list[tuple], prefixes: list[np.ndarray]) -> pd.DataFrame:
+    """The rows with those shingles of each prefix that another prefix holds."""
+    flat = np.concatenate(prefixes) if prefixes else np.zeros(0, np.uint64)
+    values, place, counts = np.unique(flat, return_inverse=True, return_counts=True)
+    again, ends = counts[place] > 1, np.cumsum([0, *map(len, prefixes)])
+    out = pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_id", "sketch"])
+    out["set_id"] = pd.array([r[2] for r in rows], dtype="Int64")
+    out["repeated"] = [flat[a:b][again[a:b]].view(np.int64) for a, b in zip(ends[:-1], ends[1:])]
+    return out
+
+
 def index_entries(shingles: np.ndarray, percent: int, frequent: np.ndarray) -> np.ndarray:
     """Entries of one set: rare shingles alone, frequent ones with their next neighbour."""
     different = most_different(len(shingles), percent)
@@ -248,36 +255,44 @@ def _forest(near: np.ndarray) -> list[tuple[int, int]]:
 
 
 def _candidates(percent: int, spanning: bool) -> Callable:
-    """Pairs of each entry's members that their sketches allow and that no links join yet.
+    """Pairs of each list's members that their sketches allow and that no links join yet.
 
-    ``spanning``: only as many of them as could join the members into one group.
+    ``spanning``: only as many of them as could join the members into one group.  A list
+    that has more pairs than those is named in a row of its own, without a pair.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found: set[tuple[int, int]] = set()
+            unfinished = []
             if batch.empty:
                 continue
             ids, n, groups = (np.concatenate(batch[c].to_numpy()) for c in ("ids", "sizes", "groups"))
             sketch = _sketches(pd.Series(list(chain.from_iterable(batch.sketch))))
             sizes = batch.ids.str.len().to_numpy()
             starts = np.cumsum(sizes) - sizes
-            for at, size in zip(starts.tolist(), sizes.tolist()):
+            for name, at, size in zip(batch.list.tolist(), starts.tolist(), sizes.tolist()):
                 own = slice(at, at + size)
                 near = np.stack(
                     [_may_be_similar((n[i], sketch[i]), (n[own], sketch[own]), percent) for i in range(at, at + size)]
                 )
                 near &= groups[own, None] != groups[None, own]
                 edges = _forest(near) if spanning else np.argwhere(np.triu(near, 1))
+                if np.count_nonzero(near) > 2 * len(edges):
+                    unfinished.append(name)
                 pairs = ((int(ids[at + i]), int(ids[at + j])) for i, j in edges)
                 found.update((min(pair), max(pair)) for pair in pairs)
-            yield pd.DataFrame(list(found), columns=["a", "b"], dtype="int64")
+            rows = [(a, b, None) for a, b in found] + [(None, None, name) for name in unfinished]
+            yield pd.DataFrame(rows, columns=["a", "b", "list"], dtype="object").astype("Int64")
 
     return run
 
 
-def _members(shared: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Members of each entry as arrays; entries above ``BLOCK`` are cut into pairs of blocks."""
+def _lists(shared: DataFrame) -> DataFrame:
+    """``list, ids``: the sets of each entry; entries above ``BLOCK`` are cut into pairs of blocks.
+
+    The smallest set of an entry is left out, since `_first_pairs` holds it against all others.
+    """
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
     rows = shared.withColumn("blocks", blocks).withColumn("own", own)
@@ -289,24 +304,31 @@ def _members(shared: DataFrame, nodes: DataFrame) -> DataFrame:
     )
     lists = rows.groupBy("entry", "x", "y").agg(F.sort_array(F.collect_list("set_id")).alias("ids"))
     # Similar sets share many entries: their list is compared once, not for each entry.
-    lists = lists.where("size(ids) > 1").select("ids").distinct()
+    return lists.where("size(ids) > 1").select("ids").distinct().select(F.xxhash64("ids").alias("list"), "ids")
+
+
+def _members(lists: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each list with the sizes, sketches and groups of its sets."""
     member = F.struct(
         F.col("set_id").alias("ids"), F.col("n_shingles").alias("sizes"), "sketch", F.col("group").alias("groups")
     )
     members = (
-        lists.select(F.xxhash64("ids").alias("list"), F.explode("ids").alias("set_id"))
+        lists.select("list", F.explode("ids").alias("set_id"))
         .join(nodes, "set_id")
         .groupBy("list")
         # In order of ids, so that overlapping lists have the same spanning forests.
         .agg(F.sort_array(F.collect_list(member)).alias("m"))
     )
-    return members.select(*(F.col("m")[c].alias(c) for c in ("ids", "sizes", "sketch", "groups")))
+    return members.select("list", *(F.col("m")[c].alias(c) for c in ("ids", "sizes", "sketch", "groups")))
 
 
 def _similar(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar, compared on shingles from the whole texts."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    wanted = materialize(ends.join(nodes, "set_id").select("set_id", "doc_id"), "candidate-documents")
+    """The pairs whose full sets are similar, compared on shingles from the whole texts.
+
+    Sketches meet first, and only the sets of pairs that they allow are sent to meet.
+    """
+    ends = lambda of: of.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    wanted = materialize(ends(pairs).join(nodes, "set_id").select("set_id", "doc_id"), "candidate-documents")
     table = bit_table(wanted, "doc_id")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -326,8 +348,16 @@ def _similar(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, pe
                 )
 
     schema = "doc_id long, n_shingles long, sketch binary, shingles array<long>"
-    sets = materialize(docs.mapInPandas(run, schema).join(wanted, "doc_id").drop("doc_id"), "candidate-sets")
-    pairs = _allowed(pairs, sets, percent)
+    candidates = materialize(docs.mapInPandas(run, schema), "candidate-sets")
+    sketches = candidates.drop("shingles").join(wanted, "doc_id")
+    pairs = materialize(_allowed(pairs, sketches, percent), "allowed-candidates")
+    left = bit_table(ends(pairs).join(wanted, "set_id"), "doc_id")
+
+    @F.pandas_udf("boolean")
+    def is_left(ids: pd.Series) -> pd.Series:
+        return pd.Series(in_table(left, ids.to_numpy().astype(np.int64)))
+
+    sets = candidates.select("doc_id", "shingles").where(is_left("doc_id")).join(wanted, "doc_id")
     side = lambda name: sets.select(F.col("set_id").alias(name), F.col("shingles").alias(f"of_{name}"))
     both = F.size(F.array_intersect("of_a", "of_b"))
     total = F.size("of_a") + F.size("of_b")
@@ -364,21 +394,30 @@ def _groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     groups = materialize(connected_components(links), "groups")
 
     # What is left are pairs between groups: most entries hold one group only by now.
-    # First those that could join an entry's groups, then whatever is still apart.
+    grouped = _grouped(nodes, groups)
+    others = shared.where("n > 2 and set_id <> least")
+    mixed = others.join(grouped.select("set_id", "group"), "set_id").groupBy("entry")
+    mixed = mixed.agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a <> b").select("entry")
+    lists = materialize(_lists(others.join(mixed, "entry", "left_semi")), "mixed-lists")
+    # First those that could join a list's groups, then whatever is still apart.
     for spanning in (True, False):
-        grouped = nodes.drop("doc_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-        grouped = grouped.withColumn("group", F.coalesce("component", "set_id")).drop("component")
-        mixed = shared.where("n > 2").join(grouped.select("set_id", "group"), "set_id").groupBy("entry")
-        mixed = mixed.agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a <> b").select("entry")
-        rest = _members(shared.join(mixed, "entry", "left_semi"), grouped)
-        rest = rest.mapInPandas(_candidates(percent, spanning), "a long, b long").distinct()
+        compared = _members(lists, grouped).mapInPandas(_candidates(percent, spanning), "a long, b long, list long")
+        compared = materialize(compared.distinct(), "compared-lists")
+        rest = compared.where("list is null").select("a", "b")
         rest = materialize(rest.join(first, ["a", "b"], "left_anti"), "other-candidates")
         links = materialize(links.unionByName(_similar(rest, docs, nodes, words, percent)), "links")
         groups = materialize(connected_components(links), "groups")
-        first = first.unionByName(rest)
+        first, grouped = first.unionByName(rest), _grouped(nodes, groups)
+        lists = lists.join(compared.select("list"), "list", "left_semi")
     return _with_components(sets, nodes, groups)
 
 
+def _grouped(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """The sets with the ``group`` that links have put them in; without links, their own id."""
+    known = nodes.drop("doc_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+    return known.withColumn("group", F.coalesce("component", "set_id")).drop("component")
+
+
 def _with_components(sets: DataFrame, nodes: DataFrame, groups: DataFrame) -> DataFrame:
     component: Column = F.coalesce("component", "set_id")
     known = nodes.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(

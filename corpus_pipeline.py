@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and works on all that the stage before
 kept.  All but the last return the columns of ``documents``; the last returns the packed
-pieces.  ``run`` writes every stage as Parquet under the shared checkpoint folder.
+pieces.  Stages hand texts to Python in small batches (`bound_batches`).  ``run`` writes every stage as Parquet under the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from specmart.llm.common import tokenizer_file
+from specmart.llm.common import bound_batches, tokenizer_file
 from specmart.llm.compression_quality import LEAST_GOOD, fit_quality, labelled_sample, score_quality
 from specmart.llm.passage_dedup import remove_repeated_passages
 from specmart.llm.secret_ledger import redact
@@ -29,6 +29,7 @@ def _with_length(docs: DataFrame) -> DataFrame:
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the classifier predicts to be bad."""
+    bound_batches(spark)
     labelled = labelled_sample(docs, read_table(spark, data_dir, "labels"))
     scored = score_quality(docs, fit_quality(labelled))
     return scored.where(F.col("quality_score") >= LEAST_GOOD).drop("quality_score")
@@ -36,6 +37,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep the document of smallest id."""
+    bound_batches(spark)
     groups = similar_groups(docs, SHINGLE_WORDS, SIMILAR_PERCENT)
     others = materialize(groups.where("doc_id <> component_id").select("doc_id"), "near-duplicates")
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
@@ -43,16 +45,19 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds."""
+    bound_batches(spark)
     return _with_length(remove_repeated_passages(docs))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace passwords, keys and tokens by their kind in brackets."""
+    bound_batches(spark)
     return _with_length(redact(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack the remaining documents into sequences of 1024 tokens."""
+    bound_batches(spark)
     return pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
 
 

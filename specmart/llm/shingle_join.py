@@ -148,7 +148,8 @@ def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 if len(rows) == REPEATS_AMONG:
                     yield _with_repeated(rows, prefixes)
                     rows, prefixes, seen = [], [], set()
-        yield _with_repeated(rows, prefixes)
+        if rows:
+            yield _with_repeated(rows, prefixes)
 
     return docs.mapInPandas(
         run, "doc_id long, n_shingles long, set_id long, sketch binary, repeated array<long>"
@@ -157,7 +158,7 @@ def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 def _with_repeated(rows: list[tuple], prefixes: list[np.ndarray]) -> pd.DataFrame:
     """The rows with those shingles of each prefix that another prefix holds."""
-    flat = np.concatenate(prefixes) if prefixes else np.zeros(0, np.uint64)
+    flat = np.concatenate(prefixes)
     values, place, counts = np.unique(flat, return_inverse=True, return_counts=True)
     again, ends = counts[place] > 1, np.cumsum([0, *map(len, prefixes)])
     out = pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_id", "sketch"])

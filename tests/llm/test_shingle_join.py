@@ -1,10 +1,13 @@
-"""Steps of the similarity join."""
+"""Steps of the similarity join, and the batches that text jobs receive."""
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pytest
 
+import corpus_pipeline
+from specmart.llm.common import BATCH_DOCS
 from specmart.llm.shingle_join import SKETCH_BITS, _candidates, parity_sketch, shingle_sets
 
 
@@ -42,3 +45,25 @@ def test_repeated_shingles_are_found_across_batches():
     together = shingle_sets(Batches(pd.DataFrame({"doc_id": [0, 1], "text": texts})), 3, 50)
     assert sum(map(len, apart.repeated)) > 0
     assert [r.tolist() for r in apart.repeated] == [r.tolist() for r in together.repeated]
+
+
+def test_a_task_without_documents_gives_no_rows():
+    nothing = pd.DataFrame({"doc_id": [0], "text": ["one two three"]}).iloc[:0]
+    first = pd.DataFrame({"doc_id": [1], "text": ["one two three"]})
+    assert shingle_sets(Batches(nothing, first), 3, 90).doc_id.tolist() == [1]
+    with pytest.raises(ValueError, match="No objects"):
+        shingle_sets(Batches(nothing), 3, 90)
+
+
+def test_stages_hand_texts_over_in_small_batches(spark):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    docs = spark.range(3 * BATCH_DOCS, numPartitions=1).selectExpr("id doc_id", "'text' text", "4L n_chars")
+    try:
+        corpus_pipeline.redact_secrets(spark, docs, "")
+        sizes = docs.select("doc_id").mapInPandas(
+            lambda batches: (pd.DataFrame({"n": [len(b)]}) for b in batches), "n long"
+        )
+        assert max(r.n for r in sizes.collect()) <= BATCH_DOCS
+    finally:
+        spark.conf.set(name, before)
